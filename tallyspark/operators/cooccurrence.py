@@ -22,7 +22,8 @@ TOP = 100
 START_WORDS = 64
 GROWTH = 4
 
-ORDER = [F.col("n_docs").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
+def _order() -> list:
+    return [F.col("n_docs").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
 
 
 def document_words(lines: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def top_cooccurring_pairs(spark: SparkSession, lines: DataFrame, k: int = TOP, s
             break
         words = doc_freq.where(F.col("df") >= threshold)
         counts = cooccurrence_counts(doc_words, words)
-        best = top_k(counts, ORDER, k).persist()
+        best = top_k(counts, _order(), k).persist()
         stats = best.agg(F.count(F.lit(1)).alias("n"), F.min("n_docs").alias("kth")).first()
         every_word = m >= n_words
         if every_word or (stats["n"] >= k and stats["kth"] >= threshold):
@@ -63,6 +64,6 @@ def top_cooccurring_pairs(spark: SparkSession, lines: DataFrame, k: int = TOP, s
             break
         best.unpersist()
         m *= GROWTH
-    return top_k(result.select("word_a", "word_b", "n_docs"), ORDER, k).select(
+    return top_k(result.select("word_a", "word_b", "n_docs"), _order(), k).select(
         "position", "word_a", "word_b", "n_docs"
     )

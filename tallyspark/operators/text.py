@@ -100,7 +100,9 @@ def relative_frequency(stats: DataFrame) -> DataFrame:
     return stats.withColumn("rel_freq", score("count_ab", "count_a"))
 
 
-PAIR_ORDER = [F.col("count_ab").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
+def pair_order() -> list:
+    """Most frequent pairs first; ties by word_a then word_b ascending."""
+    return [F.col("count_ab").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
 
 
 def top_pairs_by_count(pairs: DataFrame, words: DataFrame, k: int = CANDIDATES) -> DataFrame:
@@ -110,7 +112,7 @@ def top_pairs_by_count(pairs: DataFrame, words: DataFrame, k: int = CANDIDATES)
     count, so joining only the k survivors gives the same rows. The k rows are
     broadcast (their number is bounded by k), so the word counts are not shuffled.
     """
-    top = top_k(pairs, PAIR_ORDER, k)
+    top = top_k(pairs, pair_order(), k)
     w = words.select(F.col("word").alias("word_a"), "count_a")
     joined = w.join(F.broadcast(top), "word_a", "inner")
     return joined.select("position", "word_a", "word_b", "count_ab", "count_a")

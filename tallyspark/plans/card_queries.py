@@ -49,3 +49,59 @@ def checksum_disagreement_suits(spark: SparkSession, tables_dir: str) -> DataFra
 
 def card_missing_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cd.card_missing_frequency(_cards(spark, tables_dir))
+
+
+# DuckDB SQL stating the same results over the same tables (views named after them).
+
+MISSING_CARDS_SQL = """
+WITH decks AS (SELECT DISTINCT deck_id FROM card_holdings),
+domain AS (
+  SELECT deck_id, s.suit, r.rank
+  FROM decks,
+       (VALUES ('CLUBS'), ('DIAMONDS'), ('HEARTS'), ('SPADES')) AS s(suit),
+       range(1, 14) AS r(rank))
+SELECT d.deck_id, d.suit, CAST(d.rank AS INTEGER) AS rank FROM domain d
+WHERE NOT EXISTS (SELECT 1 FROM card_holdings c
+                  WHERE c.deck_id = d.deck_id AND c.suit = d.suit AND c.rank = d.rank)
+"""
+
+MISSING_CARDS_REPORT_SQL = """
+WITH decks AS (SELECT DISTINCT deck_id FROM card_holdings),
+groups AS (
+  SELECT deck_id, s.suit FROM decks, (VALUES ('CLUBS'), ('DIAMONDS'), ('HEARTS'), ('SPADES')) AS s(suit)
+  UNION
+  SELECT DISTINCT deck_id, suit FROM card_holdings),
+missing AS (
+  SELECT g.deck_id, g.suit, r.rank FROM groups g, range(1, 14) AS r(rank)
+  WHERE NOT EXISTS (SELECT 1 FROM card_holdings c
+                    WHERE c.deck_id = g.deck_id AND c.suit = g.suit AND c.rank = r.rank))
+SELECT g.deck_id, g.suit,
+       coalesce((SELECT string_agg(CAST(m.rank AS VARCHAR), ';' ORDER BY m.rank) FROM missing m
+                 WHERE m.deck_id = g.deck_id AND m.suit = g.suit), 'Having all cards') AS missing
+FROM groups g
+"""
+
+DUPLICATE_CARDS_SQL = """
+SELECT deck_id, suit, rank, CAST(count(*) AS BIGINT) AS copies
+FROM card_holdings GROUP BY deck_id, suit, rank HAVING count(*) > 1
+"""
+
+INVALID_CARDS_SQL = """
+SELECT deck_id, line_no, suit, rank,
+       CASE WHEN suit NOT IN ('CLUBS', 'DIAMONDS', 'HEARTS', 'SPADES') AND rank NOT BETWEEN 1 AND 13 THEN 'both'
+            WHEN suit NOT IN ('CLUBS', 'DIAMONDS', 'HEARTS', 'SPADES') THEN 'suit' ELSE 'rank' END AS problem
+FROM card_holdings
+WHERE suit NOT IN ('CLUBS', 'DIAMONDS', 'HEARTS', 'SPADES') OR rank NOT BETWEEN 1 AND 13
+"""
+
+CARD_MISSING_FREQUENCY_SQL = f"""
+WITH m AS ({MISSING_CARDS_SQL}),
+n AS (SELECT count(DISTINCT deck_id) AS n_decks FROM card_holdings),
+domain AS (
+  SELECT s.suit, CAST(r.rank AS INTEGER) AS rank
+  FROM (VALUES ('CLUBS'), ('DIAMONDS'), ('HEARTS'), ('SPADES')) AS s(suit), range(1, 14) AS r(rank))
+SELECT d.suit, d.rank, CAST(count(m.deck_id) AS BIGINT) AS n_decks_missing,
+       CASE WHEN max(n.n_decks) > 0 THEN count(m.deck_id) / max(n.n_decks) END AS share
+FROM domain d CROSS JOIN n LEFT JOIN m ON m.suit = d.suit AND m.rank = d.rank
+GROUP BY d.suit, d.rank
+"""

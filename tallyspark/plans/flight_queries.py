@@ -105,3 +105,96 @@ def progressive_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def progressive_flight_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.progressive_flight_reports(_records(spark, tables_dir))
+
+
+# DuckDB SQL stating the same results over the same tables (views named after them).
+
+# A numeric field as an int, null when missing or unreadable.
+_ARR_DELAY_SQL = "CASE WHEN regexp_full_match(arr_delay, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(arr_delay) AS INTEGER) END"
+
+ON_TIME_RATE_BY_CARRIER_SQL = f"""
+WITH r AS (
+  SELECT unique_carrier AS carrier, {_ARR_DELAY_SQL} AS d
+  FROM flight_records WHERE year <> 'Year')
+SELECT carrier,
+       CAST(count(*) FILTER (WHERE d <= 10) AS BIGINT) AS n_on_time,
+       CAST(count(*) AS BIGINT) AS n_flights,
+       count(*) FILTER (WHERE d <= 10) / count(*) AS on_time_rate
+FROM r WHERE d IS NOT NULL AND carrier IS NOT NULL
+GROUP BY carrier
+"""
+
+AVG_TAXI_BY_AIRPORT_SQL = """
+WITH r AS (
+  SELECT origin, dest,
+         CASE WHEN regexp_full_match(taxi_in, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(taxi_in) AS INTEGER) END AS ti,
+         CASE WHEN regexp_full_match(taxi_out, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(taxi_out) AS INTEGER) END AS tou,
+         (taxi_in IS NULL OR taxi_in = 'NA' OR trim(taxi_in) = '') AS mi,
+         (taxi_out IS NULL OR taxi_out = 'NA' OR trim(taxi_out) = '') AS mo
+  FROM flight_records WHERE year <> 'Year'),
+ok AS (SELECT * FROM r WHERE (mi OR ti IS NOT NULL) AND (mo OR tou IS NOT NULL)),
+legs AS (
+  SELECT origin AS airport, tou AS minutes FROM ok WHERE tou IS NOT NULL AND origin IS NOT NULL
+  UNION ALL
+  SELECT dest AS airport, ti AS minutes FROM ok WHERE ti IS NOT NULL AND dest IS NOT NULL)
+SELECT airport, CAST(sum(minutes) AS BIGINT) AS total_minutes, CAST(count(*) AS BIGINT) AS n_legs,
+       CAST(sum(minutes) AS DOUBLE) / count(*) AS avg_taxi
+FROM legs GROUP BY airport
+"""
+
+CANCELLATIONS_BY_CODE_SQL = r"""
+SELECT cancellation_code, CAST(count(*) AS BIGINT) AS n_cancelled
+FROM flight_records
+WHERE year <> 'Year' AND cancelled = '1' AND cancellation_code IS NOT NULL
+  AND cancellation_code <> 'NA' AND regexp_matches(cancellation_code, '[^\x00-\x20]')
+GROUP BY cancellation_code
+"""
+
+MOST_COMMON_CANCELLATION_CODE_SQL = f"""
+SELECT cancellation_code, n_cancelled FROM ({CANCELLATIONS_BY_CODE_SQL})
+ORDER BY n_cancelled DESC, cancellation_code ASC LIMIT 1
+"""
+
+TOP_BOTTOM_CARRIERS_SQL = f"""
+WITH rates AS ({ON_TIME_RATE_BY_CARRIER_SQL})
+SELECT * FROM (
+  SELECT 'highest' AS section,
+         CAST(row_number() OVER (ORDER BY on_time_rate DESC, carrier ASC) AS INTEGER) AS position,
+         carrier, on_time_rate FROM rates)
+WHERE position <= 3
+UNION ALL
+SELECT * FROM (
+  SELECT 'lowest' AS section,
+         CAST(row_number() OVER (ORDER BY on_time_rate ASC, carrier DESC) AS INTEGER) AS position,
+         carrier, on_time_rate FROM rates)
+WHERE position <= 3
+"""
+
+ON_TIME_REPORT_SQL = f"""
+WITH tb AS ({TOP_BOTTOM_CARRIERS_SQL}),
+lines AS (
+  SELECT 0 AS o, 0 AS p, 'highest' AS key, '' AS value WHERE EXISTS (SELECT 1 FROM tb)
+  UNION ALL
+  SELECT 1, position, carrier, CAST(on_time_rate AS VARCHAR) FROM tb WHERE section = 'highest'
+  UNION ALL
+  SELECT 2, 0, 'lowest', '' WHERE EXISTS (SELECT 1 FROM tb)
+  UNION ALL
+  SELECT 3, position, carrier, CAST(on_time_rate AS VARCHAR) FROM tb WHERE section = 'lowest'
+  UNION ALL
+  SELECT 0, 0, 'There is no value can be used, so no output.', '' WHERE NOT EXISTS (SELECT 1 FROM tb))
+SELECT CAST(row_number() OVER (ORDER BY o, p) AS INTEGER) AS line_no, key, value FROM lines
+"""
+
+CANCELLATION_REPORT_SQL = f"""
+WITH best AS ({MOST_COMMON_CANCELLATION_CODE_SQL}),
+one AS (SELECT 1 AS line_no)
+SELECT 1 AS line_no,
+       CASE WHEN b.cancellation_code IN ('A', 'B', 'C', 'D')
+            THEN 'Cancellation Code is ' || b.cancellation_code || ': ' ||
+                 CASE b.cancellation_code WHEN 'A' THEN 'carrier' WHEN 'B' THEN 'weather'
+                                          WHEN 'C' THEN 'NAS' ELSE 'security' END
+            ELSE 'There is no the most common reason for flight cancellations.' END AS key,
+       CASE WHEN b.cancellation_code IN ('A', 'B', 'C', 'D')
+            THEN 'The count is: ' || CAST(b.n_cancelled AS VARCHAR) ELSE '' END AS value
+FROM one LEFT JOIN best b ON TRUE
+"""

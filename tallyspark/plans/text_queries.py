@@ -96,3 +96,58 @@ def approx_top_pairs_by_count(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def document_cooccurrence_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.top_cooccurring_pairs(spark, _lines(spark, tables_dir))
+
+
+# DuckDB SQL stating the same results over the same tables (views named after them).
+
+TOKENS_SQL = r"""
+SELECT doc_id,
+       regexp_extract_all(
+         regexp_replace(lower(regexp_replace(coalesce(text, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+                        '[^a-z _+]', '', 'g'),
+         '[a-z_+]{2,}') AS t
+FROM wiki_lines
+"""
+
+WORD_COUNTS_SQL = f"""
+SELECT w AS word, CAST(count(*) AS BIGINT) AS count_a
+FROM (SELECT unnest(t) AS w FROM ({TOKENS_SQL}) WHERE len(t) >= 2)
+GROUP BY w
+"""
+
+PAIR_COUNTS_SQL = f"""
+WITH toks AS ({TOKENS_SQL}),
+pairs AS (
+  SELECT t[i] AS word_a, t[i + 1] AS word_b
+  FROM toks, range(1, len(t)) AS r(i)
+  WHERE len(t) >= 2)
+SELECT word_a, word_b, CAST(count(*) AS BIGINT) AS count_ab FROM pairs GROUP BY word_a, word_b
+"""
+
+WORD_PAIR_TOP100_SQL = f"""
+WITH w AS ({WORD_COUNTS_SQL}),
+p AS ({PAIR_COUNTS_SQL}),
+cand AS (
+  SELECT p.word_a, p.word_b, p.count_ab, w.count_a FROM p JOIN w ON p.word_a = w.word
+  ORDER BY p.count_ab DESC, p.word_a, p.word_b LIMIT 1000),
+scored AS (
+  SELECT word_a, word_b,
+         CAST(CASE WHEN count_a = count_ab THEN 0.0
+                   ELSE CAST(count_ab AS DOUBLE) / (count_a - count_ab) END AS FLOAT) AS rel_freq
+  FROM cand)
+SELECT CAST(row_number() OVER (ORDER BY rel_freq DESC, word_a, word_b) AS INTEGER) AS position,
+       rel_freq, word_a, word_b
+FROM scored ORDER BY rel_freq DESC, word_a, word_b LIMIT 100
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count_a DESC, word) AS INTEGER) AS position, word, count_a
+FROM ({WORD_COUNTS_SQL}) ORDER BY count_a DESC, word LIMIT 100
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+SELECT doc_id, min(doc_id) OVER (PARTITION BY text) AS first_doc_id,
+       CAST(count(*) OVER (PARTITION BY text) AS BIGINT) AS n_copies
+FROM wiki_lines WHERE text IS NOT NULL
+QUALIFY n_copies > 1
+"""

@@ -55,7 +55,7 @@ def finish_from_counts(spark: SparkSession, output_root: str, candidates: int =
                 stats = tx.pair_stats(tx.pair_counts_from(counts), tx.word_counts_from(counts))
                 st.write_pair_stats(stats, stats_path, mode="overwrite")
             stats = st.read_pair_stats(spark, stats_path)
-            cand = tx.top_k(stats, tx.PAIR_ORDER, candidates)
+            cand = tx.top_k(stats, tx.pair_order(), candidates)
             st.write_candidates(cand, cand_path, mode="overwrite")
         cand = st.read_candidates(spark, cand_path)
         scored = cand.select("word_a", "word_b", tx.score("count_ab", "count_a").alias("rel_freq"))
