@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.operators import flight_quality as fq
+from tallyspark.operators import flight_stats as fs
 from tallyspark.operators import flights as fl
 from tallyspark.operators import reports as rp
 from tallyspark.plans import flight_reports as fr
 from tallyspark.plans import progressive as pg
-from tallyspark.sources.tables import flight_records
+from tallyspark.sources.tables import airports, carriers, flight_records
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +109,112 @@ def progressive_flight_workflow(spark: SparkSession, tables_dir: str) -> DataFra
     return pg.progressive_flight_reports(_records(spark, tables_dir))
 
 
+
+def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fq.clean_flights(_records(spark, tables_dir))
+
+
+def flight_record_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fq.validate_flights(_records(spark, tables_dir))
+
+
+def flight_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fq.merge_current_lines(_records(spark, tables_dir))
+
+
+def flight_reports_on_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.flight_reports(fq.merge_current_lines(_records(spark, tables_dir)))
+
+
+def duplicate_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fq.delivery_duplicates(_records(spark, tables_dir))
+
+
+def late_loaded_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fq.late_loaded_flights(_records(spark, tables_dir))
+
+
+def load_flights_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fq.load_counts_by_year(_records(spark, tables_dir))
+
+
+def on_time_rate_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.on_time_rate_by_carrier_year(_records(spark, tables_dir))
+
+
+def on_time_rollup_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.on_time_rollup_carrier_year(_records(spark, tables_dir))
+
+
+def on_time_trend_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.on_time_trend_by_carrier(fs.on_time_rate_by_carrier_year(_records(spark, tables_dir)))
+
+
+def on_time_rate_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.on_time_rate_by_carrier_month(_records(spark, tables_dir))
+
+
+def on_time_rate_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.on_time_rate_by_route(_records(spark, tables_dir))
+
+
+def on_time_by_departure_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.on_time_by_departure_hour(_records(spark, tables_dir))
+
+
+def taxi_time_by_airport_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.taxi_time_by_airport_year(_records(spark, tables_dir))
+
+
+def taxi_in_out_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.taxi_in_out_by_airport(_records(spark, tables_dir))
+
+
+def cancellation_rate_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.cancellation_rate_by_carrier_year(_records(spark, tables_dir))
+
+
+def cancellations_by_code_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.cancellations_by_code_year(_records(spark, tables_dir))
+
+
+def delay_cause_minutes_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.delay_cause_minutes_by_carrier(_records(spark, tables_dir))
+
+
+def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.airport_traffic(_records(spark, tables_dir))
+
+
+def busiest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.busiest_routes(_records(spark, tables_dir))
+
+
+def carrier_market_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.carrier_market_share_by_year(_records(spark, tables_dir))
+
+
+def taxi_time_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.taxi_time_by_state(_records(spark, tables_dir), airports(spark, tables_dir))
+
+
+def carrier_on_time_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rates = fl.on_time_rate_by_carrier(_records(spark, tables_dir))
+    return fs.carrier_on_time_named(rates, carriers(spark, tables_dir))
+
+
+def approx_taxi_percentiles_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.approx_taxi_percentiles_by_airport(_records(spark, tables_dir))
+
+
+def approx_arr_delay_quantiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.approx_arr_delay_quantiles_by_carrier(_records(spark, tables_dir))
+
+
+def approx_distinct_tail_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.approx_distinct_tail_numbers(_records(spark, tables_dir))
+
+
 # DuckDB SQL stating the same results over the same tables (views named after them).
 
 # A numeric field as an int, null when missing or unreadable.
