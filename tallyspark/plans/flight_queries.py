@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.operators import flight_quality as fq
 from tallyspark.operators import flight_stats as fs
 from tallyspark.operators import flights as fl
+from tallyspark.operators import network as nw
+from tallyspark.plans import classifier as clf
 from tallyspark.operators import reports as rp
 from tallyspark.plans import flight_reports as fr
 from tallyspark.plans import progressive as pg
@@ -215,6 +217,15 @@ def approx_distinct_tail_numbers(spark: SparkSession, tables_dir: str) -> DataFr
     return fs.approx_distinct_tail_numbers(_records(spark, tables_dir))
 
 
+
+def airport_route_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nw.airport_route_rank(_records(spark, tables_dir))
+
+
+def on_time_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clf.on_time_classifier(_records(spark, tables_dir))
+
+
 # DuckDB SQL stating the same results over the same tables (views named after them).
 
 # A numeric field as an int, null when missing or unreadable.
