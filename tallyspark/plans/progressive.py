@@ -22,6 +22,58 @@ from tallyspark.operators import reports as rp
 BY = ["through_year"]
 
 
+ON_TIME = "on_time"
+TAXI = "taxi"
+CANCEL = "cancel"
+YEAR = "year"
+
+
+def yearly_aggregates(records: DataFrame) -> DataFrame:
+    """Per-year partial sums of all three reports as one tagged table.
+
+    Columns: kind, year, key, a, b. ``on_time`` rows hold (carrier, on-time
+    flights, flights); ``taxi`` rows (airport, minutes, legs); ``cancel`` rows
+    (code, cancellations, 0); ``year`` rows mark every readable year with
+    (null, 0, 0). The table is additive: partial tables from disjoint inputs
+    sum to the table of their union, which is what lets a stream keep it
+    up to date batch by batch.
+    """
+    rows = fl.with_year(records)
+    on_time = fl.on_time_rows(rows).groupBy(F.col("year_i").alias("year"), F.col("unique_carrier").alias("key")).agg(
+        F.sum("on_time").cast("bigint").alias("a"), F.count(F.lit(1)).alias("b")
+    ).withColumn("kind", F.lit(ON_TIME))
+    legs = fl.taxi_legs(rows, keep=["year_i"])
+    taxi = legs.groupBy(F.col("year_i").alias("year"), F.col("airport").alias("key")).agg(
+        F.sum("minutes").cast("bigint").alias("a"), F.count(F.lit(1)).alias("b")
+    ).withColumn("kind", F.lit(TAXI))
+    cancel = rows.where(fl.is_counted_cancellation()).groupBy(
+        F.col("year_i").alias("year"), F.col("cancellation_code").alias("key")
+    ).agg(F.count(F.lit(1)).alias("a"), F.lit(0).cast("bigint").alias("b")).withColumn("kind", F.lit(CANCEL))
+    years = rows.groupBy(F.col("year_i").alias("year")).agg(
+        F.lit(None).cast("string").alias("key"), F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b")
+    ).withColumn("kind", F.lit(YEAR))
+    cols = ["kind", "year", "key", "a", "b"]
+    return on_time.select(*cols).unionByName(taxi.select(*cols)).unionByName(cancel.select(*cols)).unionByName(
+        years.select(*cols)
+    )
+
+
+def sum_yearly(partials: DataFrame) -> DataFrame:
+    """Combine partial yearly tables (for example one per stream batch) into one."""
+    return partials.groupBy("kind", "year", "key").agg(
+        F.sum("a").cast("bigint").alias("a"), F.sum("b").cast("bigint").alias("b")
+    )
+
+
+def year_span_of(yearly: DataFrame, through: int | None = None) -> DataFrame:
+    """Every year from the smallest to the largest present (or ``through``), gaps included."""
+    span = yearly.where(F.col("kind") == YEAR).agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    hi = F.col("hi") if through is None else F.least(F.col("hi"), F.lit(through))
+    return span.where(F.col("lo").isNotNull() & (F.col("lo") <= hi)).select(
+        F.explode(F.sequence(F.col("lo"), hi)).alias("through_year")
+    )
+
+
 def year_span(records: DataFrame) -> DataFrame:
     """Every year from the smallest to the largest readable year, gaps included."""
     rows = fl.with_year(records)
@@ -50,58 +102,67 @@ def accumulate(per_year: DataFrame, keys: list[str], sums: list[str], years: Dat
     return cum.join(ys, cond, "inner").select(*keys, "through_year", *sums)
 
 
-def progressive_on_time_rates(records: DataFrame, years: DataFrame | None = None) -> DataFrame:
-    rows = fl.with_year(records)
-    years = year_span(records) if years is None else years
-    per_year = fl.on_time_rows(rows).groupBy(
-        F.col("unique_carrier").alias("carrier"), F.col("year_i").alias("year")
-    ).agg(*fl.rate_aggs())
-    cum = accumulate(per_year, ["carrier"], ["n_on_time", "n_flights"], years)
-    return fl.with_rate(cum)
+def _kind(yearly: DataFrame, kind: str, key: str, a: str, b: str | None = None) -> DataFrame:
+    cols = ["year", F.col("key").alias(key), F.col("a").alias(a)] + ([F.col("b").alias(b)] if b else [])
+    return yearly.where(F.col("kind") == kind).select(*cols)
 
 
-def progressive_on_time(records: DataFrame, k: int = 3) -> DataFrame:
-    """Highest and lowest k carriers through each year."""
-    tb = rp.top_bottom_carriers(progressive_on_time_rates(records), k, BY)
-    return tb.select("through_year", "section", "position", "carrier", "on_time_rate")
+def on_time_rates_from(yearly: DataFrame, years: DataFrame) -> DataFrame:
+    per_year = _kind(yearly, ON_TIME, "carrier", "n_on_time", "n_flights")
+    return fl.with_rate(accumulate(per_year, ["carrier"], ["n_on_time", "n_flights"], years))
 
 
-def _progressive_taxi_rows(records: DataFrame, k: int, years: DataFrame) -> DataFrame:
-    rows = fl.with_year(records)
-    legs = fl.taxi_legs(rows, keep=["year_i"])
-    per_year = legs.groupBy("airport", F.col("year_i").alias("year")).agg(
-        F.sum("minutes").cast("bigint").alias("total_minutes"), F.count(F.lit(1)).alias("n_legs")
-    )
+def taxi_rows_from(yearly: DataFrame, years: DataFrame, k: int = 3) -> DataFrame:
+    per_year = _kind(yearly, TAXI, "airport", "total_minutes", "n_legs")
     cum = accumulate(per_year, ["airport"], ["total_minutes", "n_legs"], years)
     means = cum.withColumn("avg_taxi", F.col("total_minutes") / F.col("n_legs"))
     return rp.top_bottom_airports(means, k, BY)
 
 
+def best_cancellation_from(yearly: DataFrame, years: DataFrame) -> DataFrame:
+    per_year = _kind(yearly, CANCEL, "cancellation_code", "n_cancelled")
+    cum = accumulate(per_year, ["cancellation_code"], ["n_cancelled"], years)
+    return rp.most_common_cancellation(cum, BY)
+
+
+def progressive_reports_from(yearly: DataFrame, k: int = 3, through: int | None = None) -> DataFrame:
+    """The three report texts through each year, from a yearly aggregate table."""
+    years = year_span_of(yearly, through)
+    on_time = rp.render_on_time_report(rp.top_bottom_carriers(on_time_rates_from(yearly, years), k, BY), BY, years)
+    taxi = rp.render_taxi_time_report(taxi_rows_from(yearly, years, k), BY, years)
+    cancel = rp.render_cancellation_report(best_cancellation_from(yearly, years), BY, years)
+    return (
+        rp.tag_report(on_time, rp.ON_TIME_REPORT, BY)
+        .unionByName(rp.tag_report(taxi, rp.TAXI_REPORT, BY))
+        .unionByName(rp.tag_report(cancel, rp.CANCELLATION_REPORT, BY))
+    )
+
+
+def progressive_on_time(records: DataFrame, k: int = 3) -> DataFrame:
+    """Highest and lowest k carriers through each year."""
+    yearly = yearly_aggregates(records)
+    tb = rp.top_bottom_carriers(on_time_rates_from(yearly, year_span_of(yearly)), k, BY)
+    return tb.select("through_year", "section", "position", "carrier", "on_time_rate")
+
+
 def progressive_taxi_time(records: DataFrame, k: int = 3) -> DataFrame:
     """Highest, lowest and zero-mean airports through each year.
 
     A year through which no airport has a non-zero mean gives no rows.
     """
-    tb = _progressive_taxi_rows(records, k, year_span(records))
+    yearly = yearly_aggregates(records)
+    tb = taxi_rows_from(yearly, year_span_of(yearly), k)
     ranked_years = tb.where(F.col("section") != rp.ZERO_DATA).select(*BY).distinct()
     return tb.join(ranked_years, BY, "left_semi").select(
         "through_year", "section", "position", "airport", "avg_taxi"
     )
 
 
-def _progressive_best_cancellation(records: DataFrame, years: DataFrame) -> DataFrame:
-    rows = fl.with_year(records).where(fl.is_counted_cancellation())
-    per_year = rows.groupBy("cancellation_code", F.col("year_i").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_cancelled")
-    )
-    cum = accumulate(per_year, ["cancellation_code"], ["n_cancelled"], years)
-    return rp.most_common_cancellation(cum, BY)
-
-
 def progressive_cancellations(records: DataFrame) -> DataFrame:
     """The most common code and reason through each year; nulls while nothing is counted."""
-    years = year_span(records)
-    best = _progressive_best_cancellation(records, years)
+    yearly = yearly_aggregates(records)
+    years = year_span_of(yearly)
+    best = best_cancellation_from(yearly, years)
     return years.join(best, BY, "left").select(
         "through_year", "cancellation_code", "reason", F.col("n_cancelled").cast("bigint").alias("n_cancelled")
     )
@@ -109,14 +170,4 @@ def progressive_cancellations(records: DataFrame) -> DataFrame:
 
 def progressive_flight_reports(records: DataFrame, k: int = 3) -> DataFrame:
     """The three report texts through each year: (through_year, report, line_no, key, value)."""
-    years = year_span(records)
-    on_time = rp.render_on_time_report(
-        rp.top_bottom_carriers(progressive_on_time_rates(records, years), k, BY), BY, years
-    )
-    taxi = rp.render_taxi_time_report(_progressive_taxi_rows(records, k, years), BY, years)
-    cancel = rp.render_cancellation_report(_progressive_best_cancellation(records, years), BY, years)
-    return (
-        rp.tag_report(on_time, rp.ON_TIME_REPORT, BY)
-        .unionByName(rp.tag_report(taxi, rp.TAXI_REPORT, BY))
-        .unionByName(rp.tag_report(cancel, rp.CANCELLATION_REPORT, BY))
-    )
+    return progressive_reports_from(yearly_aggregates(records), k)
