@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 # An optionally signed decimal integer with blanks (spaces) around it.
 INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+# Up to nine digits always fit 32 bits, so such text converts with a plain cast;
+# longer digit strings take the checked conversion, which yields null on overflow.
+SHORT_INT_PATTERN = r"^ *[+-]?[0-9]{1,9} *$"
 
 # Text that marks a header line in the year field.
 HEADER_YEAR = "Year"
@@ -34,7 +37,9 @@ def is_missing(c: Column | str) -> Column:
 def parse_int(c: Column | str) -> Column:
     """The field as a 32-bit int, or null when it is missing or unreadable."""
     c = _col(c)
-    return F.when(c.rlike(INT_TEXT_PATTERN), F.trim(c).try_cast("int"))
+    return F.when(c.rlike(SHORT_INT_PATTERN), F.trim(c).cast("int")).when(
+        c.rlike(INT_TEXT_PATTERN), F.trim(c).try_cast("int")
+    )
 
 
 def is_bad_int(c: Column | str) -> Column:

@@ -156,6 +156,97 @@ def with_year(records: DataFrame) -> DataFrame:
     )
 
 
+# Kinds of rows in the shared report sums.
+ON_TIME_KIND = "on_time"
+TAXI_KIND = "taxi"
+CANCEL_KIND = "cancel"
+YEAR_KIND = "year"
+
+
+def report_sums(records: DataFrame, threshold: int = ON_TIME_THRESHOLD) -> DataFrame:
+    """Partial sums of all three reports, per year, from one scan and one shuffle.
+
+    Each flight line yields up to five tagged items: its on-time flag (keyed
+    by carrier), its taxi-out and taxi-in legs (keyed by airport), its
+    cancellation (keyed by code) and a marker for its year. One aggregation
+    sums them per (kind, year, key) into columns ``a`` and ``b``:
+
+    ``on_time``  a = on-time flights, b = flights with a known delay
+    ``taxi``     a = taxi minutes, b = legs
+    ``cancel``   a = cancellations
+    ``year``     marks a readable year (a = b = 0)
+
+    ``year`` is null for lines whose year does not read as an integer; those
+    still count in whole-table reports. The table is additive: sums over
+    disjoint inputs add up to the sums of their union, and it holds one row per
+    key and year, so the reports built on it never touch the flights again.
+    """
+    rows = records.where(not_header("year")).select(
+        parse_int("year").alias("y"),
+        F.col("unique_carrier").alias("carrier"),
+        parse_int("arr_delay").alias("arr"),
+        F.col("origin"),
+        F.col("dest"),
+        parse_int("taxi_out").alias("tout"),
+        parse_int("taxi_in").alias("tin"),
+        (is_bad_int("taxi_in") | is_bad_int("taxi_out")).alias("taxi_bad"),
+        is_counted_cancellation().alias("counted"),
+        F.col("cancellation_code"),
+    )
+
+    def item(kind: str, key, a, b):
+        return F.struct(
+            F.lit(kind).alias("kind"), key.cast("string").alias("key"), a.cast("bigint").alias("a"), b.cast("bigint").alias("b")
+        )
+
+    items = F.array(
+        F.when(
+            F.col("arr").isNotNull() & F.col("carrier").isNotNull(),
+            item(ON_TIME_KIND, F.col("carrier"), (F.col("arr") <= threshold).cast("int"), F.lit(1)),
+        ),
+        F.when(
+            ~F.col("taxi_bad") & F.col("tout").isNotNull() & F.col("origin").isNotNull(),
+            item(TAXI_KIND, F.col("origin"), F.col("tout"), F.lit(1)),
+        ),
+        F.when(
+            ~F.col("taxi_bad") & F.col("tin").isNotNull() & F.col("dest").isNotNull(),
+            item(TAXI_KIND, F.col("dest"), F.col("tin"), F.lit(1)),
+        ),
+        F.when(F.col("counted"), item(CANCEL_KIND, F.col("cancellation_code"), F.lit(1), F.lit(0))),
+        F.when(F.col("y").isNotNull(), item(YEAR_KIND, F.lit(None), F.lit(0), F.lit(0))),
+    )
+    tagged = rows.select("y", F.inline(F.filter(items, lambda x: x.isNotNull())))
+    return tagged.groupBy("kind", F.col("y").alias("year"), "key").agg(
+        F.sum("a").cast("bigint").alias("a"), F.sum("b").cast("bigint").alias("b")
+    )
+
+
+def sums_over_years(sums: DataFrame) -> DataFrame:
+    """The report sums of the whole table, years (and unreadable years) pooled."""
+    return sums.groupBy("kind", "key").agg(F.sum("a").cast("bigint").alias("a"), F.sum("b").cast("bigint").alias("b"))
+
+
+def rates_from_sums(sums: DataFrame, by: list[str] = ()) -> DataFrame:
+    s = sums.where(F.col("kind") == ON_TIME_KIND)
+    return with_rate(s.select(*by, F.col("key").alias("carrier"), F.col("a").alias("n_on_time"), F.col("b").alias("n_flights")))
+
+
+def taxi_means_from_sums(sums: DataFrame, by: list[str] = ()) -> DataFrame:
+    s = sums.where(F.col("kind") == TAXI_KIND)
+    return s.select(
+        *by,
+        F.col("key").alias("airport"),
+        F.col("a").alias("total_minutes"),
+        F.col("b").alias("n_legs"),
+        (F.col("a") / F.col("b")).alias("avg_taxi"),
+    )
+
+
+def cancellation_counts_from_sums(sums: DataFrame, by: list[str] = ()) -> DataFrame:
+    s = sums.where(F.col("kind") == CANCEL_KIND)
+    return s.select(*by, F.col("key").alias("cancellation_code"), F.col("a").alias("n_cancelled"))
+
+
 __all__ = [
     "ON_TIME_THRESHOLD",
     "CANCELLATION_REASONS",

@@ -124,8 +124,16 @@ def flight_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fq.merge_current_lines(_records(spark, tables_dir))
 
 
+# Fields the three reports read; merging only these keeps the merged rows narrow.
+REPORT_FIELDS = [
+    "source_file", "line_no", "loaded_at", "year", "unique_carrier", "arr_delay", "origin", "dest",
+    "taxi_in", "taxi_out", "cancelled", "cancellation_code",
+]
+
+
 def flight_reports_on_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.flight_reports(fq.merge_current_lines(_records(spark, tables_dir)))
+    current = fq.merge_current_lines(_records(spark, tables_dir).select(*REPORT_FIELDS))
+    return fr.flight_reports(current)
 
 
 def duplicate_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,29 +19,50 @@ from pyspark.sql import functions as F
 from tallyspark.functions.parsing import not_header, parse_int
 from tallyspark.operators import flights as fl
 from tallyspark.operators import reports as rp
+from tallyspark.session import cut_lineage
+
+
+def report_totals(records: DataFrame) -> DataFrame:
+    """The whole-table report sums, materialized once.
+
+    The flights are scanned and aggregated in one job; every report line is
+    then built from this small table (one row per carrier, airport and code)
+    instead of from the flights, however many branches the rendering has.
+    """
+    return cut_lineage(fl.sums_over_years(fl.report_sums(records)))
 
 
 def on_time_report(records: DataFrame, k: int = 3) -> DataFrame:
-    tb = rp.top_bottom_carriers(fl.on_time_rate_by_carrier(records), k)
-    return rp.render_on_time_report(tb)
+    return on_time_report_from(report_totals(records), k)
 
 
 def taxi_time_report(records: DataFrame, k: int = 3) -> DataFrame:
-    tb = rp.top_bottom_airports(fl.taxi_means(fl.taxi_legs(records)), k)
-    return rp.render_taxi_time_report(tb)
+    return taxi_time_report_from(report_totals(records), k)
 
 
 def cancellation_report(records: DataFrame) -> DataFrame:
-    best = rp.most_common_cancellation(fl.cancellations_by_code(records))
-    return rp.render_cancellation_report(best)
+    return cancellation_report_from(report_totals(records))
+
+
+def on_time_report_from(totals: DataFrame, k: int = 3) -> DataFrame:
+    return rp.render_on_time_report(rp.top_bottom_carriers(fl.rates_from_sums(totals), k))
+
+
+def taxi_time_report_from(totals: DataFrame, k: int = 3) -> DataFrame:
+    return rp.render_taxi_time_report(rp.top_bottom_airports(fl.taxi_means_from_sums(totals), k))
+
+
+def cancellation_report_from(totals: DataFrame) -> DataFrame:
+    return rp.render_cancellation_report(rp.most_common_cancellation(fl.cancellation_counts_from_sums(totals)))
 
 
 def flight_reports(records: DataFrame, k: int = 3) -> DataFrame:
-    """All three reports as (report, line_no, key, value)."""
+    """All three reports as (report, line_no, key, value), from one shared aggregation of the flights."""
+    totals = report_totals(records)
     return (
-        rp.tag_report(on_time_report(records, k), rp.ON_TIME_REPORT)
-        .unionByName(rp.tag_report(taxi_time_report(records, k), rp.TAXI_REPORT))
-        .unionByName(rp.tag_report(cancellation_report(records), rp.CANCELLATION_REPORT))
+        rp.tag_report(on_time_report_from(totals, k), rp.ON_TIME_REPORT)
+        .unionByName(rp.tag_report(taxi_time_report_from(totals, k), rp.TAXI_REPORT))
+        .unionByName(rp.tag_report(cancellation_report_from(totals), rp.CANCELLATION_REPORT))
     )
 
 
@@ -62,28 +83,16 @@ def flight_reports_for_years(records: DataFrame, first_year: int, last_year: int
 
 def yearly_flight_reports(records: DataFrame, k: int = 3) -> DataFrame:
     """The three reports for each single year: (year, report, line_no, key, value)."""
-    rows = fl.with_year(records)
-    years = rows.select(F.col("year_i").alias("year")).distinct()
+    sums = cut_lineage(fl.report_sums(records).where(F.col("year").isNotNull()))
     by = ["year"]
-
-    on_time = fl.on_time_rows(rows)
-    rates = fl.with_rate(
-        on_time.groupBy(F.col("year_i").alias("year"), F.col("unique_carrier").alias("carrier")).agg(*fl.rate_aggs())
+    years = sums.where(F.col("kind") == fl.YEAR_KIND).select("year")
+    on_time = rp.render_on_time_report(rp.top_bottom_carriers(fl.rates_from_sums(sums, by), k, by), by, years)
+    taxi = rp.render_taxi_time_report(rp.top_bottom_airports(fl.taxi_means_from_sums(sums, by), k, by), by, years)
+    cancel = rp.render_cancellation_report(
+        rp.most_common_cancellation(fl.cancellation_counts_from_sums(sums, by), by), by, years
     )
-    on_time_lines = rp.render_on_time_report(rp.top_bottom_carriers(rates, k, by), by, years)
-
-    legs = fl.taxi_legs(rows, keep=["year_i"]).withColumnRenamed("year_i", "year")
-    means = fl.taxi_means(legs, by)
-    taxi_lines = rp.render_taxi_time_report(rp.top_bottom_airports(means, k, by), by, years)
-
-    counted = rows.where(fl.is_counted_cancellation())
-    counts = counted.groupBy(F.col("year_i").alias("year"), "cancellation_code").agg(
-        F.count(F.lit(1)).alias("n_cancelled")
-    )
-    cancel_lines = rp.render_cancellation_report(rp.most_common_cancellation(counts, by), by, years)
-
     return (
-        rp.tag_report(on_time_lines, rp.ON_TIME_REPORT, by)
-        .unionByName(rp.tag_report(taxi_lines, rp.TAXI_REPORT, by))
-        .unionByName(rp.tag_report(cancel_lines, rp.CANCELLATION_REPORT, by))
+        rp.tag_report(on_time, rp.ON_TIME_REPORT, by)
+        .unionByName(rp.tag_report(taxi, rp.TAXI_REPORT, by))
+        .unionByName(rp.tag_report(cancel, rp.CANCELLATION_REPORT, by))
     )

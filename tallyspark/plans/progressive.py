@@ -18,44 +18,28 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import flights as fl
 from tallyspark.operators import reports as rp
+from tallyspark.session import cut_lineage
 
 BY = ["through_year"]
 
 
-ON_TIME = "on_time"
-TAXI = "taxi"
-CANCEL = "cancel"
-YEAR = "year"
+ON_TIME = fl.ON_TIME_KIND
+TAXI = fl.TAXI_KIND
+CANCEL = fl.CANCEL_KIND
+YEAR = fl.YEAR_KIND
 
 
 def yearly_aggregates(records: DataFrame) -> DataFrame:
-    """Per-year partial sums of all three reports as one tagged table.
-
-    Columns: kind, year, key, a, b. ``on_time`` rows hold (carrier, on-time
-    flights, flights); ``taxi`` rows (airport, minutes, legs); ``cancel`` rows
-    (code, cancellations, 0); ``year`` rows mark every readable year with
-    (null, 0, 0). The table is additive: partial tables from disjoint inputs
-    sum to the table of their union, which is what lets a stream keep it
-    up to date batch by batch.
+    """Per-year partial sums of all three reports (see ``report_sums``), readable years only.
+
+    The table is additive, which lets a stream keep it up to date batch by batch.
     """
-    rows = fl.with_year(records)
-    on_time = fl.on_time_rows(rows).groupBy(F.col("year_i").alias("year"), F.col("unique_carrier").alias("key")).agg(
-        F.sum("on_time").cast("bigint").alias("a"), F.count(F.lit(1)).alias("b")
-    ).withColumn("kind", F.lit(ON_TIME))
-    legs = fl.taxi_legs(rows, keep=["year_i"])
-    taxi = legs.groupBy(F.col("year_i").alias("year"), F.col("airport").alias("key")).agg(
-        F.sum("minutes").cast("bigint").alias("a"), F.count(F.lit(1)).alias("b")
-    ).withColumn("kind", F.lit(TAXI))
-    cancel = rows.where(fl.is_counted_cancellation()).groupBy(
-        F.col("year_i").alias("year"), F.col("cancellation_code").alias("key")
-    ).agg(F.count(F.lit(1)).alias("a"), F.lit(0).cast("bigint").alias("b")).withColumn("kind", F.lit(CANCEL))
-    years = rows.groupBy(F.col("year_i").alias("year")).agg(
-        F.lit(None).cast("string").alias("key"), F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b")
-    ).withColumn("kind", F.lit(YEAR))
-    cols = ["kind", "year", "key", "a", "b"]
-    return on_time.select(*cols).unionByName(taxi.select(*cols)).unionByName(cancel.select(*cols)).unionByName(
-        years.select(*cols)
-    )
+    return fl.report_sums(records).where(F.col("year").isNotNull())
+
+
+def materialized_yearly(records: DataFrame) -> DataFrame:
+    """The yearly sums computed once (one scan of the flights) and read back by every report branch."""
+    return cut_lineage(yearly_aggregates(records))
 
 
 def sum_yearly(partials: DataFrame) -> DataFrame:
@@ -140,7 +124,7 @@ def progressive_reports_from(yearly: DataFrame, k: int = 3, through: int | None
 
 def progressive_on_time(records: DataFrame, k: int = 3) -> DataFrame:
     """Highest and lowest k carriers through each year."""
-    yearly = yearly_aggregates(records)
+    yearly = materialized_yearly(records)
     tb = rp.top_bottom_carriers(on_time_rates_from(yearly, year_span_of(yearly)), k, BY)
     return tb.select("through_year", "section", "position", "carrier", "on_time_rate")
 
@@ -150,7 +134,7 @@ def progressive_taxi_time(records: DataFrame, k: int = 3) -> DataFrame:
 
     A year through which no airport has a non-zero mean gives no rows.
     """
-    yearly = yearly_aggregates(records)
+    yearly = materialized_yearly(records)
     tb = taxi_rows_from(yearly, year_span_of(yearly), k)
     ranked_years = tb.where(F.col("section") != rp.ZERO_DATA).select(*BY).distinct()
     return tb.join(ranked_years, BY, "left_semi").select(
@@ -160,7 +144,7 @@ def progressive_taxi_time(records: DataFrame, k: int = 3) -> DataFrame:
 
 def progressive_cancellations(records: DataFrame) -> DataFrame:
     """The most common code and reason through each year; nulls while nothing is counted."""
-    yearly = yearly_aggregates(records)
+    yearly = materialized_yearly(records)
     years = year_span_of(yearly)
     best = best_cancellation_from(yearly, years)
     return years.join(best, BY, "left").select(
@@ -170,4 +154,4 @@ def progressive_cancellations(records: DataFrame) -> DataFrame:
 
 def progressive_flight_reports(records: DataFrame, k: int = 3) -> DataFrame:
     """The three report texts through each year: (through_year, report, line_no, key, value)."""
-    return progressive_reports_from(yearly_aggregates(records), k)
+    return progressive_reports_from(materialized_yearly(records), k)
