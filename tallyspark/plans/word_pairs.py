@@ -30,10 +30,15 @@ CANDIDATES = "candidates"
 RESULT = "result"
 
 
-def read_corpus_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """One record per line of the given files or folders, as a ``text`` column."""
+def read_corpus_lines(spark: SparkSession, paths: list[str] | str, line_sep: str | None = None) -> DataFrame:
+    """One record per line of the given files or folders, as a ``text`` column.
+
+    By default a line ends at a newline, a carriage return or both; pass
+    ``line_sep="\n"`` to keep carriage returns inside the lines.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(paths).withColumnRenamed("value", "text")
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    return reader.text(paths).withColumnRenamed("value", "text")
 
 
 def _stage(spark: SparkSession, root: str, name: str) -> tuple[str, bool]:
