@@ -49,7 +49,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+        # Cached first, so writing the checkpoint does not compute the rows a second time.
+        cached = df.persist()
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     cached = df.persist()
     cached.count()
     return spark.createDataFrame(cached.rdd, cached.schema)
