@@ -76,7 +76,7 @@ def on_time_by_departure_hour(records: DataFrame) -> DataFrame:
     rows = fl.rows_with_ints(records, ["crs_dep_time", "arr_delay"]).where(
         F.col("crs_dep_time_i").isNotNull() & F.col("arr_delay_i").isNotNull()
     )
-    hour = F.floor(F.col("crs_dep_time_i") / 100).cast("int")
+    hour = F.expr("crs_dep_time_i div 100").cast("int")
     rows = rows.select(
         F.when(hour == 24, F.lit(0)).otherwise(hour).alias("dep_hour"),
         (F.col("arr_delay_i") <= fl.ON_TIME_THRESHOLD).cast("int").alias("on_time"),

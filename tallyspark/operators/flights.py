@@ -115,7 +115,10 @@ def avg_taxi_by_airport(records: DataFrame) -> DataFrame:
 
 def zero_taxi_airports(records: DataFrame) -> DataFrame:
     """Airports whose legs all took 0 minutes, with their number of legs."""
-    return avg_taxi_by_airport(records).where(F.col("total_minutes") == 0).select("airport", "n_legs")
+    g = taxi_legs(records).groupBy("airport").agg(
+        F.count(F.lit(1)).alias("n_legs"), F.min("minutes").alias("lo"), F.max("minutes").alias("hi")
+    )
+    return g.where((F.col("lo") == 0) & (F.col("hi") == 0)).select("airport", "n_legs")
 
 
 def is_counted_cancellation(cancelled: str = "cancelled", code: str = "cancellation_code"):

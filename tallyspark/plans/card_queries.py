@@ -105,3 +105,38 @@ SELECT d.suit, d.rank, CAST(count(m.deck_id) AS BIGINT) AS n_decks_missing,
 FROM domain d CROSS JOIN n LEFT JOIN m ON m.suit = d.suit AND m.rank = d.rank
 GROUP BY d.suit, d.rank
 """
+
+SEED_SUIT_DOMAIN_SQL = """
+SELECT deck_id, suit, rank FROM card_holdings
+UNION ALL
+SELECT d.deck_id, s.suit, 0 FROM (SELECT DISTINCT deck_id FROM card_holdings) d,
+       (VALUES ('CLUBS'), ('DIAMONDS'), ('HEARTS'), ('SPADES')) AS s(suit)
+"""
+
+CHECKSUM_DISAGREEMENT_SUITS_SQL = f"""
+WITH sums AS (SELECT deck_id, suit, CAST(sum(rank) AS BIGINT) AS rank_sum FROM card_holdings GROUP BY deck_id, suit)
+SELECT r.deck_id, r.suit, s.rank_sum, r.missing
+FROM ({MISSING_CARDS_REPORT_SQL}) r JOIN sums s ON r.deck_id = s.deck_id AND r.suit = s.suit
+WHERE s.rank_sum >= 91 AND r.missing <> 'Having all cards'
+"""
+
+DECK_COMPLETENESS_SUMMARY_SQL = """
+WITH valid AS (
+  SELECT DISTINCT deck_id, suit, rank FROM card_holdings
+  WHERE suit IN ('CLUBS', 'DIAMONDS', 'HEARTS', 'SPADES') AND rank BETWEEN 1 AND 13),
+per_suit AS (SELECT deck_id, suit, count(*) AS held FROM valid GROUP BY deck_id, suit),
+suits AS (
+  SELECT deck_id, CAST(sum(held) AS INTEGER) AS n_held, CAST(count(*) FILTER (WHERE held = 13) AS INTEGER) AS n_complete,
+         CAST(count(*) AS INTEGER) AS n_suits
+  FROM per_suit GROUP BY deck_id),
+lines AS (
+  SELECT deck_id, CAST(count(*) AS BIGINT) AS n_lines,
+         CAST(count(*) - count(DISTINCT (suit, rank)) AS BIGINT) AS n_repeats,
+         CAST(count(*) FILTER (WHERE suit NOT IN ('CLUBS', 'DIAMONDS', 'HEARTS', 'SPADES') OR rank NOT BETWEEN 1 AND 13)
+              AS BIGINT) AS n_invalid
+  FROM card_holdings GROUP BY deck_id)
+SELECT l.deck_id, l.n_lines, coalesce(s.n_held, 0) AS n_held, 52 - coalesce(s.n_held, 0) AS n_missing,
+       coalesce(s.n_complete, 0) AS n_complete_suits, 4 - coalesce(s.n_suits, 0) AS n_absent_suits,
+       l.n_repeats, l.n_invalid
+FROM lines l LEFT JOIN suits s ON l.deck_id = s.deck_id
+"""

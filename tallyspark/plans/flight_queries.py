@@ -325,3 +325,213 @@ SELECT 1 AS line_no,
             THEN 'The count is: ' || CAST(b.n_cancelled AS VARCHAR) ELSE '' END AS value
 FROM one LEFT JOIN best b ON TRUE
 """
+
+
+def _int_sql(col: str) -> str:
+    """DuckDB text for a numeric field as an int (null when missing or unreadable)."""
+    return f"CASE WHEN regexp_full_match({col}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({col}) AS INTEGER) END"
+
+
+def _missing_sql(col: str) -> str:
+    return f"({col} IS NULL OR {col} = 'NA' OR trim({col}) = '')"
+
+
+def _ok_sql(col: str) -> str:
+    return f"({_missing_sql(col)} OR ({_int_sql(col)}) IS NOT NULL)"
+
+
+FLAG_ON_TIME_SQL = f"""
+SELECT unique_carrier AS carrier, CAST(({_ARR_DELAY_SQL}) <= 10 AS INTEGER) AS on_time
+FROM flight_records
+WHERE year <> 'Year' AND ({_ARR_DELAY_SQL}) IS NOT NULL AND unique_carrier IS NOT NULL
+"""
+
+TAXI_LEGS_SQL = f"""
+WITH ok AS (
+  SELECT origin, dest, {_int_sql('taxi_out')} AS tou, {_int_sql('taxi_in')} AS ti
+  FROM flight_records WHERE year <> 'Year' AND {_ok_sql('taxi_in')} AND {_ok_sql('taxi_out')})
+SELECT origin AS airport, 'out' AS leg, tou AS minutes FROM ok WHERE tou IS NOT NULL AND origin IS NOT NULL
+UNION ALL
+SELECT dest, 'in', ti FROM ok WHERE ti IS NOT NULL AND dest IS NOT NULL
+"""
+
+ZERO_TAXI_AIRPORTS_SQL = f"""
+SELECT airport, CAST(count(*) AS BIGINT) AS n_legs FROM ({TAXI_LEGS_SQL})
+GROUP BY airport HAVING min(minutes) = 0 AND max(minutes) = 0
+"""
+
+CANCELLED_FLIGHTS_SQL = r"""
+SELECT source_file, line_no, loaded_at, year, unique_carrier, origin, cancellation_code
+FROM flight_records
+WHERE year <> 'Year' AND cancelled = '1' AND cancellation_code IS NOT NULL
+  AND cancellation_code <> 'NA' AND regexp_matches(cancellation_code, '[^\x00-\x20]')
+"""
+
+DECODE_CANCELLATION_REASON_SQL = f"""
+SELECT cancellation_code,
+       CASE cancellation_code WHEN 'A' THEN 'carrier' WHEN 'B' THEN 'weather' WHEN 'C' THEN 'NAS'
+                              WHEN 'D' THEN 'security' END AS reason,
+       n_cancelled
+FROM ({CANCELLATIONS_BY_CODE_SQL})
+"""
+
+TOP_BOTTOM_AIRPORTS_SQL = f"""
+WITH m AS ({AVG_TAXI_BY_AIRPORT_SQL}), nz AS (SELECT * FROM m WHERE total_minutes <> 0)
+SELECT * FROM (
+  SELECT 'highest' AS section,
+         CAST(row_number() OVER (ORDER BY avg_taxi DESC, airport ASC) AS INTEGER) AS position, airport, avg_taxi
+  FROM nz) WHERE position <= 3
+UNION ALL
+SELECT * FROM (
+  SELECT 'lowest' AS section,
+         CAST(row_number() OVER (ORDER BY avg_taxi ASC, airport DESC) AS INTEGER) AS position, airport, avg_taxi
+  FROM nz) WHERE position <= 3
+UNION ALL
+SELECT 'zero data', CAST(row_number() OVER (ORDER BY airport) AS INTEGER), airport, avg_taxi
+FROM m WHERE total_minutes = 0
+"""
+
+DUPLICATE_FLIGHT_LINES_SQL = """
+SELECT source_file, line_no, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT loaded_at) AS BIGINT) AS versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM flight_records GROUP BY source_file, line_no HAVING count(*) > 1
+"""
+
+FLIGHT_CURRENT_ROWS_SQL = """
+SELECT DISTINCT * FROM flight_records
+QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY source_file, line_no)
+"""
+
+_NUMERIC = [
+    "year", "month", "day_of_month", "day_of_week", "dep_time", "crs_dep_time", "arr_time", "crs_arr_time",
+    "flight_num", "actual_elapsed_time", "crs_elapsed_time", "air_time", "arr_delay", "dep_delay", "distance",
+    "taxi_in", "taxi_out", "cancelled", "diverted", "carrier_delay", "weather_delay", "nas_delay",
+    "security_delay", "late_aircraft_delay",
+]
+
+FLIGHT_RECORD_VALIDATION_SQL = (
+    "WITH b AS (SELECT source_file, line_no, loaded_at, CASE "
+    + " ".join(f"WHEN NOT {_ok_sql(f)} THEN '{f}'" for f in _NUMERIC)
+    + " END AS bad_column, CASE "
+    + " ".join(f"WHEN NOT {_ok_sql(f)} THEN {f}" for f in _NUMERIC)
+    + " END AS bad_value FROM flight_records WHERE year <> 'Year') "
+    + "SELECT * FROM b WHERE bad_column IS NOT NULL"
+)
+
+LOAD_FLIGHTS_BY_YEAR_SQL = (
+    "SELECT y AS year, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS n_loaded, "
+    "CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS n_rejected FROM ("
+    f"SELECT {_int_sql('year')} AS y, ("
+    + " AND ".join(_ok_sql(f) for f in _NUMERIC)
+    + ") AS ok FROM flight_records WHERE year <> 'Year') GROUP BY y"
+)
+
+ON_TIME_RATE_BY_CARRIER_YEAR_SQL = f"""
+WITH r AS (
+  SELECT {_int_sql('year')} AS y, unique_carrier AS carrier, {_ARR_DELAY_SQL} AS d
+  FROM flight_records WHERE year <> 'Year' AND {_ok_sql('year')})
+SELECT y AS year, carrier, CAST(count(*) FILTER (WHERE d <= 10) AS BIGINT) AS n_on_time,
+       CAST(count(*) AS BIGINT) AS n_flights, count(*) FILTER (WHERE d <= 10) / count(*) AS on_time_rate
+FROM r WHERE y IS NOT NULL AND d IS NOT NULL AND carrier IS NOT NULL GROUP BY y, carrier
+"""
+
+ON_TIME_BY_DEPARTURE_HOUR_SQL = f"""
+WITH r AS (
+  SELECT {_int_sql('crs_dep_time')} AS t, {_ARR_DELAY_SQL} AS d FROM flight_records
+  WHERE year <> 'Year')
+SELECT CAST(CASE WHEN t // 100 = 24 THEN 0 ELSE t // 100 END AS INTEGER) AS dep_hour,
+       CAST(count(*) AS BIGINT) AS n_flights, CAST(count(*) FILTER (WHERE d <= 10) AS BIGINT) AS n_on_time,
+       count(*) FILTER (WHERE d <= 10) / count(*) AS on_time_rate
+FROM r WHERE t IS NOT NULL AND d IS NOT NULL GROUP BY 1
+"""
+
+AIRPORT_TRAFFIC_SQL = """
+WITH r AS (SELECT origin, dest, cancelled FROM flight_records WHERE year <> 'Year'),
+e AS (
+  SELECT origin AS airport, 1 AS dep, 0 AS arr, CASE WHEN cancelled = '1' THEN 1 ELSE 0 END AS cdep FROM r WHERE origin IS NOT NULL
+  UNION ALL SELECT dest, 0, 1, 0 FROM r WHERE dest IS NOT NULL)
+SELECT airport, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(cdep) AS BIGINT) AS cancelled_departures
+FROM e GROUP BY airport
+"""
+
+BUSIEST_ROUTES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, origin, dest) AS INTEGER) AS position,
+       origin, dest, CAST(count(*) AS BIGINT) AS n_flights
+FROM flight_records WHERE year <> 'Year' AND origin IS NOT NULL AND dest IS NOT NULL
+GROUP BY origin, dest ORDER BY position LIMIT 10
+"""
+
+CANCELLATION_RATE_BY_CARRIER_YEAR_SQL = f"""
+SELECT {_int_sql('year')} AS year, unique_carrier AS carrier, CAST(count(*) AS BIGINT) AS n_flights,
+       CAST(count(*) FILTER (WHERE cancelled = '1') AS BIGINT) AS n_cancelled,
+       count(*) FILTER (WHERE cancelled = '1') / count(*) AS cancel_rate
+FROM flight_records
+WHERE year <> 'Year' AND ({_int_sql('year')}) IS NOT NULL AND unique_carrier IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CANCELLATIONS_BY_CODE_YEAR_SQL = f"""
+WITH c AS (
+  SELECT {_int_sql('year')} AS year, cancellation_code, CAST(count(*) AS BIGINT) AS n_cancelled
+  FROM ({CANCELLED_FLIGHTS_SQL}) WHERE ({_int_sql('year')}) IS NOT NULL GROUP BY 1, 2)
+SELECT year, cancellation_code, n_cancelled, n_cancelled / sum(n_cancelled) OVER (PARTITION BY year) AS share FROM c
+"""
+
+CARRIER_MARKET_SHARE_BY_YEAR_SQL = f"""
+WITH g AS (
+  SELECT {_int_sql('year')} AS year, unique_carrier AS carrier, count(*) AS n
+  FROM flight_records WHERE year <> 'Year' AND ({_int_sql('year')}) IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT year, carrier, n, n / sum(n) OVER (PARTITION BY year) AS share FROM g)
+SELECT year, carrier, CAST(n AS BIGINT) AS n_flights, share,
+       CAST(rank() OVER (PARTITION BY year ORDER BY n DESC) AS INTEGER) AS rank
+FROM t WHERE carrier IS NOT NULL
+"""
+
+TAXI_IN_OUT_BY_AIRPORT_SQL = f"""
+SELECT airport, CAST(count(*) FILTER (WHERE leg = 'out') AS BIGINT) AS n_out,
+       avg(minutes) FILTER (WHERE leg = 'out') AS avg_taxi_out,
+       CAST(count(*) FILTER (WHERE leg = 'in') AS BIGINT) AS n_in,
+       avg(minutes) FILTER (WHERE leg = 'in') AS avg_taxi_in
+FROM ({TAXI_LEGS_SQL}) GROUP BY airport
+"""
+
+TAXI_TIME_BY_STATE_SQL = f"""
+SELECT a.state, CAST(count(DISTINCT l.airport) AS BIGINT) AS n_airports, CAST(count(*) AS BIGINT) AS n_legs,
+       CAST(sum(l.minutes) AS DOUBLE) / count(*) AS avg_taxi
+FROM ({TAXI_LEGS_SQL}) l LEFT JOIN airports a ON l.airport = a.iata
+GROUP BY a.state
+"""
+
+CARRIER_ON_TIME_NAMED_SQL = f"""
+SELECT r.carrier, c.description, r.n_flights, r.on_time_rate
+FROM ({ON_TIME_RATE_BY_CARRIER_SQL}) r LEFT JOIN carriers c ON r.carrier = c.code
+"""
+
+DELAY_CAUSE_MINUTES_BY_CARRIER_SQL = (
+    "WITH r AS (SELECT unique_carrier AS carrier, "
+    + ", ".join(f"{_int_sql(c)} AS {c}" for c in ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"])
+    + " FROM flight_records WHERE year <> 'Year' AND unique_carrier IS NOT NULL AND "
+    + " AND ".join(_ok_sql(c) for c in ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"])
+    + ") SELECT carrier, CAST(count(*) FILTER (WHERE "
+    + " OR ".join(f"{c} IS NOT NULL" for c in ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"])
+    + ") AS BIGINT) AS n_with_causes, "
+    + ", ".join(
+        f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {o}"
+        for c, o in [("carrier_delay", "carrier_minutes"), ("weather_delay", "weather_minutes"), ("nas_delay", "nas_minutes"),
+                     ("security_delay", "security_minutes"), ("late_aircraft_delay", "late_aircraft_minutes")]
+    )
+    + " FROM r GROUP BY carrier"
+)
+
+LATE_LOADED_FLIGHTS_SQL = f"""
+WITH d AS (
+  SELECT TRY_CAST(({_int_sql('year')}) || '-' || ({_int_sql('month')}) || '-' || ({_int_sql('day_of_month')}) AS DATE) AS fd,
+         CAST(loaded_at AS DATE) AS ld
+  FROM flight_records WHERE year <> 'Year'
+    AND ({_int_sql('year')}) BETWEEN 1 AND 9999 AND ({_int_sql('month')}) BETWEEN 1 AND 12
+    AND ({_int_sql('day_of_month')}) BETWEEN 1 AND 31)
+SELECT CAST(year(fd) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE ld - fd > 90) AS BIGINT) AS n_late, CAST(max(ld - fd) AS INTEGER) AS max_lag_days
+FROM d WHERE fd IS NOT NULL GROUP BY 1
+"""

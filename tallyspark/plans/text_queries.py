@@ -151,3 +151,61 @@ SELECT doc_id, min(doc_id) OVER (PARTITION BY text) AS first_doc_id,
 FROM wiki_lines WHERE text IS NOT NULL
 QUALIFY n_copies > 1
 """
+
+NORMALIZE_CORPUS_SQL = r"""
+SELECT doc_id,
+       regexp_replace(lower(regexp_replace(coalesce(text, ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+                      '[^a-z _+]', '', 'g') AS normalized
+FROM wiki_lines
+"""
+
+TOKENIZE_CORPUS_SQL = f"""
+SELECT doc_id, CAST(i AS INTEGER) AS pos, t[i] AS word
+FROM ({TOKENS_SQL}) AS toks, range(1, len(t) + 1) AS r(i)
+"""
+
+ADJACENT_PAIRS_SQL = f"""
+SELECT doc_id, CAST(i AS INTEGER) AS pos, t[i] AS word_a, t[i + 1] AS word_b
+FROM ({TOKENS_SQL}) AS toks, range(1, len(t)) AS r(i)
+"""
+
+WORD_AND_PAIR_COUNTS_SQL = f"""
+SELECT 'word' AS kind, word AS word_a, CAST(NULL AS VARCHAR) AS word_b, count_a AS n FROM ({WORD_COUNTS_SQL})
+UNION ALL
+SELECT 'pair', word_a, word_b, count_ab FROM ({PAIR_COUNTS_SQL})
+"""
+
+PAIR_STATS_SQL = f"""
+SELECT p.word_a, p.word_b, p.count_ab, w.count_a
+FROM ({PAIR_COUNTS_SQL}) p JOIN ({WORD_COUNTS_SQL}) w ON p.word_a = w.word
+"""
+
+TOP_PAIRS_BY_COUNT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count_ab DESC, word_a, word_b) AS INTEGER) AS position,
+       word_a, word_b, count_ab, count_a
+FROM ({PAIR_STATS_SQL}) ORDER BY position LIMIT 1000
+"""
+
+RELATIVE_FREQUENCY_SQL = f"""
+SELECT word_a, word_b, count_ab, count_a,
+       CAST(CASE WHEN count_a = count_ab THEN 0.0 ELSE CAST(count_ab AS DOUBLE) / (count_a - count_ab) END AS FLOAT)
+         AS rel_freq
+FROM ({PAIR_STATS_SQL})
+"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = f"""
+SELECT word, CAST(count(DISTINCT doc_id) AS BIGINT) AS n_docs, CAST(count(*) AS BIGINT) AS n_occurrences
+FROM ({TOKENIZE_CORPUS_SQL}) GROUP BY word
+"""
+
+CONDITIONAL_PAIR_PROBABILITY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count_ab / count_a DESC, word_a, word_b) AS INTEGER) AS position,
+       word_a, word_b, count_ab, count_a, count_ab / count_a AS probability
+FROM ({PAIR_STATS_SQL}) WHERE count_a >= 100 ORDER BY position LIMIT 100
+"""
+
+WORD_PAIR_TOP100_DEDUPLICATED_SQL = WORD_PAIR_TOP100_SQL.replace(
+    "FROM wiki_lines",
+    "FROM (SELECT * FROM wiki_lines WHERE text IS NULL OR doc_id = "
+    "(SELECT min(w2.doc_id) FROM wiki_lines w2 WHERE w2.text = wiki_lines.text))",
+)
