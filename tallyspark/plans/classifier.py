@@ -4,9 +4,12 @@ Categorical schedule features (carrier, origin, destination, route, month,
 weekday, departure hour) are replaced by their smoothed on-time rate among the
 training flights, a grouped aggregate joined back by key; together with the
 distance they feed a logistic regression. Test flights are the last years.
-The score is compared with a baseline that scores each test flight by its
-carrier's training on-time rate; both are measured by the area under the ROC
-curve, computed by Spark's evaluator without binning (ties count half).
+The regression and the carrier's on-time rate alone are compared on the last
+training year (each fitted on the years before it), and the better one scores
+the test flights. The score is compared with a baseline that scores each test
+flight by its carrier's training on-time rate; both are measured by the area
+under the ROC curve, computed by Spark's evaluator without binning (ties count
+half).
 """
 
 from __future__ import annotations
@@ -26,7 +29,9 @@ FIRST_TEST_YEAR = 2007
 # Weight of the overall rate in each smoothed key rate, in flights.
 PRIOR_FLIGHTS = 50.0
 
-KEY_NAMES = ["carrier", "origin", "dest", "route", "month", "weekday", "hour"]
+KEY_NAMES = ["carrier", "carrier_recent", "carrier_month", "origin", "dest", "route", "month", "weekday", "hour"]
+# The "recent" rates use only the last training years, to follow carriers that change over time.
+RECENT_YEARS = 3
 # L1 penalty of the regression: keeps only features that help on the training years.
 REG_PARAM = 0.002
 # Training rows are split into this many folds; a row's key rates come from the other folds.
@@ -36,6 +41,8 @@ FOLDS = 5
 def _key_exprs() -> dict[str, F.Column]:
     return {
         "carrier": F.col("unique_carrier"),
+        "carrier_recent": F.col("unique_carrier"),
+        "carrier_month": F.concat_ws("|", F.col("unique_carrier"), F.col("month_i").cast("string")),
         "origin": F.col("origin"),
         "dest": F.col("dest"),
         "route": F.concat_ws(">", F.coalesce("origin", F.lit("")), F.coalesce("dest", F.lit(""))),
@@ -75,9 +82,13 @@ def encode(train: DataFrame, rows: DataFrame, out_of_fold: bool) -> DataFrame:
     prior = train.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else prior
     out = rows
+    last_year = train.agg(F.max("year_i")).first()[0]
     for name in KEY_NAMES:
         key = f"k_{name}"
-        per_fold = train.groupBy(key, "fold").agg(F.sum("label").alias("_fs"), F.count(F.lit(1)).alias("_fn"))
+        source = train
+        if name.endswith("_recent") and last_year is not None:
+            source = train.where(F.col("year_i") > last_year - RECENT_YEARS)
+        per_fold = source.groupBy(key, "fold").agg(F.sum("label").alias("_fs"), F.count(F.lit(1)).alias("_fn"))
         totals = per_fold.groupBy(key).agg(F.sum("_fs").alias("_s"), F.sum("_fn").alias("_n"))
         if out_of_fold:
             stats = per_fold.join(totals, key).select(
@@ -110,21 +121,51 @@ def _auc(df: DataFrame, score: str) -> float:
     return float(ev.evaluate(df))
 
 
-def fit_and_score(records: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame, DataFrame]:
-    """(model, train rows, scored test rows, baseline-scored test rows)."""
+def _carrier_rates(train: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Score rows by their carrier's on-time rate among ``train`` (overall rate for unseen carriers)."""
+    rates = train.groupBy("k_carrier").agg(F.avg("label").alias(column))
+    overall = train.agg(F.avg("label")).first()[0]
+    return rows.join(rates, "k_carrier", "left").withColumn(
+        column, F.coalesce(column, F.lit(overall if overall is not None else 0.5))
+    )
+
+
+def _fit(train: DataFrame) -> PipelineModel:
+    return _pipeline().fit(encode(train, train, out_of_fold=True).persist())
+
+
+def _score(model: PipelineModel, train: DataFrame, rows: DataFrame) -> DataFrame:
+    return model.transform(encode(train, rows, out_of_fold=False)).withColumn(
+        "score", vector_to_array("probability")[1]
+    )
+
+
+def fit_and_score(records: DataFrame) -> tuple[PipelineModel | None, DataFrame, DataFrame, DataFrame]:
+    """(model or None, train rows, scored test rows, baseline-scored test rows).
+
+    Two candidates are compared on the last training year, each fitted on the
+    years before it: the schedule-feature regression and the carrier's on-time
+    rate alone. The winner is refitted on all training years and scores the
+    test years; when the carrier rate wins, no regression is kept.
+    """
     rows = labelled_flights(records)
     train = rows.where(F.col("year_i") <= LAST_TRAIN_YEAR).persist()
     test = rows.where(F.col("year_i") >= FIRST_TEST_YEAR)
-    train_enc = encode(train, train, out_of_fold=True).persist()
-    test_enc = encode(train, test, out_of_fold=False)
-    model = _pipeline().fit(train_enc)
-    scored = model.transform(test_enc).withColumn("score", vector_to_array("probability")[1])
-    carrier_rate = train.groupBy("k_carrier").agg(F.avg("label").alias("baseline"))
-    overall = train.agg(F.avg("label")).first()[0]
-    base = test.join(carrier_rate, "k_carrier", "left").withColumn(
-        "baseline", F.coalesce("baseline", F.lit(overall if overall is not None else 0.5))
-    )
-    return model, train, scored, base
+    base = _carrier_rates(train, test, "baseline")
+
+    last = train.agg(F.max("year_i")).first()[0]
+    use_model = True
+    if last is not None:
+        early = train.where(F.col("year_i") < last)
+        valid = train.where(F.col("year_i") == last)
+        if early.limit(1).count() and valid.limit(1).count():
+            valid_model = _auc(_score(_fit(early), early, valid), "score")
+            valid_rate = _auc(_carrier_rates(early, valid, "score"), "score")
+            use_model = valid_model > valid_rate
+    if use_model:
+        model = _fit(train)
+        return model, train, _score(model, train, test), base
+    return None, train, _carrier_rates(train, test, "score"), base
 
 
 def on_time_classifier(records: DataFrame) -> DataFrame:
@@ -141,9 +182,10 @@ def on_time_classifier(records: DataFrame) -> DataFrame:
 
 
 def train_on_time_classifier(records: DataFrame, model_path: str, scores_path: str) -> DataFrame:
-    """Fit, save the model, write one score per test flight, and return the metrics row."""
+    """Fit, save the model (when the regression is chosen), write one score per test flight, return the metrics."""
     model, train, scored, base = fit_and_score(records)
-    model.write().overwrite().save(model_path)
+    if model is not None:
+        model.write().overwrite().save(model_path)
     scored.select("source_file", "line_no", "loaded_at", "label", "score").write.mode("overwrite").parquet(scores_path)
     spark = records.sparkSession
     return spark.createDataFrame(
