@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import text as tx
 from tallyspark.operators.ranking import top_k
+from tallyspark.session import cut_lineage
 
 # Number of most frequent pairs kept as candidates for scoring, and size of the final list.
 CANDIDATES = 1000
@@ -128,9 +129,21 @@ def top_relative_frequencies(
     return best.select("position", "rel_freq", "word_a", "word_b")
 
 
+def counted_once(lines: DataFrame) -> DataFrame:
+    """The tagged word and pair counts, computed in one pass and materialized.
+
+    Both the word side and the pair side are read from this table. Left lazy,
+    the optimizer would push each side's ``kind`` filter below the aggregation
+    and tokenize the corpus once per side; materializing the counts (much
+    smaller than the corpus) in the session's checkpoint folder keeps it to one
+    pass, like the staging table of the file-based job.
+    """
+    return cut_lineage(word_and_pair_counts(lines))
+
+
 def word_pair_top(lines: DataFrame, candidates: int = CANDIDATES, k: int = TOP) -> DataFrame:
     """The whole word-pair analysis from corpus lines to the best k relative frequencies."""
-    counts = word_and_pair_counts(lines)
+    counts = counted_once(lines)
     return top_relative_frequencies(pair_counts_from(counts), word_counts_from(counts), candidates, k)
 
 

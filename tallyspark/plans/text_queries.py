@@ -42,7 +42,7 @@ def word_and_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    counts = tx.word_and_pair_counts(_lines(spark, tables_dir))
+    counts = tx.counted_once(_lines(spark, tables_dir))
     return tx.pair_counts_from(counts), tx.word_counts_from(counts)
 
 
