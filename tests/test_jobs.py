@@ -146,3 +146,36 @@ def test_merge_current_lines_is_an_idempotent_upsert(spark):
     reports = fr.flight_reports(merged).where("report = 'OnScheduleAirlines'").orderBy("line_no").collect()
     assert reports[1].value == "1.0"
     assert RAW_SCHEMA.fieldNames()[:3] == ["source_file", "line_no", "loaded_at"]
+
+
+def test_upsert_current_lines_twice_changes_nothing(spark, scratch_dir):
+    import datetime as dt
+
+    from tallyspark.plans.loading import upsert_current_lines
+
+    rows = short_rows("2000,AA,50,P,Q,1,1,0,\n2000,AA,5,P,Q,1,1,0,\n2000,BB,1,P,Q,1,1,0,")
+    rows[0].update(_line=1, _loaded=dt.datetime(2000, 3, 1))
+    rows[1].update(_line=1, _loaded=dt.datetime(2000, 5, 1))
+    rows[2].update(_line=2, _loaded=dt.datetime(2000, 3, 2))
+    first = records(spark, rows[:1] + rows[2:])
+    later = records(spark, rows[1:2])
+    v1 = upsert_current_lines(spark, first, None, os.path.join(scratch_dir, "v1"))
+    v2 = upsert_current_lines(spark, later, os.path.join(scratch_dir, "v1"), os.path.join(scratch_dir, "v2"))
+    v3 = upsert_current_lines(spark, later, os.path.join(scratch_dir, "v2"), os.path.join(scratch_dir, "v3"))
+    assert sorted((r.line_no, r.arr_delay) for r in v1.collect()) == [(1, "50"), (2, "1")]
+    assert sorted((r.line_no, r.arr_delay) for r in v2.collect()) == [(1, "5"), (2, "1")]
+    assert sorted(map(tuple, v3.collect())) == sorted(map(tuple, v2.collect()))
+
+
+def test_progressive_workflow_writes_a_folder_per_prefix(spark, scratch_dir):
+    from tallyspark.plans.flight_workflow import write_progressive_reports
+
+    df = records(spark, short_rows("2000,AA,5,P,Q,1,1,0,\n2002,BB,50,P,Q,1,1,1,B"))
+    out = os.path.join(scratch_dir, "prog")
+    write_progressive_reports(df, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("through_year=")) == [
+        "through_year=2000", "through_year=2001", "through_year=2002"]
+    lines = read_kv(os.path.join(out, "through_year=2001", "report=Cancellations"))
+    assert lines == ["There is no the most common reason for flight cancellations.\t"]
+    lines = read_kv(os.path.join(out, "through_year=2002", "report=OnScheduleAirlines"))
+    assert lines == ["highest\t", "AA\t1.0", "BB\t0.0", "lowest\t", "BB\t0.0", "AA\t1.0"]
