@@ -105,14 +105,18 @@ def render_on_time_report(tb: DataFrame, by: list[str] = (), groups: DataFrame |
         F.col("carrier").alias("key"),
         F.col("on_time_rate").cast("string").alias("value"),
     )
-    heads = tb.select(*g, "section").distinct().select(
+    # A section has a heading when it has a first entry; no shuffle is needed to find it.
+    firsts = tb.where(F.col("position") == 1)
+    heads = firsts.select(
         *g,
         _section_order({HIGHEST: 0, LOWEST: 2}).alias("_o"),
         F.lit(0).alias("_p"),
         F.col("section").alias("key"),
         F.lit("").alias("value"),
     )
-    message = groups.join(tb.select(*g).distinct(), g, "left_anti").select(*g, *_line(0, 0, NO_VALUE_MESSAGE, ""))
+    # Groups hold one row per report (per year at most), so they are broadcast.
+    ranked_groups = F.broadcast(firsts.where(F.col("section") == HIGHEST).select(*g))
+    message = groups.join(ranked_groups, g, "left_anti").select(*g, *_line(0, 0, NO_VALUE_MESSAGE, ""))
     return _number_lines(data.unionByName(heads).unionByName(message), g, by)
 
 
@@ -125,7 +129,8 @@ def render_taxi_time_report(tb: DataFrame, by: list[str] = (), groups: DataFrame
     tb, g = _grouped(tb, by)
     groups = _single_groups(tb) if not by else groups
     ranked = tb.where(F.col("section").isin(HIGHEST, LOWEST))
-    ranked_groups = ranked.select(*g).distinct()
+    # Groups hold one row per report (per year at most), so they are broadcast.
+    ranked_groups = F.broadcast(tb.where((F.col("section") == HIGHEST) & (F.col("position") == 1)).select(*g))
     zero = tb.where(F.col("section") == ZERO_DATA).join(ranked_groups, g, "left_semi")
     data = ranked.unionByName(zero).select(
         *g,
@@ -144,7 +149,8 @@ def render_taxi_time_report(tb: DataFrame, by: list[str] = (), groups: DataFrame
             )
         ),
     ).select(*g, "_o", F.lit(0).alias("_p"), "key", F.lit("").alias("value"))
-    none = ranked_groups.join(zero.select(*g).distinct(), g, "left_anti").select(*g, *_line(5, 0, NONE_LINE, ""))
+    zero_groups = F.broadcast(zero.where(F.col("position") == 1).select(*g))
+    none = ranked_groups.join(zero_groups, g, "left_anti").select(*g, *_line(5, 0, NONE_LINE, ""))
     message = groups.join(ranked_groups, g, "left_anti").select(*g, *_line(0, 0, NO_VALUE_MESSAGE, ""))
     return _number_lines(data.unionByName(heads).unionByName(none).unionByName(message), g, by)
 
@@ -155,7 +161,7 @@ def render_cancellation_report(best: DataFrame, by: list[str] = (), groups: Data
     best, g = _grouped(best, by)
     groups = _single_groups(best) if not by else groups
     known = F.col("cancellation_code").isin(*CANCELLATION_REASONS.keys())
-    joined = groups.join(best, g, "left")
+    joined = groups.join(F.broadcast(best), g, "left")
     return joined.select(
         *by,
         F.lit(1).alias("line_no"),
