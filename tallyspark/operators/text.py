@@ -232,8 +232,12 @@ def conditional_pair_probability(stats: DataFrame, min_count: int = 100, k: int
     return best.select("position", "word_a", "word_b", "count_ab", "count_a", "probability")
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of distinct tokens and distinct adjacent pairs."""
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """HyperLogLog++ estimates of distinct tokens and distinct adjacent pairs.
+
+    ``rsd`` 0.0075 gives 2^15 registers per sketch, a relative standard error
+    near 0.6%; each task keeps one fixed-size sketch, whatever the vocabulary.
+    """
     toks = lines.select(tx.tokens("text").alias("t"))
     words = toks.select(F.explode("t").alias("w")).agg(F.approx_count_distinct("w", rsd).alias("n_words_est"))
     pairs = toks.select(F.inline(tx.adjacent_pairs(F.col("t")))).agg(
