@@ -179,3 +179,12 @@ def test_progressive_workflow_writes_a_folder_per_prefix(spark, scratch_dir):
     assert lines == ["There is no the most common reason for flight cancellations.\t"]
     lines = read_kv(os.path.join(out, "through_year=2002", "report=OnScheduleAirlines"))
     assert lines == ["highest\t", "AA\t1.0", "BB\t0.0", "lowest\t", "BB\t0.0", "AA\t1.0"]
+
+
+def test_card_file_with_a_bad_rank_fails_the_read(spark, scratch_dir):
+    # Made-up deck file whose second line holds a rank that is not a number.
+    deck = os.path.join(scratch_dir, "bad.txt")
+    with open(deck, "w") as fh:
+        fh.write("CLUBS\t9\nCLUBS\tten\n")
+    with pytest.raises(Exception):
+        read_card_files(spark, [deck]).collect()
