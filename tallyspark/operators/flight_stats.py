@@ -184,7 +184,7 @@ def carrier_market_share_by_year(records: DataFrame) -> DataFrame:
 def taxi_time_by_state(records: DataFrame, airports: DataFrame) -> DataFrame:
     """Pooled taxi means per state; legs at unknown airports or without a state go to the null state."""
     per_airport = fl.taxi_means(fl.taxi_legs(records))
-    # The airport list is a fixed reference table (one row per airport code).
+    # The airport list is a fixed lookup table (one row per airport code).
     states = airports.select(F.col("iata").alias("airport"), "state")
     joined = per_airport.join(F.broadcast(states), "airport", "left")
     g = joined.groupBy("state").agg(
@@ -197,7 +197,7 @@ def taxi_time_by_state(records: DataFrame, airports: DataFrame) -> DataFrame:
 
 def carrier_on_time_named(rates: DataFrame, carriers: DataFrame) -> DataFrame:
     """Carrier rates with every matching carrier-list name (null when none)."""
-    # The carrier list is a fixed reference table of a few dozen rows.
+    # The carrier list is a fixed lookup table of a few dozen rows.
     names = carriers.select(F.col("code").alias("carrier"), "description")
     joined = rates.join(F.broadcast(names), "carrier", "left")
     return joined.select("carrier", "description", "n_flights", "on_time_rate")
