@@ -218,7 +218,8 @@ def report_sums(records: DataFrame, threshold: int = ON_TIME_THRESHOLD) -> DataF
         F.when(F.col("counted"), item(CANCEL_KIND, F.col("cancellation_code"), F.lit(1), F.lit(0))),
         F.when(F.col("y").isNotNull(), item(YEAR_KIND, F.lit(None), F.lit(0), F.lit(0))),
     )
-    tagged = rows.select("y", F.inline(F.filter(items, lambda x: x.isNotNull())))
+    # Absent items come out of ``inline`` as all-null rows and are dropped by the filter.
+    tagged = rows.select("y", F.inline(items)).where(F.col("kind").isNotNull())
     return tagged.groupBy("kind", F.col("y").alias("year"), "key").agg(
         F.sum("a").cast("bigint").alias("a"), F.sum("b").cast("bigint").alias("b")
     )
