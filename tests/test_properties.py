@@ -112,3 +112,20 @@ def test_top_k_avoids_a_global_sort(spark, sf001):
     df = tx.top_words(tx.word_counts(wiki_lines(spark, sf001)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_pair_count_laws(spark, sf001):
+    lines = wiki_lines(spark, sf001)
+    stats = tx.pair_stats(tx.pair_counts(lines), tx.word_counts(lines))
+    assert stats.count() == tx.pair_counts(lines).count()
+    assert stats.where(F.col("count_ab") > F.col("count_a")).count() == 0
+    sums = stats.groupBy("word_a").agg(F.sum(F.col("count_ab") / F.col("count_a")).alias("p"))
+    assert sums.where(F.col("p") > 1 + 1e-9).count() == 0
+
+
+def test_classifier_is_at_least_as_good_as_the_carrier_rate(recs):
+    from tallyspark.plans.classifier import on_time_classifier
+
+    r = on_time_classifier(recs).first()
+    assert r.n_train > 0 and r.n_test > 0
+    assert r.auc >= r.baseline_auc
