@@ -233,3 +233,31 @@ def approx_distinct_tail_numbers(records: DataFrame, rsd: float = 0.01) -> DataF
         F.approx_count_distinct("tail_num", rsd).cast("double").alias("n_tails_est")
     )
     return g
+
+
+def taxi_time_trend_by_airport(yearly: DataFrame) -> DataFrame:
+    """Each airport's yearly pooled taxi mean with the change since its previous year with legs."""
+    w = Window.partitionBy("airport").orderBy("year")
+    return yearly.select(
+        "airport",
+        "year",
+        "avg_taxi",
+        F.lag("year").over(w).alias("prev_year"),
+        (F.col("avg_taxi") - F.lag("avg_taxi").over(w)).alias("taxi_change"),
+    )
+
+
+def cancellations_by_code_month(records: DataFrame) -> DataFrame:
+    """Counted cancellations per exact code and calendar month over all years."""
+    rows = records.where(not_header("year") & fl.is_counted_cancellation()).withColumn("month_i", parse_int("month"))
+    g = rows.where(F.col("month_i").isNotNull()).groupBy(F.col("month_i").alias("month"), "cancellation_code")
+    return g.agg(F.count(F.lit(1)).alias("n_cancelled"))
+
+
+def on_time_rate_by_route_year(records: DataFrame) -> DataFrame:
+    """On-time rate per directed route and year."""
+    rows = fl.on_time_rows(records, ["year"]).where(
+        F.col("year_i").isNotNull() & F.col("origin").isNotNull() & F.col("dest").isNotNull()
+    )
+    g = rows.groupBy(F.col("year_i").alias("year"), "origin", "dest").agg(*fl.rate_aggs())
+    return fl.with_rate(g).select("year", "origin", "dest", "n_flights", "n_on_time", "on_time_rate")

@@ -234,6 +234,19 @@ def on_time_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.on_time_classifier(_records(spark, tables_dir))
 
 
+
+def taxi_time_trend_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.taxi_time_trend_by_airport(fs.taxi_time_by_airport_year(_records(spark, tables_dir)))
+
+
+def cancellations_by_code_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.cancellations_by_code_month(_records(spark, tables_dir))
+
+
+def on_time_rate_by_route_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fs.on_time_rate_by_route_year(_records(spark, tables_dir))
+
+
 # DuckDB SQL stating the same results over the same tables (views named after them).
 
 # A numeric field as an int, null when missing or unreadable.
@@ -535,3 +548,38 @@ SELECT CAST(year(fd) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) FILTER (WHERE ld - fd > 90) AS BIGINT) AS n_late, CAST(max(ld - fd) AS INTEGER) AS max_lag_days
 FROM d WHERE fd IS NOT NULL GROUP BY 1
 """
+
+TAXI_TIME_TREND_BY_AIRPORT_SQL = f"""
+WITH ok AS (
+  SELECT {_int_sql('year')} AS y, origin, dest, {_int_sql('taxi_out')} AS tou, {_int_sql('taxi_in')} AS ti
+  FROM flight_records WHERE year <> 'Year' AND {_ok_sql('taxi_in')} AND {_ok_sql('taxi_out')}),
+legs AS (
+  SELECT y, origin AS airport, tou AS minutes FROM ok WHERE tou IS NOT NULL AND origin IS NOT NULL
+  UNION ALL
+  SELECT y, dest, ti FROM ok WHERE ti IS NOT NULL AND dest IS NOT NULL),
+yr AS (
+  SELECT y AS year, airport, CAST(sum(minutes) AS DOUBLE) / count(*) AS avg_taxi
+  FROM legs WHERE y IS NOT NULL GROUP BY 1, 2)
+SELECT airport, year, avg_taxi, lag(year) OVER (PARTITION BY airport ORDER BY year) AS prev_year,
+       avg_taxi - lag(avg_taxi) OVER (PARTITION BY airport ORDER BY year) AS taxi_change
+FROM yr
+"""
+
+CANCELLATIONS_BY_CODE_MONTH_SQL = f"""
+SELECT {_int_sql('month')} AS month, cancellation_code, CAST(count(*) AS BIGINT) AS n_cancelled
+FROM flight_records
+WHERE year <> 'Year' AND cancelled = '1' AND cancellation_code IS NOT NULL AND cancellation_code <> 'NA'
+  AND regexp_matches(cancellation_code, '[^\\x00-\\x20]') AND ({_int_sql('month')}) IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ON_TIME_RATE_BY_ROUTE_YEAR_SQL = f"""
+WITH r AS (
+  SELECT {_int_sql('year')} AS y, origin, dest, {_ARR_DELAY_SQL} AS d FROM flight_records
+  WHERE year <> 'Year' AND {_ok_sql('year')} AND unique_carrier IS NOT NULL)
+SELECT y AS year, origin, dest, CAST(count(*) AS BIGINT) AS n_flights,
+       CAST(count(*) FILTER (WHERE d <= 10) AS BIGINT) AS n_on_time,
+       count(*) FILTER (WHERE d <= 10) / count(*) AS on_time_rate
+FROM r WHERE y IS NOT NULL AND d IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+GROUP BY 1, 2, 3
+"""
