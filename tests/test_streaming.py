@@ -54,13 +54,21 @@ def test_pair_counts_stream_equals_batch(spark, scratch_dir):
 
 
 def test_daily_windows_close_and_drop_late_lines(spark, scratch_dir):
+    def landed(rows, days_after):
+        for r, lag in zip(rows, days_after):
+            flown = dt.datetime(2000, int(r["month"]), int(r["day_of_month"]))
+            r["_loaded"] = flown + dt.timedelta(days=lag, hours=r["_line"])
+        return rows
+
     rows = short_rows("2000,AA,5,P,Q,1,1,0,\n2000,AA,50,P,Q,1,1,0,\n2000,BB,1,P,Q,1,1,0,")
     for i, r in enumerate(rows):
         r.update(month="1", day_of_month=str(1 + i), _line=i + 1)
-    # A flight dated far later pushes the watermark past January; a January line landing after it is late.
+    landed(rows, [5, 5, 5])
+    # A June flight landing in June, then a January flight landing in July: 180 days late.
     late = short_rows("2000,AA,1,P,Q,1,1,0,\n2000,AA,1,P,Q,1,1,0,")
     late[0].update(month="6", day_of_month="1", _line=10)
     late[1].update(month="1", day_of_month="1", _line=11)
+    landed(late, [5, 180])
     landing = os.path.join(scratch_dir, "landing")
     records(spark, rows).coalesce(1).write.parquet(os.path.join(landing, "a"))
     records(spark, late[:1]).coalesce(1).write.parquet(os.path.join(landing, "b"))
@@ -69,10 +77,6 @@ def test_daily_windows_close_and_drop_late_lines(spark, scratch_dir):
     table = os.path.join(scratch_dir, "days")
     stream = sf.read_landing_records(spark, os.path.join(landing, "*"), schema)
     sf.run_append_to_table(sf.daily_on_time_windows_stream(stream), os.path.join(scratch_dir, "ck"), table)
-    got = {(str(r.flight_date), r.carrier): r.n_flights for r in spark.read.parquet(table).collect()}
-    assert got[("2000-01-02", "AA")] == 1 and got[("2000-01-03", "BB")] == 1
-    # Spark guarantees that lines within the allowance are counted; a line later than
-    # the watermark is dropped unless it reaches a day still held in state.
-    assert got[("2000-01-01", "AA")] in (1, 2)
-    # June 1 is still open (within the allowance of the latest date), so it is not emitted yet.
-    assert ("2000-06-01", "AA") not in got
+    got = sorted((str(r.flight_date), r.carrier, r.n_flights, r.n_on_time) for r in spark.read.parquet(table).collect())
+    # January days closed once June was seen; the late January line is dropped; June is still open.
+    assert got == [("2000-01-01", "AA", 1, 1), ("2000-01-02", "AA", 1, 0), ("2000-01-03", "BB", 1, 1)]
