@@ -85,9 +85,14 @@ def test_word_pair_job_stages_resume_and_refusal(spark, scratch_dir):
     assert cand[0].split("\t")[0] == "2"
     # Saved counts read back to the same counts that were written.
     again = st.read_counts(spark, os.path.join(root, "counts"))
-    assert sorted(map(tuple, again.collect())) == sorted(
-        map(tuple, st.read_counts(spark, os.path.join(root, "counts")).collect())
-    )
+    from tallyspark.operators import text as tx
+
+    written = tx.word_and_pair_counts(wp.read_corpus_lines(spark, corpus))
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, written.collect()), key=str)
+    stats_back = st.read_pair_stats(spark, os.path.join(root, "pair_stats"))
+    assert stats_back.where("count_ab > count_a").count() == 0 and stats_back.count() == 6
+    cand_back = st.read_candidates(spark, os.path.join(root, "candidates"))
+    assert sorted(map(tuple, cand_back.collect())) == sorted(map(tuple, stats_back.collect()))
     with pytest.raises(FileExistsError):
         wp.run_word_pair_job(spark, corpus, root)
     # Resume from the saved counts alone gives the same result.
