@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import text as tx
 from tallyspark.operators.ranking import top_k
+from tallyspark.session import cut_lineage
 
 TOP = 100
 START_WORDS = 64
 GROWTH = 4
 
+
 def _order() -> list:
     return [F.col("n_docs").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
 
@@ -64,6 +66,8 @@ def top_cooccurring_pairs(spark: SparkSession, lines: DataFrame, k: int = TOP, s
             break
         best.unpersist()
         m *= GROWTH
-    return top_k(result.select("word_a", "word_b", "n_docs"), _order(), k).select(
-        "position", "word_a", "word_b", "n_docs"
-    )
+    # The k winners are materialized so the cached document words can be released.
+    final = cut_lineage(result.select("word_a", "word_b", "n_docs"))
+    for cached in (doc_words, doc_freq, result):
+        cached.unpersist()
+    return top_k(final, _order(), k).select("position", "word_a", "word_b", "n_docs")
