@@ -21,10 +21,21 @@ def missing_cards_lines(cards: DataFrame) -> DataFrame:
     return report.select("deck_id", "suit", F.concat(F.col("suit"), F.lit("\t"), F.col("missing")).alias("line"))
 
 
-def run_missing_cards_job(spark: SparkSession, input_paths: list[str] | str, output_path: str) -> None:
+def quarantine_invalid_cards(cards: DataFrame, quarantine_path: str) -> None:
+    """Append card lines with an unknown suit or a rank outside 1-13, with the problem, to a quarantine table."""
+    cd.invalid_cards(cards).write.mode("append").parquet(quarantine_path)
+
+
+def run_missing_cards_job(
+    spark: SparkSession, input_paths: list[str] | str, output_path: str, quarantine_path: str | None = None
+) -> None:
+    """Write each deck's missing cards; invalid lines go to ``quarantine_path`` when one is given."""
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
     cards = read_card_files(spark, input_paths)
+    if quarantine_path:
+        numbered = cards.withColumn("line_no", F.lit(None).cast("int"))
+        quarantine_invalid_cards(numbered, quarantine_path)
     lines = missing_cards_lines(cards).withColumn("deck", F.element_at(F.split("deck_id", "/"), -1))
     ordered = lines.repartition("deck").sortWithinPartitions("deck", "suit")
     ordered.select("deck", F.col("line").alias("value")).write.partitionBy("deck").text(output_path)

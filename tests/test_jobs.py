@@ -193,3 +193,27 @@ def test_card_file_with_a_bad_rank_fails_the_read(spark, scratch_dir):
         fh.write("CLUBS\t9\nCLUBS\tten\n")
     with pytest.raises(Exception):
         read_card_files(spark, [deck]).collect()
+
+
+def test_invalid_card_lines_go_to_quarantine(spark, scratch_dir):
+    # Made-up deck file with one unknown suit and one rank out of range.
+    deck = os.path.join(scratch_dir, "deck2.txt")
+    with open(deck, "w") as fh:
+        fh.write("CLUBS\t9\nJOKER\t1\nHEARTS\t14\n")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    mc.run_missing_cards_job(spark, [deck], os.path.join(scratch_dir, "out"), quarantine)
+    rows = sorted((r.suit, r.rank, r.problem) for r in spark.read.parquet(quarantine).collect())
+    assert rows == [("HEARTS", 14, "rank"), ("JOKER", 1, "suit")]
+
+
+def test_classifier_job_saves_model_and_scores(spark, scratch_dir):
+    from tallyspark.plans.classifier import train_on_time_classifier
+    from tallyspark.sources.tables import flight_records
+
+    recs = flight_records(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    model_path, scores_path = os.path.join(scratch_dir, "model"), os.path.join(scratch_dir, "scores")
+    metrics = train_on_time_classifier(recs, model_path, scores_path).first()
+    scores = spark.read.parquet(scores_path)
+    assert scores.count() == metrics.n_test > 0
+    assert scores.where("score < 0 OR score > 1").count() == 0
+    assert metrics.auc >= metrics.baseline_auc
