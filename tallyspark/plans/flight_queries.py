@@ -583,3 +583,21 @@ SELECT y AS year, origin, dest, CAST(count(*) AS BIGINT) AS n_flights,
 FROM r WHERE y IS NOT NULL AND d IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+_FIELDS = [
+    "year", "month", "day_of_month", "day_of_week", "dep_time", "crs_dep_time", "arr_time", "crs_arr_time",
+    "unique_carrier", "flight_num", "tail_num", "actual_elapsed_time", "crs_elapsed_time", "air_time",
+    "arr_delay", "dep_delay", "origin", "dest", "distance", "taxi_in", "taxi_out", "cancelled",
+    "cancellation_code", "diverted", "carrier_delay", "weather_delay", "nas_delay", "security_delay",
+    "late_aircraft_delay",
+]
+
+CLEAN_FLIGHTS_SQL = (
+    "SELECT source_file, line_no, loaded_at, "
+    + ", ".join(
+        f"{_int_sql(f)} AS {f}" if f in _NUMERIC else f"CASE WHEN {f} = 'NA' THEN NULL ELSE {f} END AS {f}"
+        for f in _FIELDS
+    )
+    + " FROM flight_records WHERE year <> 'Year' AND "
+    + " AND ".join(_ok_sql(f) for f in _NUMERIC)
+)
