@@ -29,7 +29,9 @@ def report_totals(records: DataFrame) -> DataFrame:
     then built from this small table (one row per carrier, airport and code)
     instead of from the flights, however many branches the rendering has.
     """
-    return cut_lineage(fl.sums_over_years(fl.report_sums(records)))
+    # One row per carrier, airport and code: gathered into one partition after the
+    # (parallel) final aggregation, so each rendering step runs as a single small task.
+    return cut_lineage(fl.sums_over_years(fl.report_sums(records)).repartition(1))
 
 
 def on_time_report(records: DataFrame, k: int = 3) -> DataFrame:
@@ -83,7 +85,8 @@ def flight_reports_for_years(records: DataFrame, first_year: int, last_year: int
 
 def yearly_flight_reports(records: DataFrame, k: int = 3) -> DataFrame:
     """The three reports for each single year: (year, report, line_no, key, value)."""
-    sums = cut_lineage(fl.report_sums(records).where(F.col("year").isNotNull()))
+    # One row per key and year: small, so kept in one partition for the rendering steps.
+    sums = cut_lineage(fl.report_sums(records).where(F.col("year").isNotNull()).repartition(1))
     by = ["year"]
     years = sums.where(F.col("kind") == fl.YEAR_KIND).select("year")
     on_time = rp.render_on_time_report(rp.top_bottom_carriers(fl.rates_from_sums(sums, by), k, by), by, years)

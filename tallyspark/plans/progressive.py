@@ -39,7 +39,8 @@ def yearly_aggregates(records: DataFrame) -> DataFrame:
 
 def materialized_yearly(records: DataFrame) -> DataFrame:
     """The yearly sums computed once (one scan of the flights) and read back by every report branch."""
-    return cut_lineage(yearly_aggregates(records))
+    # One row per key and year: small, so kept in one partition for the rendering steps.
+    return cut_lineage(yearly_aggregates(records).repartition(1))
 
 
 def sum_yearly(partials: DataFrame) -> DataFrame:
