@@ -41,8 +41,11 @@ def airport_route_rank(
 ) -> DataFrame:
     """(airport, score) with scores summing to 1."""
     edges, nodes = route_graph(records)
-    nodes = cut_lineage(nodes)
-    edges = cut_lineage(edges)
+    # The graph is bounded by the airports (and routes between them), not by the flights:
+    # it is spread over the cluster's task slots, hashed on the join keys of each step.
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    nodes = cut_lineage(nodes.repartition(slots, "airport"))
+    edges = cut_lineage(edges.repartition(slots, "src"))
     n = nodes.count()
     if n == 0:
         return nodes.select("airport", F.lit(0.0).alias("score"))
@@ -60,7 +63,7 @@ def airport_route_rank(
             F.col("score").alias("old"),
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
         )
-        nxt = cut_lineage(nxt)
+        nxt = cut_lineage(nxt.repartition(slots, "airport"))
         stats = nxt.agg(
             F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling_mass"),
