@@ -59,3 +59,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     cached = df.persist()
     cached.count()
     return spark.createDataFrame(cached.rdd, cached.schema)
+
+
+def start_stream(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query with ``state_partitions`` shuffle partitions (default: the task slots).
+
+    A streaming query fixes its number of state partitions when it first starts
+    (later restarts read it from the checkpoint) and runs every micro-batch with
+    that many tasks per stateful step, so it is sized to the cluster's slots
+    rather than to the session's batch setting. The session's own setting is
+    restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)

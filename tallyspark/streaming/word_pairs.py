@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import text as tx
+from tallyspark.session import start_stream
 
 PARTIALS = "partials"
 
@@ -34,13 +35,12 @@ def run_pair_count_stream(stream: DataFrame, root: str) -> None:
         counts = tx.pair_counts(batch)
         counts.write.mode("overwrite").parquet(os.path.join(partials, f"batch={batch_id}"))
 
-    query = (
+    writer = (
         stream.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
         .foreachBatch(write)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    start_stream(writer, stream.sparkSession).awaitTermination()
 
 
 def current_pair_counts(spark: SparkSession, root: str) -> DataFrame:
