@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.likelihood import pseudo_likelihoods
 from tallyspark.llm.mixing import mix_sources, repetition_rates, temperature_weights
 from tallyspark.llm.neighbours import nearest_neighbours
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.quality_classifier import quality_scores
 from tallyspark.llm.quality_rules import quality_verdicts
+from tallyspark.llm.repeats import remove_repeats
 from tallyspark.llm.simhash import near_duplicate_groups
 from tallyspark.llm.storage import new_folder
 from tallyspark.llm.toxicity import toxicity_scores
@@ -87,7 +89,7 @@ def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document, learned without the labels of one fold in five."""
     held_out = _fold(5) == 0
     labels = table(spark, tables_dir, "labels").where(~held_out)
-    scores = toxicity_scores(table(spark, tables_dir, "documents"), labels)
+    scores = toxicity_scores(table(spark, tables_dir, "documents").select("doc_id", "text"), labels)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -95,3 +97,20 @@ def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth vector."""
     return nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 400 bytes, and a checksum of what remains without them."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "source_row.doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def scored_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each document's words follow from their neighbours, by a model of the whole corpus."""
+    return pseudo_likelihoods(table(spark, tables_dir, "documents"))

@@ -185,9 +185,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 30_000
     ``labels`` (doc_id, toxic 0 or 1) marks documents to learn from; at most
     ``max_sample`` of them are used. They give the stems of abusive words, beside a
     short fixed list, and the weights of plain, misspelled, quoted and addressed hits.
-    Returns doc_id, the hits of each kind and score per row. A null text has no hits.
-    Without usable labels, the fixed list and the prior weights apply. Other columns
-    are ignored.
+    Returns the columns of ``docs`` but text, the hits of each kind and score per row. A
+    null text has no hits. Without usable labels, the fixed list and the prior weights
+    apply. Other columns must not be named as a kind of hit.
     """
     sample = stage(labelled_sample(docs, labels, "toxic", max_sample), "labelled")
     stems = sorted({*INSULTS, *learn_stems(sample)})
@@ -195,11 +195,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 30_000
     rows = np.array([[r[n] for n in ("label", *FEATURES)] for r in known for _ in range(r["count"])], float).reshape(-1, 5)
     bias, weights = fit_weights(rows[:, 1:], rows[:, 0])
     total: Column = reduce(Column.__add__, [F.log1p(n) * float(w) for n, w in zip(FEATURES, weights)], F.lit(bias))
-    counted = count_hits(docs.select("doc_id", "text"), stems)
+    counted = count_hits(docs, stems)
     return counted.withColumn("score", 1 / (1 + F.exp(-total)))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all columns; rows without a doc_id stay."""
-    toxic = toxicity_scores(docs, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    """The rows of ``docs`` that score below ``threshold``, with all columns."""
+    scored = toxicity_scores(docs.select("doc_id", "text", F.struct("*").alias("document")), labels)
+    return scored.where(F.col("score") < threshold).select("document.*")
