@@ -36,8 +36,8 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row."""
     out, norms = [], (vectors**2).sum(1)
-    for at in range(0, len(vectors), 1000):
-        block = vectors[at : at + 1000]
+    for at in range(0, len(vectors), 100):
+        block = vectors[at : at + 100]
         near = norms - 2 * block @ vectors.T
         near[np.arange(len(block)), at + np.arange(len(block))] = np.inf
         out.append(np.argpartition(near, k - 1, axis=1)[:, :k])

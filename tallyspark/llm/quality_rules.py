@@ -91,7 +91,8 @@ def distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
 def quality_verdicts(
     docs: DataFrame,
     max_char_distance: float = 0.2,
-    max_word_distance: float = 0.5,
+    max_word_distance: float = 0.28,
+    sure_char_distance: float = 0.12,
     min_words: int = 50,
     max_languages: int = 100,
 ) -> DataFrame:
@@ -106,7 +107,8 @@ def quality_verdicts(
     n_repeat_words, base_failed, char_distance, word_distance and kept. base_failed:
     fewer than 50 words, or more than half of the words in repeated windows of three.
     kept: not base_failed, and both distances are within their bounds or the document
-    is shorter than ``min_words``, too short for a histogram. A null text has no words.
+    is shorter than ``min_words``, too short for a histogram. Unusual words alone don't
+    count against a text whose characters are within ``sure_char_distance``. A null text has no words.
     Other columns are ignored.
     """
     schema = "doc_id long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "chars array<long>, words array<long>"
@@ -144,6 +146,7 @@ def quality_verdicts(
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=[*list(columns)[:-2], "char_distance", "word_distance"])
 
     out = "doc_id long, " + "".join(f"{c} long, " for c in COUNTS) + "base_failed boolean, char_distance double, word_distance double"
-    near = (F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance)
+    usual_words = (F.col("word_distance") <= max_word_distance) | (F.col("char_distance") <= sure_char_distance)
+    near = (F.col("char_distance") <= max_char_distance) & usual_words
     kept = ~F.col("base_failed") & ((F.col("n_words") < min_words) | near)
     return measured.mapInArrow(compare, out).withColumn("kept", kept)

@@ -223,7 +223,8 @@ def repeated_spans(docs: DataFrame, length: int, max_group: int = 4000) -> DataF
 
     long_enough = docs.where(F.octet_length("body") >= length)
     marks = stage(long_enough.mapInArrow(find, f"document long, digest long, {PIECE}, first long"), "anchors")
-    shared = marks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written on its own, so the join below deals both sides anew and can split a very frequent anchor.
+    shared = stage(marks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "frequent-anchors")
     marks = stage(marks.join(shared, "anchor", "left_semi"), "shared-anchors")
 
     # The text of each different piece is taken from one of the documents that hold it.
