@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal integer with blanks (spaces) around it.
-INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Up to nine digits always fit 32 bits, so such text converts with a plain cast;
 # longer digit strings take the checked conversion, which yields null on overflow.
-SHORT_INT_PATTERN = r"^ *[+-]?[0-9]{1,9} *$"
+SHORT_INT_PATTERN = r"^ *[+-]?[0-9]{1,9} *\z"
 
 # Text that marks a header line in the year field.
 HEADER_YEAR = "Year"

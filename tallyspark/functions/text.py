@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Characters kept by normalization: a-z, blank, underscore and plus.
 DELETE_PATTERN = r"[^a-z _+]"
 # Leading or trailing characters up to U+0020, the set Java's String.trim removes.
-EDGE_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Tokens shorter than this are dropped.
 MIN_TOKEN_LENGTH = 2
 

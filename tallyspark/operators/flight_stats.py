@@ -261,3 +261,39 @@ def on_time_rate_by_route_year(records: DataFrame) -> DataFrame:
     )
     g = rows.groupBy(F.col("year_i").alias("year"), "origin", "dest").agg(*fl.rate_aggs())
     return fl.with_rate(g).select("year", "origin", "dest", "n_flights", "n_on_time", "on_time_rate")
+
+
+def carrier_schedule_padding(records: DataFrame) -> DataFrame:
+    """Mean minutes by which scheduled flight times exceed actual ones, per carrier and year."""
+    fields = [parse_int(c).alias(c) for c in ("year", "crs_elapsed_time", "actual_elapsed_time")]
+    rows = records.where(not_header("year")).select(F.col("unique_carrier").alias("carrier"), *fields).dropna()
+    return rows.groupBy("carrier", "year").agg(
+        F.count(F.lit(1)).alias("n_flights"), F.avg(F.col("crs_elapsed_time") - F.col("actual_elapsed_time")).alias("avg_padding")
+    )
+
+
+def route_service_periods(records: DataFrame) -> DataFrame:
+    """Each unbroken run of years in which a carrier flew a route, with its flights."""
+    route = ["carrier", "origin", "dest"]
+    rows = records.where(not_header("year")).select(F.col("unique_carrier").alias("carrier"), "origin", "dest", parse_int("year").alias("year"))
+    yearly = rows.dropna().groupBy(*route, "year").agg(F.count(F.lit(1)).alias("n"))
+    # Consecutive years keep their distance from their own numbering.
+    run = F.col("year") - F.row_number().over(Window.partitionBy(*route).orderBy("year"))
+    return yearly.withColumn("run", run).groupBy(*route, "run").agg(
+        F.min("year").alias("from_year"), F.max("year").alias("to_year"), F.sum("n").alias("n_flights")
+    ).drop("run")
+
+
+def on_time_restatement(records: DataFrame) -> DataFrame:
+    """On-time counts per carrier and year by the first and by the current version of each delivered line."""
+    used = F.struct("year", "unique_carrier", "arr_delay")
+    lines = records.groupBy("source_file", "line_no").agg(
+        F.min_by(used, "loaded_at").alias("first"), F.max_by(used, "loaded_at").alias("current")
+    )
+    views = []
+    for view in ("first", "current"):
+        counts = on_time_rate_by_carrier_year(lines.select(f"{view}.*"))
+        views.append(counts.select("carrier", "year", F.col("n_flights").alias(f"{view}_flights"), F.col("n_on_time").alias(f"{view}_on_time")))
+    both = views[0].join(views[1], ["carrier", "year"], "full").fillna(0)
+    rate = lambda view: F.try_divide(f"{view}_on_time", f"{view}_flights")
+    return both.withColumn("rate_change", rate("current") - rate("first"))

@@ -72,4 +72,6 @@ def airport_route_rank(
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"route scores still move after {max_iterations} steps")
     return ranks.select("airport", "score")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.functions import text as tx
 from tallyspark.operators.ranking import top_k
@@ -150,11 +151,13 @@ def word_pair_top(lines: DataFrame, candidates: int = CANDIDATES, k: int = TOP)
 def dedupe_documents(lines: DataFrame) -> DataFrame:
     """Keep one row (the smallest doc_id) per exact non-null text; null texts are all kept.
 
-    Grouping by the text with a ``min`` aggregate runs with partial aggregation,
-    so a text repeated in a third of all rows still leaves each map task as one row.
+    Texts are compared by their SHA-256, so only checksums are grouped. The surplus
+    copies, few beside all rows, are then taken out by doc_id.
     """
-    firsts = lines.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    return firsts.select("doc_id", "text").unionByName(lines.where(F.col("text").isNull()).select("doc_id", "text"))
+    hashed = lines.where(F.col("text").isNotNull()).select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("sha"))
+    repeated = hashed.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    surplus = hashed.join(repeated, "sha").where("doc_id <> first_id").select("doc_id")
+    return lines.select("doc_id", "text").join(surplus, "doc_id", "left_anti")
 
 
 def duplicate_documents(lines: DataFrame) -> DataFrame:
@@ -177,44 +180,47 @@ def duplicate_documents(lines: DataFrame) -> DataFrame:
 
 def word_document_frequency(lines: DataFrame) -> DataFrame:
     """Per word, documents containing it and total occurrences (single-token lines included)."""
-    per_doc = tokenize_corpus(lines).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum("n").cast("bigint").alias("n_occurrences")
+    toks = lines.select(tx.tokens("text").alias("t"))
+    item = lambda n_docs, n: lambda w: F.struct(w.alias("word"), F.lit(n_docs).alias("d"), F.lit(n).alias("n"))
+    items = F.concat(F.transform("t", item(0, 1)), F.transform(F.array_distinct("t"), item(1, 0)))
+    return toks.select(F.inline(items)).groupBy("word").agg(
+        F.sum("d").cast("bigint").alias("n_docs"), F.sum("n").cast("bigint").alias("n_occurrences")
     )
 
 
 def corpus_statistics(lines: DataFrame) -> DataFrame:
-    """One-row profile of the corpus."""
+    """One-row profile of the corpus, from one scan.
+
+    Each line gives one item with its number of tokens and one for each word and pair;
+    the items are counted by content, and the profile sums up these counts.
+    """
     toks = lines.select(F.col("text").isNull().alias("is_null"), tx.tokens("text").alias("t"))
-    profile = toks.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("is_null"), 1)).alias("n_null"),
-        F.count(F.when(F.size("t") == 0, 1)).alias("n_no_token"),
-        F.count(F.when(F.size("t") == 1, 1)).alias("n_one_token"),
-        F.sum(F.size("t")).cast("bigint").alias("n_tokens"),
+    none = F.lit(None).cast("string")
+
+    def item(kind: str, a, b, counted):
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"), counted.alias("counted"))
+
+    words = lambda counted: F.transform("t", lambda w: item(WORD, w, none, F.lit(counted)))
+    line = F.concat(F.when(F.col("is_null"), "null ").otherwise(""), F.least(F.size("t"), F.lit(2)).cast("string"))
+    items = F.concat(
+        F.array(item("line", line, none, F.size("t"))),
+        F.when(F.size("t") >= 2, words(1)).otherwise(words(0)),
+        F.transform(tx.adjacent_pairs(F.col("t")), lambda p: item(PAIR, p["word_a"], p["word_b"], F.lit(1))),
     )
-    all_words = toks.select(F.explode("t").alias("w")).agg(F.count_distinct("w").alias("n_distinct_words"))
-    counts = word_and_pair_counts(lines)
-    counted = counts.agg(
-        F.count(F.when(F.col("kind") == WORD, 1)).alias("n_counted_words"),
-        F.count(F.when(F.col("kind") == PAIR, 1)).alias("n_distinct_pairs"),
+    counts = toks.select(F.inline(items)).groupBy("kind", "a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("counted").alias("tokens"), F.max("counted").alias("counted")
     )
-    # Three one-row aggregates side by side.
-    key = F.lit(0).alias("_k")
-    return (
-        profile.select(key, "*")
-        .join(all_words.select(key, "*"), "_k")
-        .join(counted.select(key, "*"), "_k")
-        .select(
-            "n_lines",
-            "n_null",
-            "n_no_token",
-            "n_one_token",
-            F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
-            "n_distinct_words",
-            "n_counted_words",
-            "n_distinct_pairs",
-        )
+    total = lambda condition, value="n": F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0)).cast("bigint")
+    is_line = F.col("kind") == "line"
+    return counts.agg(
+        total(is_line).alias("n_lines"),
+        total(is_line & F.col("a").startswith("null")).alias("n_null"),
+        total(is_line & F.col("a").endswith("0")).alias("n_no_token"),
+        total(is_line & F.col("a").endswith("1")).alias("n_one_token"),
+        total(is_line, "tokens").alias("n_tokens"),
+        F.count(F.when(F.col("kind") == WORD, 1)).alias("n_distinct_words"),
+        F.count(F.when((F.col("kind") == WORD) & (F.col("counted") == 1), 1)).alias("n_counted_words"),
+        F.count(F.when(F.col("kind") == PAIR, 1)).alias("n_distinct_pairs"),
     )
 
 
@@ -239,27 +245,58 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.0075) -> DataFrame:
     near 0.6%; each task keeps one fixed-size sketch, whatever the vocabulary.
     """
     toks = lines.select(tx.tokens("text").alias("t"))
-    words = toks.select(F.explode("t").alias("w")).agg(F.approx_count_distinct("w", rsd).alias("n_words_est"))
-    pairs = toks.select(F.inline(tx.adjacent_pairs(F.col("t")))).agg(
-        F.approx_count_distinct(F.struct("word_a", "word_b"), rsd).alias("n_pairs_est")
+    none = F.lit(None).cast("string")
+    items = F.concat(
+        F.transform("t", lambda w: F.struct(w.alias("word"), none.alias("pair"))),
+        F.transform(tx.adjacent_pairs(F.col("t")), lambda p: F.struct(none.alias("word"), _joined(p).alias("pair"))),
     )
-    key = F.lit(0).alias("_k")
-    return words.select(key, "*").join(pairs.select(key, "*"), "_k").select(
-        F.col("n_words_est").cast("double"), F.col("n_pairs_est").cast("double")
+    return toks.select(F.inline(items)).agg(
+        F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est"),
+        F.approx_count_distinct("pair", rsd).cast("double").alias("n_pairs_est"),
     )
 
 
-def heavy_pairs(lines: DataFrame, support: float = 0.00095) -> DataFrame:
-    """Adjacent pairs whose count is at least ``support`` of all pair occurrences.
+def _joined(pair) -> F.Column:
+    """A pair as one text; words hold no blank."""
+    return F.concat(pair["word_a"], F.lit(" "), pair["word_b"])
 
-    Counts are aggregated with map-side combining (each task holds one row per
-    distinct pair it saw, spilling when needed); the threshold then keeps the
-    heavy hitters. The reported counts are exact, well within any error bound.
+
+def heavy_pairs(lines: DataFrame, support: float = 0.00095, tracked: int = 100_000) -> DataFrame:
+    """Adjacent pairs whose estimated count is at least ``support`` of all pair occurrences.
+
+    Each task keeps a sketch of at most ``tracked`` pairs, and the sketches are merged,
+    so memory doesn't grow with the number of distinct pairs.
+    """
+    pairs = lines.select(F.explode(tx.adjacent_pairs(tx.tokens("text"))).alias("p")).select(_joined(F.col("p")).alias("pair"))
+    most = int(1 / support) + 100
+    found = pairs.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(pair, {most}, {tracked})").alias("top"))
+    heavy = found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * support)
+    words = F.split("item", " ")
+    return heavy.select(words[0].alias("word_a"), words[1].alias("word_b"), F.col("count").alias("est_count"))
+
+
+def next_word_model(lines: DataFrame, held_out: int = 10) -> DataFrame:
+    """The word that most often follows each word, learned and tested in one pass.
+
+    Rows whose doc_id is divisible by ``held_out`` only test the predictions.
     """
-    counts = pair_counts(lines)
-    total = counts.agg(F.sum("count_ab").alias("total")).select(F.lit(0).alias("_k"), "total")
-    keyed = counts.withColumn("_k", F.lit(0))
-    joined = keyed.join(F.broadcast(total), "_k")
-    return joined.where(F.col("count_ab") >= F.col("total") * support).select(
-        "word_a", "word_b", F.col("count_ab").alias("est_count")
+    tested = (F.col("doc_id") % held_out == 0).cast("int").alias("tested")
+    pairs = lines.select(tested, F.inline(tx.adjacent_pairs(tx.tokens("text"))))
+    counts = pairs.groupBy("word_a", "word_b").agg(F.sum("tested").alias("n_test"), F.sum(1 - F.col("tested")).alias("n_train"))
+    # The smallest negative count wins, then the smallest word.
+    best = F.min(F.struct((-F.col("n_train")).alias("n"), F.col("word_b").alias("next"), "n_test")).alias("best")
+    words = counts.groupBy(F.col("word_a").alias("word")).agg(best, F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"))
+    return words.where("n_train > 0").select(
+        "word", F.col("best.next").alias("next_word"), "n_train", (-F.col("best.n")).alias("n_next"), "n_test", F.col("best.n_test").alias("n_correct")
     )
+
+
+def document_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The k words of each document with the highest term frequency times inverse document frequency."""
+    counts = tokenize_corpus(lines).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n_occurrences"))
+    n_docs = lines.where(F.size(tx.tokens("text")) > 0).count()
+    spread = word_document_frequency(lines).select("word", F.log(F.lit(float(n_docs)) / F.col("n_docs")).alias("rarity"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n_occurrences") * F.col("rarity"), 6))
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return ranked.select("doc_id", "position", "word", "n_occurrences", "score")

@@ -1,7 +1,7 @@
 """The missing-cards job: read deck files, write each deck's missing cards.
 
 Each input file is one deck of ``SUIT<TAB>rank`` lines. The output folder gets
-one sub-folder per deck (named by its file name) holding ``SUIT<TAB>missing``
+one sub-folder per deck (its file name, then a checksum of its whole path) holding ``SUIT<TAB>missing``
 lines in suit order, where ``missing`` is the ';'-joined missing ranks or
 ``Having all cards``. An existing output folder is never overwritten.
 """
@@ -37,5 +37,6 @@ def run_missing_cards_job(
         numbered = cards.withColumn("line_no", F.lit(None).cast("int"))
         quarantine_invalid_cards(numbered, quarantine_path)
     lines = missing_cards_lines(cards).withColumn("deck", F.element_at(F.split("deck_id", "/"), -1))
-    ordered = lines.repartition("deck").sortWithinPartitions("deck", "suit")
-    ordered.select("deck", F.col("line").alias("value")).write.partitionBy("deck").text(output_path)
+    lines = lines.withColumn("path", F.substring(F.md5("deck_id"), 1, 12))
+    ordered = lines.repartition("deck", "path").sortWithinPartitions("deck", "path", "suit")
+    ordered.select("deck", "path", F.col("line").alias("value")).write.partitionBy("deck", "path").text(output_path)

@@ -209,3 +209,11 @@ WORD_PAIR_TOP100_DEDUPLICATED_SQL = WORD_PAIR_TOP100_SQL.replace(
     "FROM (SELECT * FROM wiki_lines WHERE text IS NULL OR doc_id = "
     "(SELECT min(w2.doc_id) FROM wiki_lines w2 WHERE w2.text = wiki_lines.text))",
 )
+
+
+def next_word_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tx.next_word_model(_lines(spark, tables_dir))
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tx.document_keywords(_lines(spark, tables_dir))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "tallyspark", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "tallyspark", shuffle_partitions: int | None = None, checkpoint_folder: str | None = None
+) -> SparkSession:
     """A SparkSession with adaptive execution on and the web UI off.
 
     On a cluster leave ``master`` unset so the launcher decides; size
     ``shuffle_partitions`` to the data (AQE coalesces small partitions).
+    ``checkpoint_folder`` must be visible to all executors; jobs cut their plans there.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "tallyspark", shuff
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_folder:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_folder)
     return builder.getOrCreate()
 
 
@@ -45,12 +50,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` and start a fresh plan from it.
 
     Uses a reliable checkpoint in the session's checkpoint folder, which
-    survives the loss of executors. Without one, the rows are cached and the
-    plan restarts from them, which keeps plans short but relies on recomputation
-    if cached blocks are lost.
+    survives the loss of executors. Without one, the rows are cached; the plan
+    keeps its length, and lost blocks are computed again.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
+    if checkpoint_dir(df.sparkSession):
         # Cached first, so writing the checkpoint does not compute the rows a second time.
         cached = df.persist()
         out = cached.checkpoint(eager=True)
@@ -58,7 +61,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return out
     cached = df.persist()
     cached.count()
-    return spark.createDataFrame(cached.rdd, cached.schema)
+    return cached
 
 
 def start_stream(writer, spark: SparkSession, state_partitions: int | None = None):

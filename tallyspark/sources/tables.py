@@ -14,6 +14,7 @@ FLIGHT_RECORDS = "flight_records"
 AIRPORTS = "airports"
 CARRIERS = "carriers"
 WIKI_LINES = "wiki_lines"
+AIRCRAFT_LEGS = "aircraft_legs"
 CARD_HOLDINGS = "card_holdings"
 
 
@@ -21,24 +22,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over all task slots.
-
-    A table stored as a few large row groups scans as a few tasks, and every
-    per-row step before the first shuffle (parsing, tokenizing) would run on
-    that many cores only. When the scan has fewer splits than the cluster has
-    task slots, rows are dealt round-robin to that many partitions; a large
-    table already has more splits than slots and is left as it is. Filters and
-    column pruning still reach the scan below the exchange.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One table. ``partitions`` deals its rows to that many tasks, for a table stored in too few splits."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return df.repartition(partitions) if partitions else df
 
 
 def flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +49,8 @@ def wiki_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards held per deck: deck_id, line_no, suit, rank."""
     return read_table(spark, tables_dir, CARD_HOLDINGS)
+
+
+def aircraft_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs flown by single aircraft, in typed columns."""
+    return read_table(spark, tables_dir, AIRCRAFT_LEGS)

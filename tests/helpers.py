@@ -7,7 +7,11 @@ import os
 
 import duckdb
 
-TABLES = ["flight_records", "airports", "carriers", "wiki_lines", "card_holdings"]
+TABLES = ["flight_records", "airports", "carriers", "wiki_lines", "card_holdings", "aircraft_legs"]
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

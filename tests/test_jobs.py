@@ -109,7 +109,8 @@ def test_missing_cards_job(spark, scratch_dir):
         fh.write("CLUBS\t9\r\nCLUBS\t12\r\nDIAMONDS\t8\r\nSPADES\t7")
     out = os.path.join(scratch_dir, "missing")
     mc.run_missing_cards_job(spark, [deck], out)
-    lines = read_kv(os.path.join(out, "deck=deck1.txt"))
+    (folder,) = glob.glob(os.path.join(out, "deck=deck1.txt", "path=*"))
+    lines = read_kv(folder)
     assert lines == [
         "CLUBS\t1;2;3;4;5;6;7;8;10;11;13",
         "DIAMONDS\t1;2;3;4;5;6;7;9;10;11;12;13",
@@ -118,6 +119,15 @@ def test_missing_cards_job(spark, scratch_dir):
     ]
     with pytest.raises(FileExistsError):
         mc.run_missing_cards_job(spark, [deck], out)
+    # Two decks of one name in different folders stay apart.
+    paths = [os.path.join(scratch_dir, folder, "deck.txt") for folder in ("a", "b")]
+    for path, line in zip(paths, ("CLUBS\t1", "SPADES\t2")):
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w") as fh:
+            fh.write(line)
+    mc.run_missing_cards_job(spark, paths, os.path.join(scratch_dir, "two"))
+    written = spark.read.text(os.path.join(scratch_dir, "two")).groupBy("deck", "path").count().collect()
+    assert [(r.deck, r["count"]) for r in written] == [("deck.txt", 4), ("deck.txt", 4)]
     assert read_card_files(spark, [deck]).count() == 4
 
 
@@ -127,6 +137,7 @@ def test_load_by_year_replaces_only_reloaded_years(spark, scratch_dir):
     table = os.path.join(scratch_dir, "flights")
     fq.write_flights_by_year(fq.clean_flights(df), table)
     fq.write_quarantine(fq.validate_flights(df), os.path.join(scratch_dir, "quarantine"))
+    fq.write_quarantine(fq.validate_flights(df), os.path.join(scratch_dir, "quarantine"))  # again: changes nothing
     only_2001 = records(spark, short_rows("2001,BB,3,P,Q,1,1,0,"))
     fq.write_flights_by_year(fq.clean_flights(only_2001), table)
     back = spark.read.parquet(table)

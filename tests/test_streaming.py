@@ -26,18 +26,19 @@ def test_running_on_time_counts_survive_a_restart(spark, scratch_dir):
     first = deliveries(spark, 0, "2000,AA,5,P,Q,1,1,0,\n2000,BB,50,P,Q,1,1,0,\n2000,AA,11,P,Q,1,1,0,", copies=[0])
     second = deliveries(spark, 10, "2000,AA,1,P,Q,1,1,0,\n2000,BB,1,P,Q,1,1,1,B", copies=[1, 1])
     first.coalesce(1).write.parquet(os.path.join(landing, "a"))
-    checkpoint, table = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "result")
+    root = os.path.join(scratch_dir, "job")
     stream = sf.read_landing_records(spark, os.path.join(landing, "*"), first.schema)
-    sf.run_complete_to_table(sf.on_time_by_carrier_stream(stream), checkpoint, table)
-    mid = {r.carrier: (r.n_on_time, r.n_flights) for r in spark.read.parquet(table).collect()}
+    mid = {r.carrier: (r.n_on_time, r.n_flights) for r in sf.run_on_time_by_carrier(stream, root).collect()}
     assert mid == {"AA": (1, 2), "BB": (0, 1)}
     second.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    # A delivery of the first part comes again, and with it one that was loaded three days earlier.
+    early = deliveries(spark, -72, "2000,AA,2,P,Q,1,1,0,").unionByName(first.limit(1))
+    early.coalesce(1).write.parquet(os.path.join(landing, "c"))
     stream = sf.read_landing_records(spark, os.path.join(landing, "*"), first.schema)
-    sf.run_complete_to_table(sf.on_time_by_carrier_stream(stream), checkpoint, table)
-    final = {r.carrier: (r.n_on_time, r.n_flights) for r in spark.read.parquet(table).collect()}
-    everything = first.unionByName(second).dropDuplicates(["source_file", "line_no", "loaded_at"])
+    final = {r.carrier: (r.n_on_time, r.n_flights) for r in sf.run_on_time_by_carrier(stream, root).collect()}
+    everything = first.unionByName(second).unionByName(early).dropDuplicates(["source_file", "line_no", "loaded_at"])
     batch = {r.carrier: (r.n_on_time, r.n_flights) for r in fl.on_time_rate_by_carrier(everything).collect()}
-    assert final == batch == {"AA": (2, 3), "BB": (1, 2)}
+    assert final == batch == {"AA": (3, 4), "BB": (1, 2)}
 
 
 def test_pair_counts_stream_equals_batch(spark, scratch_dir):

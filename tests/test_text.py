@@ -117,3 +117,17 @@ def test_heavy_pairs_bounds(spark):
             assert pair not in got
     for pair, est in got.items():
         assert abs(est - exact[pair]) <= 0.0001 * total
+
+
+def test_next_word_model_predicts_the_most_frequent_follower(spark):
+    rows = [(1, "aa bb aa bb aa cc"), (2, "aa cc dd"), (10, "aa bb aa dd ee ff"), (3, None)]
+    model = tx.next_word_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(map(tuple, model.collect()))
+    assert got == [("aa", "bb", 4, 2, 2, 1), ("bb", "aa", 2, 2, 1, 1), ("cc", "dd", 1, 1, 0, 0)]
+
+
+def test_document_keywords_prefer_rare_words(spark):
+    rows = [(1, "aa bb bb"), (2, "aa cc"), (3, ""), (4, None)]
+    words = tx.document_keywords(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    got = sorted((r.doc_id, r.position, r.word, r.score) for r in words.collect())
+    assert got == [(1, 1, "bb", 1.386294), (1, 2, "aa", 0.0), (2, 1, "cc", 0.693147), (2, 2, "aa", 0.0)]
