@@ -40,7 +40,7 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
         block = vectors[at : at + 100]
         near = norms - 2 * block @ vectors.T
         near[np.arange(len(block)), at + np.arange(len(block))] = np.inf
-        out.append(np.argpartition(near, k - 1, axis=1)[:, :k])
+        out.append(np.argpartition(near, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(out)
 
 
