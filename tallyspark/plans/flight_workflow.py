@@ -15,20 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import reports as rp
+from tallyspark.operators.flight_quality import merge_current_lines
 from tallyspark.plans import flight_reports as fr
 from tallyspark.plans import progressive as pg
 from tallyspark.sources.files import read_flight_files, write_kv
 
 REPORTS = [
-    (rp.ON_TIME_REPORT, fr.on_time_report),
-    (rp.TAXI_REPORT, fr.taxi_time_report),
-    (rp.CANCELLATION_REPORT, fr.cancellation_report),
+    (rp.ON_TIME_REPORT, fr.on_time_report_from),
+    (rp.TAXI_REPORT, fr.taxi_time_report_from),
+    (rp.CANCELLATION_REPORT, fr.cancellation_report_from),
 ]
 
 
 def write_flight_reports(records: DataFrame, output_root: str) -> None:
+    """Write the three reports, each to its own folder, from one aggregation of the flights."""
+    totals = fr.report_totals(records)
     for name, build in REPORTS:
-        write_kv(build(records), os.path.join(output_root, name), mode="overwrite")
+        write_kv(build(totals), os.path.join(output_root, name), mode="overwrite")
 
 
 def run_flight_workflow(spark: SparkSession, input_paths: list[str] | str, output_root: str) -> None:
@@ -36,6 +39,11 @@ def run_flight_workflow(spark: SparkSession, input_paths: list[str] | str, outpu
     write_flight_reports(read_flight_files(spark, input_paths), output_root)
 
 
+def run_reports_on_current_lines(deliveries: list[DataFrame], output_root: str) -> None:
+    """Merge repeated and corrected deliveries, then write the three reports on the current lines."""
+    write_flight_reports(merge_current_lines(*deliveries), output_root)
+
+
 def write_progressive_reports(records: DataFrame, output_root: str) -> None:
     """Write every prefix's three reports to ``<root>/<last year>/<report>``.
 

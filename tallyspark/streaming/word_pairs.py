@@ -5,8 +5,7 @@ partial counts to a folder named by the batch id. A batch replayed after a
 failure overwrites its own folder, and the stream's checkpoint records which
 input files each batch consumed, so a restart neither loses nor double-counts
 a line. Current totals are the sum of the partial counts, a plain grouped
-aggregate; ``compact`` folds the partials into one table when they pile up.
-No streaming state is held, so memory does not grow with the vocabulary.
+aggregate. No streaming state is held, so memory does not grow with the vocabulary.
 """
 
 from __future__ import annotations
