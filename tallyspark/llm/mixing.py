@@ -21,18 +21,19 @@ def temperature_weights(docs: DataFrame, power: float = 0.5, max_sources: int =
     return {r["source"]: r["size"] ** power / total for r in rows}
 
 
-def repetition_rates(docs: DataFrame, weights: dict[str | None, float], growth: float = 1.0) -> dict[str | None, float]:
+def repetition_rates(docs: DataFrame, weights: dict[str | None, float], growth: float = 1.0, most: float = 16.0) -> dict[str | None, float]:
     """Mean number of copies of a document of each source in ``weights``.
 
     With these rates the mix has ``growth`` times the characters that these
-    sources have now, divided by ``weights``. Sources without text are left out.
+    sources have now, divided by ``weights``. A source too small to reach its weight is
+    repeated ``most`` times on average. Sources without text are left out.
     """
     named = [s for s in weights if s is not None]
     wanted = F.col("source").isin(named) | (F.col("source").isNull() if None in weights else F.lit(False))
     sizes = docs.where(wanted).groupBy("source").agg(F.sum(F.length("text")).alias("size"))
     size = {r["source"]: r["size"] for r in sizes.collect() if r["size"]}
     total, share = sum(size.values()), sum(weights[s] for s in size)
-    return {s: growth * total * weights[s] / share / n for s, n in size.items()}
+    return {s: min(most, growth * total * weights[s] / share / n) for s, n in size.items()}
 
 
 def poisson_copies(rate: Column, uniform: Column, max_rate: float) -> Column:
