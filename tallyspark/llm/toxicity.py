@@ -22,9 +22,11 @@ ADDRESSING = {"you", "your", "you're", "u", "du", "dich", "dein", "tu", "toi", "
 QUOTES = "\"“”„«»"
 WORD_OR_QUOTE = re.compile(rf"[{QUOTES}]|[^\W\d_][\w']*")
 BLANK_MARKS = bytes(32 if b < 128 and not chr(b).isalnum() and b != 39 else b for b in range(256))
-FEATURES = ["plain", "misspelled", "quoted", "addressed"]
+FEATURES = ["plain", "misspelled", "quoted", "addressed", "recurring"]
 # Where no label says otherwise: what one hit of each kind adds to the log-odds, and their start.
-PRIOR_WEIGHTS, PRIOR_BIAS = np.array([5.0, 1.0, 0.5, 1.0]), -3.0
+PRIOR_WEIGHTS, PRIOR_BIAS = np.array([5.0, 1.0, 0.5, 1.0, 3.0]), -3.0
+# One in so many words may begin like an abusive family of words by chance.
+CHANCE_WORDS = 500
 
 
 class FuzzyStems:
@@ -86,17 +88,23 @@ class FuzzyStems:
 
 
 class HitCounter:
-    """Counts a text's hits of each kind in FEATURES; remembers words without a hit."""
+    """Counts a text's hits of each kind in FEATURES; remembers words without a hit.
 
-    def __init__(self, stems: list[str], window: int = 6, max_words: int = 1_000_000):
+    Words that begin with one of ``recurring`` count only where a text holds more
+    different ones than chance explains.
+    """
+
+    def __init__(self, stems: list[str], recurring: list[str] = (), window: int = 6, max_words: int = 1_000_000):
         self.lexicon, self.window, self.max_words = FuzzyStems(stems), window, max_words
+        self.recurring = tuple(s.encode() for s in recurring)
         self.harmless: set[bytes] = set()
         self.hits: dict[bytes, int] = {}
 
     def count(self, text: str) -> list[int]:
         if len(self.harmless) > self.max_words:
             self.harmless.clear()
-        words = set(text.lower().encode().translate(BLANK_MARKS).split())
+        every = text.lower().encode().translate(BLANK_MARKS).split()
+        words = set(every)
         for word in words.difference(self.harmless):
             if word not in self.hits:
                 edits = self.lexicon.edits(word.decode("utf-8", "replace"))
@@ -104,9 +112,12 @@ class HitCounter:
                     self.harmless.add(word)
                 else:
                     self.hits[word] = edits
-        if self.hits.keys().isdisjoint(words):
-            return [0] * len(FEATURES)
-        return self._in_context(WORD_OR_QUOTE.findall(text.lower()))
+        counts = [0] * len(FEATURES)
+        if not self.hits.keys().isdisjoint(words):
+            counts = self._in_context(WORD_OR_QUOTE.findall(text.lower()))
+        if self.recurring:
+            counts[4] = max(0, sum(w.startswith(self.recurring) for w in words) - 1 - len(every) // CHANCE_WORDS)
+        return counts
 
     def _in_context(self, words: list[str]) -> list[int]:
         counts, open_quote = [0] * len(FEATURES), False
@@ -126,39 +137,52 @@ class HitCounter:
         return counts
 
 
-def learn_stems(sample: DataFrame, min_documents: int = 5, max_stems: int = 500) -> list[str]:
-    """Word beginnings of 4 to 8 letters that occur in toxic documents of ``sample`` (text, label) and hardly elsewhere.
+def learn_stems(sample: DataFrame, min_documents: int = 5, max_stems: int = 500) -> tuple[list[str], list[str]]:
+    """Word beginnings of 4 to 8 letters that mark toxic documents of ``sample`` (text, label).
 
-    A stem must also stand between different words in different documents, or else
-    the words of one toxic text that has many copies would count.
+    The first list holds stems that occur in toxic documents and hardly elsewhere. The
+    second holds stems that clean documents use now and then, but hardly ever in two
+    different words. A stem must also stand between different words in different
+    documents, or else the words of one toxic text that has many copies would count.
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) >= 4)
-    stems = F.flatten(F.transform(F.array_distinct(words), lambda w: F.transform(F.sequence(F.lit(4), F.least(F.length(w), F.lit(8))), lambda n: F.substring(w, 1, n))))
-    each = sample.select("label", F.explode(F.array_distinct(stems)).alias("stem"))
-    counted = each.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
-    pure = counted.where((F.col("toxic") >= min_documents) & (F.col("n") - F.col("toxic") <= 0.05 * F.col("toxic")))
-    candidates = pure.orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(40 * max_stems)
+    prefixes = lambda word: F.transform(F.sequence(F.lit(4), F.least(F.length(word), F.lit(8))), lambda n: F.substring(word, 1, n))
+    stems = F.array_sort(F.flatten(F.transform(F.array_distinct(words), prefixes)))
+    neighbours = F.arrays_zip(stems.alias("stem"), F.slice(stems, 2, 1 << 30).alias("next"))
+    again = F.array_distinct(F.transform(F.filter(neighbours, lambda p: p["stem"] == p["next"]), lambda p: p["stem"]))
+    marked = lambda found, twice: F.transform(found, lambda s: F.struct(s.alias("stem"), F.lit(twice).alias("twice")))
+    each = sample.select("label", F.inline(F.concat(marked(F.array_distinct(stems), False), marked(again, True))))
+    counted = each.groupBy("stem").agg(
+        F.count_if(~F.col("twice") & (F.col("label") == 1)).alias("toxic"),
+        F.count_if(~F.col("twice") & (F.col("label") == 0)).alias("clean"),
+        F.count_if(F.col("twice") & (F.col("label") == 1)).alias("toxic_twice"),
+        F.count_if(F.col("twice") & (F.col("label") == 0)).alias("clean_twice"),
+    )
+    pure = F.col("clean") <= 0.05 * F.col("toxic")
+    recurring = ~pure & (F.col("toxic_twice") >= min_documents) & (F.col("clean_twice") <= 0.15 * F.col("toxic_twice"))
+    useful = counted.where((F.col("toxic") >= min_documents) & (pure | recurring)).withColumn("recurring", recurring)
+    order = [F.desc("recurring"), F.desc("toxic"), F.desc(F.length("stem")), "stem"]
+    candidates = useful.orderBy(*order).limit(40 * max_stems)
 
     texts = sample.where("label = 1").select(F.split(F.lower("text"), r"[^\p{L}]+").alias("w"))
-    neighbours = texts.select(F.inline(F.arrays_zip(F.slice("w", 2, 1 << 30).alias("word"), F.col("w").alias("previous"))))
-    neighbours = neighbours.where(F.length("word") >= 4).distinct()
-    prefixes = F.explode(F.transform(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(8))), lambda n: F.substring("word", 1, n)))
-    contexts = neighbours.select("previous", prefixes.alias("stem")).distinct().groupBy("stem").agg(F.count(F.lit(1)).alias("contexts"))
+    followed = texts.select(F.inline(F.arrays_zip(F.slice("w", 2, 1 << 30).alias("word"), F.col("w").alias("previous"))))
+    followed = followed.where(F.length("word") >= 4).distinct().select("previous", F.explode(prefixes(F.col("word"))).alias("stem"))
+    contexts = followed.distinct().groupBy("stem").agg(F.count(F.lit(1)).alias("contexts"))
     varied = candidates.join(contexts, "stem").where((F.col("contexts") >= min_documents) & (F.col("contexts") >= 0.3 * F.col("toxic")))
-    chosen: list[str] = []
-    for row in varied.orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").collect():
+    chosen: dict[str, bool] = {}
+    for row in varied.orderBy(*order).collect():
         if len(chosen) < max_stems and not any(s.startswith(row.stem) or row.stem.startswith(s) for s in chosen):
-            chosen.append(row.stem)
-    return chosen
+            chosen[row.stem] = row.recurring
+    return [s for s, r in chosen.items() if not r], [s for s, r in chosen.items() if r]
 
 
-def count_hits(docs: DataFrame, stems: list[str]) -> DataFrame:
+def count_hits(docs: DataFrame, stems: list[str], recurring: list[str]) -> DataFrame:
     """The hits of each kind in FEATURES for each row of ``docs`` (text), with its other columns."""
     kept = [c for c in docs.columns if c != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept), *(f"{n} int" for n in FEATURES)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = HitCounter(stems)
+        counter = HitCounter(stems, recurring)
         for batch in batches:
             found = [counter.count(text.as_py() or "") for text in batch.column("text")]
             counts = [pa.array([f[i] for f in found], pa.int32()) for i in range(len(FEATURES))]
@@ -184,18 +208,19 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 30_000
 
     ``labels`` (doc_id, toxic 0 or 1) marks documents to learn from; at most
     ``max_sample`` of them are used. They give the stems of abusive words, beside a
-    short fixed list, and the weights of plain, misspelled, quoted and addressed hits.
+    short fixed list, and the weights of plain, misspelled, quoted, addressed and recurring hits.
     Returns the columns of ``docs`` but text, the hits of each kind and score per row. A
     null text has no hits. Without usable labels, the fixed list and the prior weights
     apply. Other columns must not be named as a kind of hit.
     """
     sample = stage(labelled_sample(docs, labels, "toxic", max_sample), "labelled")
-    stems = sorted({*INSULTS, *learn_stems(sample)})
-    known = count_hits(sample, stems).groupBy("label", *FEATURES).count().collect()
-    rows = np.array([[r[n] for n in ("label", *FEATURES)] for r in known for _ in range(r["count"])], float).reshape(-1, 5)
+    learned, recurring = learn_stems(sample)
+    stems = sorted({*INSULTS, *learned})
+    known = count_hits(sample, stems, recurring).groupBy("label", *FEATURES).count().collect()
+    rows = np.array([[r[n] for n in ("label", *FEATURES)] for r in known for _ in range(r["count"])], float).reshape(-1, 1 + len(FEATURES))
     bias, weights = fit_weights(rows[:, 1:], rows[:, 0])
     total: Column = reduce(Column.__add__, [F.log1p(n) * float(w) for n, w in zip(FEATURES, weights)], F.lit(bias))
-    counted = count_hits(docs, stems)
+    counted = count_hits(docs, stems, recurring)
     return counted.withColumn("score", 1 / (1 + F.exp(-total)))
 
 

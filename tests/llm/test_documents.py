@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm.likelihood import pseudo_likelihoods
-from tallyspark.llm.mixing import mix_sources
+from tallyspark.llm.mixing import mix_sources, repetition_rates, temperature_weights
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.quality_classifier import quality_scores
 from tallyspark.llm.quality_rules import quality_verdicts
 from tallyspark.llm.repeats import remove_repeats, without_repeats
 from tallyspark.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from tallyspark.llm.toxicity import FuzzyStems, drop_toxic, toxicity_scores
+from tallyspark.llm.toxicity import FuzzyStems, HitCounter, drop_toxic, learn_stems, toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy long, plain int"
 
@@ -124,3 +124,26 @@ def test_odd_rows_give_results_everywhere(docs, empty, labels):
     assert drop_toxic(docs, labels).columns == docs.columns == without_repeats(docs).columns
     for result in (quality_verdicts(empty), pseudo_likelihoods(empty), near_duplicate_groups(empty), without_repeats(empty), drop_toxic(empty, labels)):
         assert result.isEmpty()
+
+
+def test_a_tiny_source_is_repeated_a_bounded_number_of_times(spark):
+    docs = spark.createDataFrame([(1, "x" * 1_000_000, "large"), (2, "y", "tiny"), (3, None, None)], "doc_id long, text string, source string")
+    rates = repetition_rates(docs, temperature_weights(docs))
+    assert rates["tiny"] == 16 and rates["large"] < 1.01
+    assert mix_sources(docs, rates).where("source = 'tiny'").count() > 1
+
+
+def test_recurring_stems_count_only_beyond_chance():
+    counter = HitCounter(["scum"], ["glorb"])
+    assert counter.count("a glorbish day")[-1] == 0
+    assert counter.count("glorbish glorber glorbs " + "day " * 10)[-1] == 2
+    assert counter.count("glorbish glorber glorbs " + "day " * 5000)[-1] == 0
+    assert counter.count("glorbish " * 9)[-1] == 0
+
+
+def test_learned_stems_tell_rare_from_recurring_words(spark):
+    # Made-up words: "vexo" stands in toxic texts only, words in "glorb" also now and then in clean ones.
+    endings = ["ish", "er", "s", "ado", "une", "ica"]
+    toxic = [(f"w{c} glorb{endings[i % 6]} {c * 4} glorb{endings[(i + 1) % 6]} {c * 5} vexo", 1) for i, c in enumerate("abcdefghijkl")]
+    clean = [(f"{c * 4} glorb{endings[i % 6]} {c * 5}", 0) for i, c in enumerate("abcdefghijkl")]
+    assert learn_stems(spark.createDataFrame(toxic + clean, "text string, label int")) == (["vexo"], ["glorb"])
