@@ -147,7 +147,7 @@ def learn_stems(sample: DataFrame, min_documents: int = 5, max_stems: int = 500)
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.length(w) >= 4)
     prefixes = lambda word: F.transform(F.sequence(F.lit(4), F.least(F.length(word), F.lit(8))), lambda n: F.substring(word, 1, n))
-    stems = F.array_sort(F.flatten(F.transform(F.array_distinct(words), prefixes)))
+    stems = F.sort_array(F.flatten(F.transform(F.array_distinct(words), prefixes)))
     neighbours = F.arrays_zip(stems.alias("stem"), F.slice(stems, 2, 1 << 30).alias("next"))
     again = F.array_distinct(F.transform(F.filter(neighbours, lambda p: p["stem"] == p["next"]), lambda p: p["stem"]))
     marked = lambda found, twice: F.transform(found, lambda s: F.struct(s.alias("stem"), F.lit(twice).alias("twice")))
