@@ -3,11 +3,10 @@
 Counting every pair of distinct words in every document grows with the square
 of the vocabulary of a document, so the exact top k is found with pruning
 instead. A pair can occur in no more documents than its rarer word, so once the
-k-th best pair among the words of document frequency at least T occurs in T or
-more documents, no pair involving a rarer word can reach the list. The search
-starts with the most frequent words and widens the word set until that bound
-holds (or every word is included), so the answer is exact; only pairs of
-frequent words are ever formed.
+k-th best pair among the m most frequent words occurs in more documents than any
+other word does, no pair with another word can reach the list. The search
+starts with few words and widens the set until that bound holds (or every word
+is included), so the answer is exact; only pairs of frequent words are ever formed.
 """
 
 from __future__ import annotations
@@ -28,46 +27,30 @@ def _order() -> list:
     return [F.col("n_docs").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
 
 
-def document_words(lines: DataFrame) -> DataFrame:
-    """One row per (doc_id, distinct word of that document)."""
-    return lines.select("doc_id", F.explode(F.array_distinct(tx.tokens("text"))).alias("word"))
+def cooccurrence_counts(lines: DataFrame, words: DataFrame) -> DataFrame:
+    """n_docs for every ordered pair of distinct words drawn from ``words``.
 
-
-def cooccurrence_counts(doc_words: DataFrame, words: DataFrame) -> DataFrame:
-    """n_docs for every ordered pair of distinct words drawn from ``words``."""
-    kept = doc_words.join(words.select("word"), "word", "left_semi")
-    a = kept.select("doc_id", F.col("word").alias("word_a"))
-    b = kept.select("doc_id", F.col("word").alias("word_b"))
-    pairs = a.join(b, "doc_id").where(F.col("word_a") != F.col("word_b"))
+    The words travel to each document as one row, and pairs form within the document.
+    """
+    chosen = words.agg(F.collect_list("word").alias("chosen"))
+    held = lines.select(tx.tokens("text").alias("tokens")).join(F.broadcast(chosen))
+    found = held.select(F.array_intersect("tokens", "chosen").alias("found"))
+    firsts = found.select(F.explode("found").alias("word_a"), "found")
+    pairs = firsts.select("word_a", F.explode("found").alias("word_b")).where(F.col("word_a") != F.col("word_b"))
     return pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def top_cooccurring_pairs(spark: SparkSession, lines: DataFrame, k: int = TOP, start_words: int = START_WORDS) -> DataFrame:
     """The k ordered pairs (A != B) found together in the most documents, position 1..k."""
-    doc_words = document_words(lines).persist()
-    doc_freq = doc_words.groupBy("word").agg(F.count(F.lit(1)).alias("df")).persist()
+    words = lines.select(F.explode(F.array_distinct(tx.tokens("text"))).alias("word"))
+    doc_freq = cut_lineage(words.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
     n_words = doc_freq.count()
     m = start_words
     while True:
-        # The document frequency of the m-th most frequent word is the threshold.
-        threshold = (
-            doc_freq.orderBy(F.col("df").desc()).limit(m).agg(F.min("df").alias("t")).first()["t"]
-        )
-        if threshold is None:
-            result = cooccurrence_counts(doc_words, doc_freq)
-            break
-        words = doc_freq.where(F.col("df") >= threshold)
-        counts = cooccurrence_counts(doc_words, words)
-        best = top_k(counts, _order(), k).persist()
-        stats = best.agg(F.count(F.lit(1)).alias("n"), F.min("n_docs").alias("kth")).first()
-        every_word = m >= n_words
-        if every_word or (stats["n"] >= k and stats["kth"] >= threshold):
-            result = best
-            break
-        best.unpersist()
+        frequent = cut_lineage(doc_freq.orderBy(F.col("df").desc(), "word").limit(m))
+        best = cut_lineage(top_k(cooccurrence_counts(lines, frequent), _order(), k))
+        rarest = frequent.agg(F.min("df")).first()[0]
+        pairs = best.agg(F.count(F.lit(1)).alias("n"), F.min("n_docs").alias("kth")).first()
+        if m >= n_words or (pairs["n"] >= k and pairs["kth"] > rarest):
+            return best.select("position", "word_a", "word_b", "n_docs")
         m *= GROWTH
-    # The k winners are materialized so the cached document words can be released.
-    final = cut_lineage(result.select("word_a", "word_b", "n_docs"))
-    for cached in (doc_words, doc_freq, result):
-        cached.unpersist()
-    return top_k(final, _order(), k).select("position", "word_a", "word_b", "n_docs")

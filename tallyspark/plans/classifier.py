@@ -2,27 +2,30 @@
 
 Categorical schedule features (carrier, origin, destination, route, month,
 weekday, departure hour) are replaced by their smoothed on-time rate among the
-training flights, a grouped aggregate joined back by key; together with the
-distance they feed a logistic regression. Test flights are the last years.
-The regression and the carrier's on-time rate alone are compared on the last
-training year (each fitted on the years before it), and the better one scores
-the test flights. The score is compared with a baseline that scores each test
-flight by its carrier's training on-time rate; both are measured by the area
-under the ROC curve, computed by Spark's evaluator without binning (ties count
-half).
+training flights, read from one table of rates by key; together with the
+distance they feed a logistic regression. Where these features rank the last
+training years no better than the carrier's rate does, the regression uses that
+rate alone. Test flights are the last years. The score is compared with a
+baseline that scores each test flight by its carrier's training on-time rate;
+both are measured by the area under the ROC curve, computed by Spark's evaluator
+without binning (ties count half).
 """
 
 from __future__ import annotations
 
+import os
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import flights as fl
+from tallyspark.session import cut_lineage
 
 LAST_TRAIN_YEAR = 2006
 FIRST_TEST_YEAR = 2007
@@ -36,6 +39,10 @@ RECENT_YEARS = 3
 REG_PARAM = 0.002
 # Training rows are split into this many folds; a row's key rates come from the other folds.
 FOLDS = 5
+# The full set of features must beat the carrier's rate in each of this many last training years.
+VALIDATION_YEARS = 3
+OVERALL = "overall"
+DELIVERY = ["source_file", "line_no", "loaded_at"]
 
 
 def _key_exprs() -> dict[str, F.Column]:
@@ -63,7 +70,7 @@ def labelled_flights(records: DataFrame) -> DataFrame:
     rows = rows.withColumn("label", F.col("on_time").cast("double"))
     for name, expr in _key_exprs().items():
         rows = rows.withColumn(f"k_{name}", expr)
-    fold = F.pmod(F.xxhash64("source_file", "line_no", "loaded_at"), F.lit(FOLDS))
+    fold = F.pmod(F.xxhash64(*DELIVERY), F.lit(FOLDS))
     return rows.withColumn("fold", fold)
 
 
@@ -72,45 +79,91 @@ def _logit(p: F.Column) -> F.Column:
     return F.log(q / (1 - q))
 
 
-def encode(train: DataFrame, rows: DataFrame, out_of_fold: bool) -> DataFrame:
-    """Add ``e_<key>`` features: logit of the key's smoothed training on-time rate.
+@dataclass(frozen=True)
+class OnTimeModel:
+    """A fitted regression with the rate tables that its features are read from."""
+
+    rates: DataFrame  # name, value, rate; the name OVERALL holds the rate of all training flights
+    regression: PipelineModel
+
+    def save(self, path: str) -> None:
+        """Write both parts under ``path``, replacing an earlier model there."""
+        self.rates.write.mode("overwrite").parquet(os.path.join(path, "rates"))
+        self.regression.write().overwrite().save(os.path.join(path, "regression"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> OnTimeModel:
+        rates = spark.read.parquet(os.path.join(path, "rates"))
+        return cls(rates, PipelineModel.load(os.path.join(path, "regression")))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of being on time, to rows of ``labelled_flights``."""
+        scored = self.regression.transform(_encode(rows, self.rates, self._keys()))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
-    With ``out_of_fold`` each training row takes the rates of the other folds
-    only, so a key's feature never includes the row's own label; test rows use
-    the rates of all training rows.
+    def _keys(self) -> list[str]:
+        used = self.regression.stages[0].getInputCols()
+        return [name for name in KEY_NAMES if f"e_{name}" in used]
+
+
+def _key_rates(train: DataFrame, keys: list[str], prior_flights: float, by_fold: bool = False) -> DataFrame:
+    """On-time rate of each value of each key, drawn towards the overall rate by ``prior_flights``.
+
+    With ``by_fold``, each fold gets the rates of the other folds' flights.
     """
-    prior = train.agg(F.avg("label")).first()[0]
-    prior = 0.5 if prior is None else prior
-    out = rows
-    last_year = train.agg(F.max("year_i")).first()[0]
-    for name in KEY_NAMES:
-        key = f"k_{name}"
-        source = train
-        if name.endswith("_recent") and last_year is not None:
-            source = train.where(F.col("year_i") > last_year - RECENT_YEARS)
-        per_fold = source.groupBy(key, "fold").agg(F.sum("label").alias("_fs"), F.count(F.lit(1)).alias("_fn"))
-        totals = per_fold.groupBy(key).agg(F.sum("_fs").alias("_s"), F.sum("_fn").alias("_n"))
-        if out_of_fold:
-            stats = per_fold.join(totals, key).select(
-                key, "fold", (F.col("_s") - F.col("_fs")).alias("_s"), (F.col("_n") - F.col("_fn")).alias("_n")
-            )
-            keys = [key, "fold"]
-        else:
-            stats, keys = totals, [key]
-        rate = (F.col("_s") + PRIOR_FLIGHTS * prior) / (F.col("_n") + PRIOR_FLIGHTS)
-        rates = stats.select(*keys, rate.alias("_r"))
-        out = out.join(rates, keys, "left").withColumn(f"e_{name}", _logit(F.coalesce("_r", F.lit(prior)))).drop("_r")
-    return out.withColumn("distance_log", F.log1p(F.greatest(F.col("distance_i").cast("double"), F.lit(0.0))))
-
-
-def _pipeline() -> Pipeline:
-    feats = [f"e_{k}" for k in KEY_NAMES] + ["distance_log"]
+    overall, last_year = train.agg(F.avg("label"), F.max("year_i")).first()
+    recent = F.col("year_i") > F.lit((last_year or 0) - RECENT_YEARS)
+    entries = [
+        F.struct(F.lit(name).alias("name"), (F.when(recent, F.col(f"k_{name}")) if name.endswith("_recent") else F.col(f"k_{name}")).alias("value"))
+        for name in keys
+    ]
+    seen = train.select("label", "fold", F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    sums = seen.groupBy("name", "value", "fold").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
+    if by_fold:
+        same = Window.partitionBy("name", "value")
+        sums = sums.select(
+            "name", "value", "fold", (F.sum("s").over(same) - F.col("s")).alias("s"), (F.sum("n").over(same) - F.col("n")).alias("n")
+        )
+    else:
+        sums = sums.groupBy("name", "value").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    overall = 0.5 if overall is None else overall
+    rate = F.try_divide(F.col("s") + F.lit(prior_flights * overall), F.col("n") + F.lit(prior_flights))
+    rates = sums.select("name", "value", *(["fold"] if by_fold else []), rate.alias("rate"))
+    whole = train.sparkSession.createDataFrame([(OVERALL, overall)], "name string, rate double")
+    return cut_lineage(rates.unionByName(whole, allowMissingColumns=True))
+
+
+def _encode(rows: DataFrame, rates: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``e_<key>`` features: the logit of the key's rate, or of the overall rate for unseen values."""
+    overall = rates.where(F.col("name") == OVERALL).first()["rate"]
+    by = ["fold"] if "fold" in rates.columns else []
+    for name in keys:
+        own = rates.where(F.col("name") == name).select(F.col("value").alias(f"k_{name}"), *by, F.col("rate").alias("_r"))
+        rows = rows.join(own, [f"k_{name}", *by], "left")
+        rows = rows.withColumn(f"e_{name}", _logit(F.coalesce("_r", F.lit(overall)))).drop("_r")
+    return rows.withColumn("distance_log", F.log1p(F.greatest(F.col("distance_i").cast("double"), F.lit(0.0))))
+
+
+def _fit_schedule(train: DataFrame) -> OnTimeModel:
+    """Regression on all schedule features; a flight's own label never enters its features."""
+    rows = _encode(train, _key_rates(train, KEY_NAMES, PRIOR_FLIGHTS, by_fold=True), KEY_NAMES)
+    features = [*(f"e_{name}" for name in KEY_NAMES), "distance_log"]
+    return OnTimeModel(_key_rates(train, KEY_NAMES, PRIOR_FLIGHTS), _regression(features, REG_PARAM).fit(rows))
+
+
+def _fit_carrier(train: DataFrame) -> OnTimeModel:
+    """Regression on the carrier's plain rate alone, which ranks flights as that rate does."""
+    rates = _key_rates(train, ["carrier"], 0.0)
+    return OnTimeModel(rates, _regression(["e_carrier"], 0.0).fit(_encode(train, rates, ["carrier"])))
+
+
+def _regression(features: list[str], penalty: float) -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=feats, outputCol="raw_features"),
+            VectorAssembler(inputCols=features, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features"),
             LogisticRegression(
-                featuresCol="features", labelCol="label", maxIter=100, regParam=REG_PARAM, elasticNetParam=1.0
+                featuresCol="features", labelCol="label", maxIter=100, regParam=penalty, elasticNetParam=1.0
             ),
         ]
     )
@@ -121,74 +174,66 @@ def _auc(df: DataFrame, score: str) -> float:
     return float(ev.evaluate(df))
 
 
-def _carrier_rates(train: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Score rows by their carrier's on-time rate among ``train`` (overall rate for unseen carriers)."""
-    rates = train.groupBy("k_carrier").agg(F.avg("label").alias(column))
+def _with_carrier_rate(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``baseline``: the carrier's on-time rate among ``train`` (overall rate for unseen carriers)."""
+    rates = train.groupBy("k_carrier").agg(F.avg("label").alias("baseline"))
     overall = train.agg(F.avg("label")).first()[0]
     return rows.join(rates, "k_carrier", "left").withColumn(
-        column, F.coalesce(column, F.lit(overall if overall is not None else 0.5))
+        "baseline", F.coalesce("baseline", F.lit(overall if overall is not None else 0.5))
     )
 
 
-def _fit(train: DataFrame) -> PipelineModel:
-    return _pipeline().fit(encode(train, train, out_of_fold=True).persist())
-
+def fit(train: DataFrame) -> OnTimeModel:
+    """The model for later flights, fitted on labelled rows.
 
-def _score(model: PipelineModel, train: DataFrame, rows: DataFrame) -> DataFrame:
-    return model.transform(encode(train, rows, out_of_fold=False)).withColumn(
-        "score", vector_to_array("probability")[1]
+    The full set of features is used if, fitted without the last training years, it ranks the
+    flights of each of them better than the carrier's rate does; otherwise the carrier alone.
+    """
+    last = train.agg(F.max("year_i")).first()[0]
+    if last is None:
+        raise ValueError("no labelled flights to learn from")
+    early = train.where(F.col("year_i") <= last - VALIDATION_YEARS)
+    if early.isEmpty():
+        return _fit_carrier(train)
+    later = train.where(F.col("year_i") > last - VALIDATION_YEARS)
+    judged = _with_carrier_rate(early, _fit_schedule(early).score(later)).persist()
+    years = [r["year_i"] for r in judged.select("year_i").distinct().collect()]
+    of_year = [judged.where(F.col("year_i") == year) for year in years]
+    better = all(_auc(rows, "score") > _auc(rows, "baseline") for rows in of_year)
+    judged.unpersist()
+    return _fit_schedule(train) if better else _fit_carrier(train)
+
+
+def _metrics(train: DataFrame, scored: DataFrame) -> DataFrame:
+    n_test = scored.count()
+    auc, baseline = (_auc(scored, "score"), _auc(scored, "baseline")) if n_test else (None, None)
+    return train.sparkSession.createDataFrame(
+        [(train.count(), n_test, auc, baseline)], "n_train bigint, n_test bigint, auc double, baseline_auc double"
     )
 
 
-def fit_and_score(records: DataFrame) -> tuple[PipelineModel | None, DataFrame, DataFrame, DataFrame]:
-    """(model or None, train rows, scored test rows, baseline-scored test rows).
-
-    Two candidates are compared on the last training year, each fitted on the
-    years before it: the schedule-feature regression and the carrier's on-time
-    rate alone. The winner is refitted on all training years and scores the
-    test years; when the carrier rate wins, no regression is kept.
-    """
+def _train_and_test(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = labelled_flights(records)
-    train = rows.where(F.col("year_i") <= LAST_TRAIN_YEAR).persist()
-    test = rows.where(F.col("year_i") >= FIRST_TEST_YEAR)
-    base = _carrier_rates(train, test, "baseline")
-
-    last = train.agg(F.max("year_i")).first()[0]
-    use_model = True
-    if last is not None:
-        early = train.where(F.col("year_i") < last)
-        valid = train.where(F.col("year_i") == last)
-        if early.limit(1).count() and valid.limit(1).count():
-            valid_model = _auc(_score(_fit(early), early, valid), "score")
-            valid_rate = _auc(_carrier_rates(early, valid, "score"), "score")
-            use_model = valid_model > valid_rate
-    if use_model:
-        model = _fit(train)
-        return model, train, _score(model, train, test), base
-    return None, train, _carrier_rates(train, test, "score"), base
+    return rows.where(F.col("year_i") <= LAST_TRAIN_YEAR).persist(), rows.where(F.col("year_i") >= FIRST_TEST_YEAR)
 
 
 def on_time_classifier(records: DataFrame) -> DataFrame:
     """One row: n_train, n_test, auc of the model and auc of the carrier-rate baseline."""
-    spark = records.sparkSession
-    model, train, scored, base = fit_and_score(records)
-    n_train = train.count()
-    n_test = base.count()
-    auc = _auc(scored, "score") if n_test else None
-    baseline_auc = _auc(base, "baseline") if n_test else None
-    return spark.createDataFrame(
-        [(n_train, n_test, auc, baseline_auc)], "n_train bigint, n_test bigint, auc double, baseline_auc double"
-    )
+    train, test = _train_and_test(records)
+    scored = _with_carrier_rate(train, fit(train).score(test)).persist()
+    metrics = _metrics(train, scored)
+    train.unpersist()
+    scored.unpersist()
+    return metrics
 
 
 def train_on_time_classifier(records: DataFrame, model_path: str, scores_path: str) -> DataFrame:
-    """Fit, save the model (when the regression is chosen), write one score per test flight, return the metrics."""
-    model, train, scored, base = fit_and_score(records)
-    if model is not None:
-        model.write().overwrite().save(model_path)
-    scored.select("source_file", "line_no", "loaded_at", "label", "score").write.mode("overwrite").parquet(scores_path)
-    spark = records.sparkSession
-    return spark.createDataFrame(
-        [(train.count(), base.count(), _auc(scored, "score"), _auc(base, "baseline"))],
-        "n_train bigint, n_test bigint, auc double, baseline_auc double",
-    )
+    """Fit and save the model, write one score per test flight, return the metrics."""
+    train, test = _train_and_test(records)
+    model = fit(train)
+    model.save(model_path)
+    scored = _with_carrier_rate(train, model.score(test))
+    scored.select(*DELIVERY, "label", "score", "baseline").write.mode("overwrite").parquet(scores_path)
+    metrics = _metrics(train, records.sparkSession.read.parquet(scores_path))
+    train.unpersist()
+    return metrics

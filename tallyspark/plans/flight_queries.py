@@ -16,6 +16,7 @@ from tallyspark.operators import flights as fl
 from tallyspark.operators import network as nw
 from tallyspark.plans import classifier as clf
 from tallyspark.operators import reports as rp
+from tallyspark.operators import warehouse as wh
 from tallyspark.plans import flight_reports as fr
 from tallyspark.plans import progressive as pg
 from tallyspark.sources.tables import airports, carriers, flight_records
@@ -148,6 +149,11 @@ def load_flights_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fq.load_counts_by_year(_records(spark, tables_dir))
 
 
+def flight_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current typed flights with their date, carrier name and airport states."""
+    return wh.flight_warehouse(_records(spark, tables_dir), carriers(spark, tables_dir), airports(spark, tables_dir))
+
+
 def on_time_rate_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.on_time_rate_by_carrier_year(_records(spark, tables_dir))
 
@@ -601,3 +607,17 @@ CLEAN_FLIGHTS_SQL = (
     + " FROM flight_records WHERE year <> 'Year' AND "
     + " AND ".join(_ok_sql(f) for f in _NUMERIC)
 )
+
+FLIGHT_WAREHOUSE_LOAD_SQL = f"""
+WITH current_rows AS ({FLIGHT_CURRENT_ROWS_SQL}),
+c AS ({CLEAN_FLIGHTS_SQL.replace("flight_records", "current_rows")}),
+names AS (
+  SELECT code, description, regexp_extract(description, '[(]([0-9]{{4}}) - ([0-9]{{4}})?[)]$', ['first', 'last']) AS years
+  FROM carriers)
+SELECT c.*, TRY_CAST(printf('%04d-%02d-%02d', c.year, c.month, c.day_of_month) AS DATE) AS flight_date,
+       (SELECT min(description) FROM names WHERE code = c.unique_carrier AND c.year IS NOT NULL
+          AND (years.first = '' OR c.year >= CAST(years.first AS INTEGER))
+          AND (years.last = '' OR c.year <= CAST(years.last AS INTEGER))) AS carrier_name,
+       o.state AS origin_state, d.state AS dest_state
+FROM c LEFT JOIN airports o ON c.origin = o.iata LEFT JOIN airports d ON c.dest = d.iata
+"""

@@ -41,6 +41,23 @@ def stage_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def completed_writes(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` whose Spark write committed."""
+    files, markers = _hadoop_path(spark, os.path.join(parent, "*", "_SUCCESS"))
+    return [found.getPath().getParent().getName() for found in files.globStatus(markers) or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; for callers that wrote it themselves."""
+    files, folder = _hadoop_path(spark, path)
+    files.delete(folder, True)
+
+
 def _as_list(paths: list[str] | str) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

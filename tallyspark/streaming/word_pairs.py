@@ -4,21 +4,24 @@ Each micro-batch counts the adjacent pairs of its own lines and writes those
 partial counts to a folder named by the batch id. A batch replayed after a
 failure overwrites its own folder, and the stream's checkpoint records which
 input files each batch consumed, so a restart neither loses nor double-counts
-a line. Current totals are the sum of the partial counts, a plain grouped
-aggregate. No streaming state is held, so memory does not grow with the vocabulary.
+a line. No streaming state is held, so memory does not grow with the vocabulary.
+
+Compaction folds the saved batches into one table of totals, named by the last
+batch that it holds. Totals count only once their write is complete, and batches
+up to that id are no longer read, so a compaction stopped half-way is simply run again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import text as tx
 from tallyspark.session import start_stream
-
-PARTIALS = "partials"
+from tallyspark.sources.files import completed_writes, remove_folder
 
 
 def read_corpus_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -26,23 +29,63 @@ def read_corpus_stream(spark: SparkSession, folder: str, schema, max_files_per_t
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
-def run_pair_count_stream(stream: DataFrame, root: str) -> None:
-    """Drain the stream, adding each batch's pair counts under ``root``."""
-    partials = os.path.join(root, PARTIALS)
+class PairCounts:
+    """Pair counts of one corpus stream, saved under ``root`` with the stream's checkpoint."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        # Folders that this object wrote; only these are ever removed.
+        self._written: set[str] = set()
+
+    def add(self, stream: DataFrame) -> None:
+        """Drain the stream, saving the pair counts of each batch."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            folder = os.path.join(self.root, "partials", f"batch={batch_id}")
+            tx.pair_counts(batch).write.mode("overwrite").parquet(folder)
+            self._written.add(folder)
+
+        writer = (
+            stream.writeStream.option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+            .foreachBatch(write)
+            .trigger(availableNow=True)
+        )
+        start_stream(writer, self.spark).awaitTermination()
+
+    def current(self) -> DataFrame:
+        """Totals over every batch saved so far: (word_a, word_b, count_ab)."""
+        totals, batches = self._saved()
+        return self._sum([*totals, *batches.values()])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = tx.pair_counts(batch)
-        counts.write.mode("overwrite").parquet(os.path.join(partials, f"batch={batch_id}"))
+    def compact(self) -> None:
+        """Fold the batches saved since the last compaction into new totals.
 
-    writer = (
-        stream.writeStream.option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-    )
-    start_stream(writer, stream.sparkSession).awaitTermination()
+        Batches and totals that this object wrote are removed once they are folded.
+        Those of earlier runs stay where they are, unread, for their owner to delete.
+        """
+        totals, batches = self._saved()
+        if not batches:
+            return
+        folded = [*totals, *batches.values()]
+        target = os.path.join(self.root, "totals", f"{max(batches):012d}-{uuid.uuid4().hex}")
+        self._sum(folded).write.parquet(target)
+        for folder in self._written.intersection(folded):
+            remove_folder(self.spark, folder)
+        self._written = self._written.difference(folded) | {target}
 
+    def _saved(self) -> tuple[list[str], dict[int, str]]:
+        """The folder of the newest totals, if any, and those of the batches after them by id."""
+        names = sorted(completed_writes(self.spark, os.path.join(self.root, "totals")))
+        last = int(names[-1].split("-")[0]) if names else -1
+        totals = [os.path.join(self.root, "totals", name) for name in names[-1:]]
+        partials = os.path.join(self.root, "partials")
+        ids = [int(name.removeprefix("batch=")) for name in completed_writes(self.spark, partials)]
+        return totals, {i: os.path.join(partials, f"batch={i}") for i in ids if i > last}
 
-def current_pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Totals over every batch written so far: (word_a, word_b, count_ab)."""
-    parts = spark.read.parquet(os.path.join(root, PARTIALS))
-    return parts.groupBy("word_a", "word_b").agg(F.sum("count_ab").cast("bigint").alias("count_ab"))
+    def _sum(self, folders: list[str]) -> DataFrame:
+        if folders:
+            parts = self.spark.read.parquet(*folders)
+        else:
+            parts = self.spark.createDataFrame([], "word_a string, word_b string, count_ab bigint")
+        return parts.groupBy("word_a", "word_b").agg(F.sum("count_ab").cast("bigint").alias("count_ab"))

@@ -8,6 +8,7 @@ import os
 
 import pytest
 from flight_rows import RAW_SCHEMA, records, short_rows
+from pyspark.sql import functions as F
 
 from tallyspark.operators import flight_quality as fq
 from tallyspark.plans import flight_reports as fr
@@ -218,7 +219,7 @@ def test_invalid_card_lines_go_to_quarantine(spark, scratch_dir):
 
 
 def test_classifier_job_saves_model_and_scores(spark, scratch_dir):
-    from tallyspark.plans.classifier import train_on_time_classifier
+    from tallyspark.plans.classifier import OnTimeModel, labelled_flights, train_on_time_classifier
     from tallyspark.sources.tables import flight_records
 
     recs = flight_records(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
@@ -228,3 +229,43 @@ def test_classifier_job_saves_model_and_scores(spark, scratch_dir):
     assert scores.count() == metrics.n_test > 0
     assert scores.where("score < 0 OR score > 1").count() == 0
     assert metrics.auc >= metrics.baseline_auc
+    test = labelled_flights(recs).where("year_i >= 2007")
+    again = OnTimeModel.load(spark, model_path).score(test).groupBy("source_file", "line_no", "loaded_at").agg(F.max("score").alias("again"))
+    assert scores.join(again, ["source_file", "line_no", "loaded_at"]).where("abs(score - again) < 1e-9").count() == metrics.n_test
+
+
+def test_warehouse_load_twice_leaves_all_tables_unchanged(spark, scratch_dir):
+    from tallyspark.operators.warehouse import flight_warehouse
+    from tallyspark.plans.loading import load_flight_warehouse
+
+    rows = [
+        {"year": "1999", "month": "2", "day_of_month": "30", "unique_carrier": "AA", "origin": "P", "dest": "Q"},
+        {"year": "2005", "month": "2", "day_of_month": "28", "unique_carrier": "AA", "origin": "Q", "dest": "Z"},
+        {"year": "2005", "unique_carrier": "BB", "origin": "P", "dest": "P"},
+        {"year": "2005", "unique_carrier": "AA", "_line": 9},
+        {"year": "2005", "unique_carrier": "AA", "_line": 9, "distance": "far"},
+        {"year": "NA", "unique_carrier": "AA", "origin": "P", "dest": "P"},
+    ]
+    df = records(spark, rows + rows[:1])
+    # Made-up carriers: one code passed from one airline to another, and two names in the same years.
+    carriers = spark.createDataFrame(
+        [("AA", "Old Air (1990 - 2000)"), ("AA", "New Air (2001 - )"), ("AA", "Newer Air (2004 - 2005)")], "code string, description string"
+    )
+    airports = spark.createDataFrame([("P", "TX"), ("Q", None)], "iata string, state string")
+    got = {r.line_no: r for r in flight_warehouse(df, carriers, airports).collect()}
+    # The latest version of line 9 is unreadable, so the line is left out.
+    assert sorted(got) == [1, 2, 3, 6, 7]
+    assert [got[i].carrier_name for i in (1, 2, 3, 6)] == ["Old Air (1990 - 2000)", "New Air (2001 - )", None, None]
+    assert [str(got[i].flight_date) for i in (1, 2, 3)] == ["None", "2005-02-28", "None"]
+    assert [(got[i].origin_state, got[i].dest_state) for i in (1, 2, 3)] == [("TX", None), (None, None), ("TX", "TX")]
+
+    def load():
+        load_flight_warehouse(df, carriers, airports, scratch_dir)
+        tables = [spark.read.parquet(os.path.join(scratch_dir, name)) for name in ("flights", "quarantine", "unmatched_codes")]
+        return [sorted(map(str, t.collect())) for t in tables]
+
+    first = load()
+    assert [len(t) for t in first] == [5, 1, 3]
+    assert load() == first
+    codes = spark.read.parquet(os.path.join(scratch_dir, "unmatched_codes"))
+    assert sorted(map(tuple, codes.select("kind", "code", "year").collect(), ), key=str) == [("airport", "Z", 2005), ("carrier", "AA", None), ("carrier", "BB", 2005)]

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from flight_rows import records, short_rows
+from pyspark.sql import functions as F
 
 from tallyspark.operators import flights as fl
 from tallyspark.operators import text as tx
@@ -47,13 +48,46 @@ def test_pair_counts_stream_equals_batch(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     df.where("doc_id <= 3").coalesce(1).write.parquet(os.path.join(landing, "a"))
     root = os.path.join(scratch_dir, "job")
-    sw.run_pair_count_stream(sw.read_corpus_stream(spark, os.path.join(landing, "*"), df.schema), root)
+    sw.PairCounts(spark, root).add(sw.read_corpus_stream(spark, os.path.join(landing, "*"), df.schema))
     df.where("doc_id > 3").coalesce(1).write.parquet(os.path.join(landing, "b"))
-    sw.run_pair_count_stream(sw.read_corpus_stream(spark, os.path.join(landing, "*"), df.schema), root)
-    got = sorted(map(tuple, sw.current_pair_counts(spark, root).collect()))
+    sw.PairCounts(spark, root).add(sw.read_corpus_stream(spark, os.path.join(landing, "*"), df.schema))
+    got = sorted(map(tuple, sw.PairCounts(spark, root).current().collect()))
     assert got == sorted(map(tuple, tx.pair_counts(df).collect()))
 
 
+def test_compaction_between_batches_neither_loses_nor_repeats_counts(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "aa bb aa"), (2, "aa bb"), (3, None), (4, "bb aa bb")], "doc_id bigint, text string")
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "job")
+    counts = sw.PairCounts(spark, root)
+    assert counts.current().count() == 0
+
+    def land(doc_id):
+        df.where(F.col("doc_id") == doc_id).coalesce(1).write.parquet(os.path.join(landing, str(doc_id)))
+        counts.add(sw.read_corpus_stream(spark, os.path.join(landing, "*"), df.schema))
+
+    def totals(store):
+        return sorted(map(tuple, store.current().collect()))
+
+    land(1)
+    land(2)
+    # Totals whose write never finished, as a stopped compaction leaves them.
+    os.makedirs(os.path.join(root, "totals", "000000000001-stopped"))
+    before = totals(counts)
+    counts.compact()
+    assert totals(counts) == before == [("aa", "bb", 2), ("bb", "aa", 1)]
+    assert os.listdir(os.path.join(root, "partials")) == []
+    land(3)
+    land(4)
+    # Another run of the job folds what it finds, but removes nothing that it did not write.
+    later = sw.PairCounts(spark, root)
+    later.compact()
+    assert len(os.listdir(os.path.join(root, "partials"))) == 2
+    saved = sorted(os.listdir(os.path.join(root, "totals")))
+    later.compact()
+    assert sorted(os.listdir(os.path.join(root, "totals"))) == saved
+    assert totals(later) == totals(counts) == sorted(map(tuple, tx.pair_counts(df).collect()))
+
+
 def test_daily_windows_close_and_drop_late_lines(spark, scratch_dir):
     def landed(rows, days_after):
         for r, lag in zip(rows, days_after):
