@@ -34,10 +34,11 @@ def on_time_rate_by_carrier_year(records: DataFrame) -> DataFrame:
 
 
 def on_time_rollup_carrier_year(records: DataFrame) -> DataFrame:
-    """Counts by (carrier, year), by carrier, by year and overall, in one ``rollup``-style pass."""
+    """Counts by (carrier, year), by carrier, by year and overall, from one sum per carrier and year."""
     rows = fl.on_time_rows(records, ["year"]).where(F.col("year_i").isNotNull())
-    cube = rows.cube(F.col("unique_carrier").alias("carrier"), F.col("year_i").alias("year")).agg(
-        *fl.rate_aggs(), F.grouping_id().alias("_gid")
+    sums = rows.groupBy(F.col("unique_carrier").alias("carrier"), F.col("year_i").alias("year")).agg(*fl.rate_aggs())
+    cube = sums.cube("carrier", "year").agg(
+        F.sum("n_flights").alias("n_flights"), F.sum("n_on_time").alias("n_on_time"), F.grouping_id().alias("_gid")
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("carrier_year"))
