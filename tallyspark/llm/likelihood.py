@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.storage import stage
+
 WINDOW = (-2, -1, 1, 2)
 EDGE = 0  # stands before the first and after the last word
 BATCH = 4096
+CHUNK_BYTES = 2 << 20  # of text whose words are looked up together
 
 
 class WordIds(dict):
@@ -30,7 +34,7 @@ class WordIds(dict):
     def encode(self, text: bytes) -> np.ndarray:
         if len(self) > self.max_words:
             self.clear()
-        words = text.lower().split()
+        words = text.split()
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
@@ -100,11 +104,33 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([joined[at + shift] for shift in WINDOW]), joined[at]
 
 
-def frequent_words(docs: DataFrame, n: int) -> list[bytes]:
-    """The ``n`` most frequent words of all texts, split at ASCII white space and in lower case."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word")).where("word <> ''")
-    counted = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n)
-    return [r["word"].encode() for r in counted.collect()]
+class Positions(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = len(self)
+        return found
+
+
+def word_counts(texts: DataFrame, max_words: int = 300_000) -> DataFrame:
+    """How often each word stands in ``texts`` (text, as bytes), and its last two bytes as a number."""
+
+    def counted(found: Counter) -> pa.RecordBatch:
+        endings = [int.from_bytes(word[-2:], "little") for word in found]
+        columns = [pa.array(found.keys(), pa.binary()), pa.array(endings, pa.int32()), pa.array(found.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "ending", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                found.update((text.as_py() or b"").split())
+                if len(found) > max_words:
+                    yield counted(found)
+                    found = Counter()
+        yield counted(found)
+
+    return texts.select("text").mapInArrow(count, "word binary, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
 def pseudo_likelihoods(
@@ -112,17 +138,34 @@ def pseudo_likelihoods(
 ) -> DataFrame:
     """Sum of the log-probabilities of each text's words, each given the words on both sides.
 
-    The vocabulary comes from counts over all texts of ``docs`` (doc_id, text). The
-    network is first trained on at most ``warm_up`` texts. From there each task trains
+    Words are split at ASCII white space and in lower case. The most frequent ones of all
+    texts of ``docs`` (doc_id, text) are tokens of their own: ``frequent`` of them, or the
+    fourth root of the number of words if that is more. The others share a token by their
+    ending. A network gives the probability of a token in its place, and counts of every
+    word in all texts give the probability of the word among those of its token.
+
+    The network is first trained on at most ``warm_up`` texts. From there each task trains
     it on all texts of its partition, and the mean of all tasks' networks, weighted by
-    their words, scores every text. Only that mean, of fixed size, reaches the driver.
+    their words, scores every text. Only that mean and the frequent words reach the
+    driver; the counts stay a table and are joined by word.
 
     Returns per row doc_id, n_tokens, log_likelihood and mean_log_likelihood, which is
     null for texts without words; their log_likelihood is 0. A null text has no words.
     Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    vocabulary, tokens = frequent_words(docs, frequent), 1 + frequent + endings
+    texts = docs.select("doc_id", F.lower("text").cast("binary").alias("text"))
+    counts = stage(word_counts(texts), "word-counts")
+    shared = np.zeros(endings)
+    for r in counts.groupBy((F.col("ending") % endings).alias("ending")).agg(F.sum("n").alias("n")).collect():
+        shared[r["ending"]] = r["n"]
+    top = counts.orderBy(F.desc("n"), "word").limit(max(frequent, int(shared.sum() ** 0.25))).collect()
+    for r in top:
+        shared[r["ending"] % endings] -= r["n"]
+    vocabulary = [bytes(r["word"]) for r in top]
+    own, tokens = 1 + len(vocabulary), 1 + len(vocabulary) + endings
+    # What a word's token takes from the log of the word's count; frequent words are alone in theirs.
+    log_shared = np.concatenate([np.zeros(own), np.log(np.maximum(shared, 1))])
+
     ids, start = WordIds(vocabulary, endings), WindowNetwork(tokens, width)
     first = texts.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(warm_up).select("text")
     encoded = [ids.encode(bytes(r["text"])) for r in first.toLocalIterator()]
@@ -147,18 +190,62 @@ def pseudo_likelihoods(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, network = WordIds(vocabulary, endings), WindowNetwork(tokens, width, final)
+        rows, places, positions, size = [], [], Positions(), 0
+
+        def scored() -> pa.RecordBatch:
+            token = np.fromiter(map(ids.__getitem__, positions), np.int64, len(positions))
+            sums = []
+            for at in range(0, len(places), 500):
+                encoded = [token[p] for p in places[at : at + 500]]
+                context, target = windows(encoded)
+                found = network.log_likelihoods(context, target) - log_shared[target]
+                total = np.concatenate([[0.0], np.cumsum(found, dtype=float)])
+                sums.append(np.diff(total[np.cumsum([0, *map(len, encoded)])]))
+            rare = np.flatnonzero(token >= own)
+            rank = np.full(len(token), len(rare), np.int32)  # frequent words share the place after the last rare one
+            rank[rare] = np.arange(len(rare))
+            words = list(positions)
+            columns = {
+                "doc_ids": pa.array([rows], pa.list_(pa.int64())),
+                "sizes": pa.array([[len(p) for p in places]], pa.list_(pa.int64())),
+                "sums": pa.array([np.concatenate(sums)], pa.list_(pa.float64())),
+                "words": pa.array([[words[i] for i in rare]], pa.list_(pa.binary())),
+                "places": pa.array([rank[np.concatenate(places)].tobytes()], pa.binary()),
+            }
+            return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
         for batch in batches:
-            sums, sizes = [], []
-            for at in range(0, batch.num_rows, 500):
-                encoded = [ids.encode(t.as_py() or b"") for t in batch.column(1)[at : at + 500]]
-                found = network.log_likelihoods(*windows(encoded))
-                bounds = np.cumsum([0, *map(len, encoded)])
-                total = np.concatenate([[0.0], np.cumsum(found, dtype=float)])[bounds]
-                sums.append(np.diff(total))
-                sizes.append(np.diff(bounds))
-            if sums:
-                columns = [batch.column(0), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "log_likelihood"])
-
-    scored = texts.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = (text.as_py() or b"").split()
+                rows.append(doc_id)
+                places.append(np.fromiter(map(positions.__getitem__, words), np.int32, len(words)))
+                size += len(text.as_py() or b"") + 8
+                if size > CHUNK_BYTES:
+                    yield scored()
+                    rows, places, positions, size = [], [], Positions(), 0
+            if len(ids) > ids.max_words:
+                ids.clear()
+        if rows:
+            yield scored()
+
+    def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_ids, sizes, sums, places, found in zip(*batch.columns):
+                places = np.frombuffer(places.as_py(), np.int32)
+                log_counts = np.zeros(places.max(initial=0) + 1)
+                if found.is_valid and len(found):
+                    at, log_n = (found.values.field(n).to_numpy(zero_copy_only=False) for n in ("at", "log_n"))
+                    log_counts = np.zeros(max(len(log_counts), at.max() + 1))
+                    log_counts[at] = log_n
+                total = np.concatenate([[0.0], np.cumsum(log_counts[places])])
+                sizes = sizes.values.to_numpy()
+                sums = sums.values.to_numpy() + np.diff(total[np.concatenate([[0], np.cumsum(sizes)])])
+                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(sizes), pa.array(sums)], names=["doc_id", "n_tokens", "log_likelihood"])
+
+    schema = "doc_ids array<long>, sizes array<long>, sums array<double>, words array<binary>, places binary"
+    chunks = stage(texts.mapInArrow(score, schema).withColumn("chunk", F.monotonically_increasing_id()), "scored-texts")
+    words = chunks.select("chunk", F.posexplode("words").alias("at", "word"))
+    found = words.join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("at", F.ln("n").alias("log_n"))).alias("found"))
+    joined = chunks.join(found, "chunk", "left").select("doc_ids", "sizes", "sums", "places", "found")
+    scored = joined.mapInArrow(add_counts, "doc_id long, n_tokens long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))

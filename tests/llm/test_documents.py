@@ -147,3 +147,10 @@ def test_learned_stems_tell_rare_from_recurring_words(spark):
     toxic = [(f"w{c} glorb{endings[i % 6]} {c * 4} glorb{endings[(i + 1) % 6]} {c * 5} vexo", 1) for i, c in enumerate("abcdefghijkl")]
     clean = [(f"{c * 4} glorb{endings[i % 6]} {c * 5}", 0) for i, c in enumerate("abcdefghijkl")]
     assert learn_stems(spark.createDataFrame(toxic + clean, "text string, label int")) == (["vexo"], ["glorb"])
+
+
+def test_words_of_one_ending_score_by_their_own_counts(spark):
+    rows = [(i, f"the big {'bat' if i < 5 else 'cat'} sat down") for i in range(55)]
+    found = {r.doc_id: r for r in pseudo_likelihoods(spark.createDataFrame(rows, "doc_id long, text string"), frequent=4).collect()}
+    assert len(found) == 55 and found[0].n_tokens == 5
+    assert found[9].log_likelihood - found[0].log_likelihood == pytest.approx(np.log(50 / 5), abs=1e-4)
