@@ -20,6 +20,7 @@ BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 PIECE = "anchor long, content long, lead int, starts int"
+RUN = "anchor long, content long, a long, b long"
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -164,45 +165,44 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return edges - [0, 1]
 
 
-def _split_hot_anchors(pieces: DataFrame, length: int, max_group: int) -> DataFrame:
-    """Give pieces of very frequent anchors longer ones, until no anchor has more than ``max_group`` different pieces.
+def _split_hot_anchors(pieces: DataFrame, length: int, max_group: int) -> tuple[DataFrame, DataFrame | None]:
+    """Pieces of anchors with at most ``max_group`` different pieces, and the repeated runs of all others.
 
-    Pieces are halved by the distance of their starts from the anchor. The strings that
-    begin in one half have a longer part in common, which becomes the anchor of that half.
-    When a half has come down to one distance, this part is the whole string, and all
-    pieces with that anchor are equal, so the splitting ends.
+    The strings of a very frequent anchor are counted by their hashes, first within each
+    task, so its pieces never meet in one place. Runs have anchor, content, a and b, the
+    first and last start in the piece; without frequent anchors there is no such table.
     """
-    width = length - GRAM + 1
-    pieces = pieces.withColumn("cut", F.lit(0)).withColumn("from", F.col("lead") - F.col("starts") + 1)
-    done = None
-    while True:
-        hot = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_group).select("anchor")
-        if width == 1 or hot.isEmpty():
-            return pieces if done is None else done.unionByName(pieces)
-        cool = pieces.join(hot, "anchor", "left_anti")
-        done = cool if done is None else done.unionByName(cool)
-        width = (width + 1) // 2
-        # Distances from the anchor, from .. lead, in classes of equal width.
-        classes = F.sequence(F.floor(F.col("from") / width).cast("int"), F.floor(F.col("lead") / width).cast("int"))
-        split = pieces.join(hot, "anchor", "left_semi").withColumn("class", F.explode(classes))
-        high = F.least(F.col("lead"), F.col("class") * width + width - 1)
-        low = F.greatest(F.col("from"), F.col("class") * width)
-        skip = F.col("lead") - high
-        core = F.substring("piece", F.col("lead") - F.col("class") * width + 1, F.lit(length - width + 1))
-        pieces = stage(
-            split.select(
-                F.xxhash64("anchor", "class", core).alias("anchor"),
-                "content",
-                high.alias("lead"),
-                (high - low + 1).alias("starts"),
-                "copies",
-                F.substring("piece", skip + 1, high - low + length).alias("piece"),
-                (F.col("cut") + skip).alias("cut"),
-                low.alias("from"),
-                "whole_anchor",
-            ),
-            "split-pieces",
-        )
+    hot = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_group).select("anchor")
+    hot = stage(hot, "hot-anchors")
+    if hot.isEmpty():
+        return pieces, None
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                starts = part.column(2).to_numpy()
+                found = [xxhash.xxh64_intdigest(piece[i : i + length]) for piece, n in zip(part.column(4).to_pylist(), starts) for i in range(n)]
+                columns = [np.repeat(part.column(i).to_numpy(), starts) for i in (0, 1, 3)]
+                start = np.concatenate([np.arange(n, dtype=np.int32) for n in starts])
+                arrays = [*columns, start, np.array(found, np.uint64).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["anchor", "content", "copies", "start", "string"])
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for anchor, content, starts in zip(*(c.to_pylist() for c in batch.columns)):
+                flags = np.zeros(max(starts) + 1, bool)
+                flags[starts] = True
+                out += [(anchor, content, a, b) for a, b in _runs(flags).tolist()]
+            columns = list(zip(*out)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["anchor", "content", "a", "b"])
+
+    frequent = pieces.join(hot, "anchor", "left_semi").select("anchor", "content", "starts", "copies", "piece")
+    strings = stage(frequent.mapInArrow(hashes, "anchor long, content long, copies long, start int, string long"), "strings")
+    again = stage(strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "repeated-strings")
+    starts = strings.join(again, "string", "left_semi").groupBy("anchor", "content").agg(F.collect_list("start").alias("starts"))
+    return pieces.join(hot, "anchor", "left_anti"), starts.mapInArrow(join_runs, RUN)
 
 
 def repeated_spans(docs: DataFrame, length: int, max_group: int = 4000) -> DataFrame:
@@ -245,8 +245,7 @@ def repeated_spans(docs: DataFrame, length: int, max_group: int = 4000) -> DataF
 
     texts = long_enough.join(wanted, ["document", "digest"]).select("body", "wanted")
     pieces = stage(texts.mapInArrow(cut, f"{PIECE}, copies long, piece binary"), "pieces")
-    # Splitting changes an anchor, so the first one is kept to find the documents again.
-    pieces = _split_hot_anchors(pieces.withColumn("whole_anchor", F.col("anchor")), length, max_group)
+    pieces, hot_runs = _split_hot_anchors(pieces, length, max_group)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size, last = [], 0, None
@@ -262,12 +261,14 @@ def repeated_spans(docs: DataFrame, length: int, max_group: int = 4000) -> DataF
 
     def compared(block: list[tuple]) -> pa.RecordBatch:
         found = repeated_starts([(row[5], row[2], row[3], row[4]) for row in block], length)
-        out = [(row[6], row[1], row[7] + a, row[7] + b) for row, flags in zip(block, found) for a, b in _runs(flags).tolist()]
+        out = [(row[0], row[1], a, b) for row, flags in zip(block, found) for a, b in _runs(flags).tolist()]
         columns = list(zip(*out)) or [()] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["anchor", "content", "a", "b"])
 
-    dealt = pieces.select("anchor", "content", "lead", "starts", "copies", "piece", "whole_anchor", "cut")
-    runs = dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "anchor long, content long, a long, b long")
+    dealt = pieces.select("anchor", "content", "lead", "starts", "copies", "piece")
+    runs = dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, RUN)
+    if hot_runs is not None:
+        runs = runs.unionByName(hot_runs)
     spans = marks.join(runs, ["anchor", "content"]).select(
         "document", "digest", (F.col("first") + F.col("a")).alias("begin"), (F.col("first") + F.col("b") + length).alias("end")
     )
