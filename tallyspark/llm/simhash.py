@@ -36,16 +36,20 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and the fingerprint of each text, as a signed 64-bit integer."""
+    """doc_id, a digest and the fingerprint of each text, both as signed 64-bit integers."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py() or b"", shingle_words) for text in batch.column(1)]
+            found = [fingerprint(text.as_py() or b"", shingle_words) for text in batch.column(2)]
             signed = np.array(found, dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed)], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(signed)], names=["doc_id", "digest", "fingerprint"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(compute, "doc_id long, fingerprint long")
+    texts = docs.select("doc_id", _digest().alias("digest"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(compute, "doc_id long, digest long, fingerprint long")
+
+
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -97,6 +101,14 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     ).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
 
 
+def _components(hashed: DataFrame, max_bits: int) -> DataFrame:
+    """fingerprint, first_id (its smallest doc_id) and component of each different fingerprint."""
+    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(similar_fingerprints(distinct.select("fingerprint"), max_bits))
+    linked = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
+    return linked.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by at most ``max_bits`` differing bits.
 
@@ -107,22 +119,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     linked like any other. Repeated rows stay; other columns are ignored.
     """
     hashed = stage(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(similar_fingerprints(distinct.select("fingerprint"), max_bits))
-    lowest = (
-        distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
-        .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    )
+    lowest = _components(hashed, max_bits)
     ids = lowest.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lowest.join(ids, "component").select("fingerprint", "component_id")
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep the row with the smallest doc_id of each group, with all columns of ``docs``.
+    """Keep one row of each group, the one with the smallest doc_id, with all columns of ``docs``.
 
-    Of repeated rows with that doc_id all stay. Rows without a doc_id stay too.
+    Rows are told apart by doc_id and text, so a row without a doc_id stays only if its
+    group has no other. Of rows that are equal in both, any one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    surplus = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti")
+    hashed = stage(fingerprints(docs, shingle_words), "fingerprints")
+    rows = hashed.groupBy("fingerprint", "doc_id", "digest").agg(F.count(F.lit(1)).alias("n"))
+    rows = stage(rows.join(_components(hashed, max_bits).select("fingerprint", "component"), "fingerprint"), "different-rows")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    best = rows.groupBy("component").agg(F.min(row).alias("best"), F.sum("n").alias("size")).where("size > 1")
+    # Written on its own, so the join below deals both sides anew and can split a very large group.
+    best = stage(best, "first-rows")
+    # Rows that go, and such that stay but occur more than once.
+    marked = rows.join(best, "component").select("doc_id", "digest", "n", row.eqNullSafe(F.col("best")).alias("stays"))
+    marked = stage(marked.where("NOT stays OR n > 1").select(F.col("doc_id").alias("id"), F.col("digest").alias("mark"), "stays"), "copies")
+    keyed = docs.select(F.struct("*").alias("document"), "doc_id", _digest().alias("digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("mark"))
+    repeated = keyed.join(marked.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "digest"])
+    return keyed.join(marked, same, "left_anti").unionByName(repeated).select("document.*")
