@@ -5,41 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.storage import stage
+
 SEED = 20_011
 MAX_COPIES = 64
+MAX_RATE = MAX_COPIES / 4  # of one draw; higher rates are the sum of several
 
 
-def temperature_weights(docs: DataFrame, power: float = 0.5, max_sources: int = 1000) -> dict[str | None, float]:
-    """Target weight of each source: its share of all characters raised to ``power``, scaled to sum to 1.
+def temperature_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
+    """source and weight: each source's share of all characters raised to ``power``, scaled to sum to 1.
 
-    A power below 1 flattens the mix. The ``max_sources`` largest sources have a
-    weight of their own; what lies beyond them keeps a rate of one copy.
+    A power below 1 flattens the mix. Sources without text are left out.
     """
-    sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size"))
-    rows = sizes.where("size > 0").orderBy(F.desc("size"), F.asc_nulls_first("source")).limit(max_sources).collect()
-    total = sum(r["size"] ** power for r in rows)
-    return {r["source"]: r["size"] ** power / total for r in rows}
+    sizes = stage(_sizes(docs).withColumn("weight", F.pow("size", F.lit(power))), "source-weights")
+    total = sizes.agg(F.sum("weight")).first()[0]
+    return sizes.select("source", (F.col("weight") / F.lit(total)).alias("weight"))
+
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    return docs.groupBy("source").agg(F.sum(F.length("text")).alias("size")).where("size > 0")
 
-def repetition_rates(docs: DataFrame, weights: dict[str | None, float], growth: float = 1.0, most: float = 16.0) -> dict[str | None, float]:
-    """Mean number of copies of a document of each source in ``weights``.
+
+def repetition_rates(docs: DataFrame, weights: DataFrame, growth: float = 1.0) -> DataFrame:
+    """source and rate, the mean number of copies of its documents, for each source in ``weights`` (source, weight).
 
     With these rates the mix has ``growth`` times the characters that these
-    sources have now, divided by ``weights``. A source too small to reach its weight is
-    repeated ``most`` times on average. Sources without text are left out.
+    sources have now, divided by ``weights``. Sources without text are left out.
+    """
+    wanted = weights.select(F.col("source").alias("name"), "weight")
+    sizes = stage(_sizes(docs).join(wanted, F.col("source").eqNullSafe(F.col("name"))).drop("name"), "source-sizes")
+    total, share = sizes.agg(F.sum("size"), F.sum("weight")).first()
+    rate = F.lit(growth) * F.lit(total) * F.col("weight") / F.lit(share) / F.col("size")
+    return stage(sizes.select("source", rate.alias("rate")), "source-rates")
+
+
+def poisson_copies(rate: Column, uniform: Column) -> Column:
+    """The Poisson count whose cumulative probability first exceeds ``uniform``, a number from 0 to 1.
+
+    ``rate`` is at most MAX_RATE.
     """
-    named = [s for s in weights if s is not None]
-    wanted = F.col("source").isin(named) | (F.col("source").isNull() if None in weights else F.lit(False))
-    sizes = docs.where(wanted).groupBy("source").agg(F.sum(F.length("text")).alias("size"))
-    size = {r["source"]: r["size"] for r in sizes.collect() if r["size"]}
-    total, share = sum(size.values()), sum(weights[s] for s in size)
-    return {s: min(most, growth * total * weights[s] / share / n) for s, n in size.items()}
-
-
-def poisson_copies(rate: Column, uniform: Column, max_rate: float) -> Column:
-    """The Poisson count whose cumulative probability first exceeds ``uniform``, a number from 0 to 1."""
-    if max_rate > MAX_COPIES / 4:
-        raise ValueError(f"a source would be repeated {max_rate:.1f} times on average; {MAX_COPIES // 4} is the most")
     steps = F.aggregate(
         F.sequence(F.lit(1), F.lit(MAX_COPIES)),
         F.struct(
@@ -56,29 +60,29 @@ def poisson_copies(rate: Column, uniform: Column, max_rate: float) -> Column:
     return steps["n"]
 
 
-def mix_sources(docs: DataFrame, rates: dict[str | None, float], seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, rates: DataFrame | dict[str | None, float], seed: int = SEED) -> DataFrame:
     """Repeat each document by a Poisson count with its source's mean rate, in a global random order.
 
-    The count comes from a hash of doc_id and ``seed``, so a rerun gives the same mix. Sources missing from ``rates`` have a rate of one. The result has all
-    columns of ``docs``; a document with count zero is absent, which is how a source
-    shrinks. Null sources are a source like any other; rows with the
-    same doc_id get the same count. Rows are dealt by hash to shuffle partitions and
+    ``rates`` has source and rate, once per source. The count comes from hashes of doc_id
+    and ``seed``, so a rerun gives the same mix. Sources missing from ``rates`` have a rate
+    of one. The result has all columns of ``docs``; a document with count zero is absent,
+    which is how a source shrinks. Null sources are a source like any other; rows with the
+    same doc_id and rate get the same count. Rows are dealt by hash to shuffle partitions and
     sorted by hash within, so neither a large source nor a popular document gathers
     in one task.
     """
-    if not rates:
-        return docs
-    named = [x for s, r in rates.items() if s is not None for x in (F.lit(s), F.lit(float(r)))]
-    rate = F.lit(1.0)
-    if named:
-        rate = F.coalesce(F.element_at(F.create_map(*named), F.col("source")), rate)
-    if None in rates:
-        rate = F.when(F.col("source").isNull(), float(rates[None])).otherwise(rate)
-    uniform = (F.xxhash64("doc_id", F.lit(seed)).cast("double") / 2.0**64) + 0.5
-    copies = docs.select(
-        F.struct("*").alias("document"),
-        F.explode(F.sequence(F.lit(0), poisson_copies(rate, uniform, max(rates.values())))).alias("copy"),
-    ).where("copy > 0")
+    if isinstance(rates, dict):
+        rates = docs.sparkSession.createDataFrame([(s, float(r)) for s, r in rates.items()], "source string, rate double")
+    rated = docs.select(F.struct("*").alias("document")).join(
+        rates.select("source", "rate"), F.col("document.source").eqNullSafe(F.col("source")), "left"
+    )
+    rate = F.coalesce("rate", F.lit(1.0))
+    draws = F.greatest(F.ceil(rate / MAX_RATE), F.lit(1)).cast("int")
+    uniform = lambda *keys: (F.xxhash64("document.doc_id", *keys, F.lit(seed)).cast("double") / 2.0**64) + 0.5
+    first = poisson_copies(rate / draws, uniform())
+    others = F.transform(F.sequence(F.lit(2), draws), lambda k: poisson_copies(rate / draws, uniform(k)))
+    count = first + F.when(draws > 1, F.aggregate(others, F.lit(0), lambda total, n: total + n)).otherwise(0)
+    copies = rated.select("document", F.explode(F.sequence(F.lit(0), count)).alias("copy")).where("copy > 0")
     order = F.xxhash64("document.doc_id", "copy", F.lit(seed + 1))
     ordered = copies.withColumn("order", order)
     return ordered.repartition("order").sortWithinPartitions("order").select("document.*")

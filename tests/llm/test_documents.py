@@ -126,11 +126,18 @@ def test_odd_rows_give_results_everywhere(docs, empty, labels):
         assert result.isEmpty()
 
 
-def test_a_tiny_source_is_repeated_a_bounded_number_of_times(spark):
+def test_a_tiny_source_is_repeated_until_it_has_its_weight(spark):
     docs = spark.createDataFrame([(1, "x" * 1_000_000, "large"), (2, "y", "tiny"), (3, None, None)], "doc_id long, text string, source string")
     rates = repetition_rates(docs, temperature_weights(docs))
-    assert rates["tiny"] == 16 and rates["large"] < 1.01
-    assert mix_sources(docs, rates).where("source = 'tiny'").count() > 1
+    rate = {r.source: r.rate for r in rates.collect()}
+    assert rate["tiny"] == pytest.approx(1_000_001 / 1001) and rate["large"] < 1.01
+    assert abs(mix_sources(docs, rates).where("source = 'tiny'").count() - 999) < 160
+
+
+def test_every_source_has_a_weight(spark):
+    docs = spark.range(1500).selectExpr("id AS doc_id", "'x' AS text", "string(id) AS source")
+    weights = temperature_weights(docs)
+    assert weights.count() == 1500 and weights.agg(F.sum("weight")).first()[0] == pytest.approx(1)
 
 
 def test_recurring_stems_count_only_beyond_chance():
