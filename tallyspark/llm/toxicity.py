@@ -21,7 +21,6 @@ REPORTING = {"said", "says", "quote", "quoted", "called", "wrote", "word", "term
 ADDRESSING = {"you", "your", "you're", "u", "du", "dich", "dein", "tu", "toi", "vous", "usted", "eres"}
 QUOTES = "\"“”„«»"
 WORD_OR_QUOTE = re.compile(rf"[{QUOTES}]|[^\W\d_][\w']*")
-BLANK_MARKS = bytes(32 if b < 128 and not chr(b).isalnum() and b != 39 else b for b in range(256))
 FEATURES = ["plain", "misspelled", "quoted", "addressed", "recurring"]
 # Where no label says otherwise: what one hit of each kind adds to the log-odds, and their start.
 PRIOR_WEIGHTS, PRIOR_BIAS = np.array([5.0, 1.0, 0.5, 1.0, 3.0]), -3.0
@@ -96,27 +95,29 @@ class HitCounter:
 
     def __init__(self, stems: list[str], recurring: list[str] = (), window: int = 6, max_words: int = 1_000_000):
         self.lexicon, self.window, self.max_words = FuzzyStems(stems), window, max_words
-        self.recurring = tuple(s.encode() for s in recurring)
-        self.harmless: set[bytes] = set()
-        self.hits: dict[bytes, int] = {}
+        self.recurring = tuple(recurring)
+        self.harmless: set[str] = set()
+        self.hits: dict[str, int] = {}
 
     def count(self, text: str) -> list[int]:
         if len(self.harmless) > self.max_words:
             self.harmless.clear()
-        every = text.lower().encode().translate(BLANK_MARKS).split()
+        every = WORD_OR_QUOTE.findall(text.lower())
         words = set(every)
         for word in words.difference(self.harmless):
             if word not in self.hits:
-                edits = self.lexicon.edits(word.decode("utf-8", "replace"))
+                edits = self.lexicon.edits(word)
                 if edits is None:
                     self.harmless.add(word)
                 else:
                     self.hits[word] = edits
         counts = [0] * len(FEATURES)
         if not self.hits.keys().isdisjoint(words):
-            counts = self._in_context(WORD_OR_QUOTE.findall(text.lower()))
+            counts = self._in_context(every)
         if self.recurring:
-            counts[4] = max(0, sum(w.startswith(self.recurring) for w in words) - 1 - len(every) // CHANCE_WORDS)
+            different = sum(w.startswith(self.recurring) for w in words)
+            if different > 1:
+                counts[4] = max(0, different - 1 - sum(w not in QUOTES for w in every) // CHANCE_WORDS)
         return counts
 
     def _in_context(self, words: list[str]) -> list[int]:
@@ -125,7 +126,7 @@ class HitCounter:
             if word in QUOTES:
                 open_quote = not open_quote
                 continue
-            edits = self.hits.get(word.encode())
+            edits = self.hits.get(word)
             if edits is None:
                 continue
             before, after = words[max(0, i - self.window) : i], words[i + 1 : i + 1 + self.window]
