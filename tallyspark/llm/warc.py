@@ -19,32 +19,32 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 CRLF = "\r\n"
 
 
-def revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """page_id and refers_to of each page whose payload is stored with another page.
+def repeated_payloads(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
+    """digest and size of each payload of several ``pages`` (page_id, digest, size), and holder, the page that stores it.
 
-    Of pages with equal payloads of at least ``min_bytes`` bytes, the one with the
-    largest page_id holds the payload. Only digests are shuffled.
+    The holder is the largest page_id; payloads of pages without an id only have none.
+    Payloads of less than ``min_bytes`` bytes are left out.
     """
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    headers = pages.select("page_id", F.octet_length(payload).alias("size"), F.sha1(payload.cast("binary")).alias("digest"))
-    headers = headers.where(F.col("size") >= min_bytes)
-    originals = headers.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    repeated = originals.where("n > 1").drop("n")
-    return headers.join(repeated, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "refers_to")
+    large = pages.where(F.col("size") >= min_bytes)
+    originals = large.groupBy("digest", "size").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
+    return originals.where("n > 1 AND holder IS NOT NULL").drop("n")
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, records_per_file: int = 4000) -> None:
     """Write one WARC/1.1 record for each page of ``pages`` (page_id, url, html) into new gzip files in ``path``.
 
     The payload is the html in UTF-8, empty if null. A repeated payload is written once,
-    and the other pages get revisit records that refer to it. Files are written by
+    and the other pages get revisit records that refer to it. Rows that repeat both the
+    page_id and the payload of its holder are stored as they are, and so are payloads
+    that only pages without an id have; such pages get a random record id. Files are written by
     Spark's text writer, whose line separator is the end of a record, so a failed task
     leaves no half archive. Other columns are ignored.
     """
     shown = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7F]", "").alias("url"), "html")
-    resolved = shown.join(revisits(pages, min_bytes), "page_id", "left")
     payload = F.coalesce(F.col("html"), F.lit(""))
-    again = F.col("refers_to").isNotNull()
+    shown = shown.withColumns({"size": F.octet_length(payload), "digest": F.sha1(payload.cast("binary"))})
+    resolved = shown.join(repeated_payloads(shown, min_bytes), ["digest", "size"], "left")
+    again = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.octet_length(payload),
@@ -55,11 +55,11 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, records_p
     record = F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
         header("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        header("WARC-Record-ID", record_id(F.col("page_id"))),
+        header("WARC-Record-ID", F.coalesce(record_id(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         header("WARC-Date", F.date_format(F.to_utc_timestamp(F.now(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(header("WARC-Target-URI", F.col("url")), F.lit("")),
-        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(payload.cast("binary")))),
-        F.when(again, F.concat(header("WARC-Refers-To", record_id(F.col("refers_to"))), header("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
+        header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        F.when(again, F.concat(header("WARC-Refers-To", record_id(F.col("holder"))), header("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
         header("Content-Type", F.lit("application/http;msgtype=response")),
         header("Content-Length", F.octet_length(http) + F.when(again, 0).otherwise(F.octet_length(payload))),
         F.lit(CRLF),
@@ -105,8 +105,9 @@ def _header(stream: gzip.GzipFile) -> dict[str, str]:
     return fields
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.strip("<>").removeprefix(ID_PREFIX))
+def _page(record_id: str) -> int | None:
+    name = record_id.strip("<>")
+    return int(name.removeprefix(ID_PREFIX)) if name.startswith(ID_PREFIX) else None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

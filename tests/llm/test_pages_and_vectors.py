@@ -25,6 +25,16 @@ def test_archives_store_a_payload_once(spark, scratch_dir):
         assert found[page_id].record_type == "response" and bytes(found[page_id].payload) == (html or "").encode()
 
 
+def test_archives_keep_every_payload_of_repeated_and_missing_ids(spark, scratch_dir):
+    a, b, c = "a" * 1200, "b" * 1200, "c" * 1200
+    rows = [(7, a), (7, b), (9, a), (3, a), (3, a), (None, c), (None, a)]
+    path = os.path.join(scratch_dir, "warc")
+    write_archives(spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'u' AS url", "html"), path)
+    found = [(r.page_id, r.refers_to, r.payload and bytes(r.payload).decode()) for r in read_archives(spark, path).collect()]
+    want = [(7, 9, None), (7, None, b), (9, None, a), (3, 9, None), (3, 9, None), (None, None, c), (None, 9, None)]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     random = np.random.default_rng(1)
     vectors = random.standard_normal((150, 8)).round(1).tolist()
