@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.likelihood import pseudo_likelihoods
+from tallyspark.llm.lines import drop_shared_lines
 from tallyspark.llm.mixing import mix_sources, repetition_rates, temperature_weights
+from tallyspark.llm.negatives import hard_negatives
 from tallyspark.llm.neighbours import nearest_neighbours
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.quality_classifier import quality_scores
@@ -17,7 +19,9 @@ from tallyspark.llm.repeats import remove_repeats
 from tallyspark.llm.simhash import near_duplicate_groups
 from tallyspark.llm.storage import new_folder
 from tallyspark.llm.toxicity import toxicity_scores
+from tallyspark.llm.vectors import complete, whole_steps
 from tallyspark.llm.warc import read_archives, write_archives
+from tallyspark.llm.whitening import whiten
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
@@ -114,3 +118,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each document's words follow from their neighbours, by a model of the whole corpus."""
     return pseudo_likelihoods(table(spark, tables_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with every seventh label put off by one as noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    known = complete(table(spark, tables_dir, "embeddings").where("label IS NOT NULL"), "embedding")
+    vectors = known.select("vec_id", label.alias("label"), whole_steps("embedding", 256).alias("vector"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading components, in steps of 1/1024."""
+    vectors = complete(table(spark, tables_dir, "embeddings"), "embedding")
+    return whiten(vectors.select("vec_id", whole_steps("embedding", 1024, 100_000).alias("vector")))
+
+
+def shared_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because a later one holds them, and a checksum of the lines that stay."""
+    kept = drop_shared_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("source_row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
