@@ -2,11 +2,10 @@
 
 Counting every pair of distinct words in every document grows with the square
 of the vocabulary of a document, so the exact top k is found with pruning
-instead. A pair can occur in no more documents than its rarer word, so once the
-k-th best pair among the m most frequent words occurs in more documents than any
-other word does, no pair with another word can reach the list. The search
-starts with few words and widens the set until that bound holds (or every word
-is included), so the answer is exact; only pairs of frequent words are ever formed.
+instead. A pair can occur in no more documents than its rarer word. So the k-th best
+pair among a few frequent words gives a bound: only words found in at least as
+many documents can form a pair of the list. A second count over exactly those words
+gives the answer; only pairs of frequent words are ever formed.
 """
 
 from __future__ import annotations
@@ -44,13 +43,15 @@ def top_cooccurring_pairs(spark: SparkSession, lines: DataFrame, k: int = TOP, s
     """The k ordered pairs (A != B) found together in the most documents, position 1..k."""
     words = lines.select(F.explode(F.array_distinct(tx.tokens("text"))).alias("word"))
     doc_freq = cut_lineage(words.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
-    n_words = doc_freq.count()
-    m = start_words
+    n_words, m = doc_freq.count(), start_words
     while True:
         frequent = cut_lineage(doc_freq.orderBy(F.col("df").desc(), "word").limit(m))
         best = cut_lineage(top_k(cooccurrence_counts(lines, frequent), _order(), k))
-        rarest = frequent.agg(F.min("df")).first()[0]
         pairs = best.agg(F.count(F.lit(1)).alias("n"), F.min("n_docs").alias("kth")).first()
-        if m >= n_words or (pairs["n"] >= k and pairs["kth"] > rarest):
-            return best.select("position", "word_a", "word_b", "n_docs")
+        if m >= n_words or pairs["n"] >= k:
+            break
         m *= GROWTH
+    needed = doc_freq.where(F.col("df") >= (pairs["kth"] or 0))
+    if m < n_words and needed.count() > m:
+        best = top_k(cooccurrence_counts(lines, needed), _order(), k)
+    return best.select("position", "word_a", "word_b", "n_docs")

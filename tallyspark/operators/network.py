@@ -27,10 +27,11 @@ def route_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = records.where(
         not_header("year") & F.col("origin").isNotNull() & F.col("dest").isNotNull() & (F.col("origin") != F.col("dest"))
     )
-    w = rows.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+    # One scan of the flights; everything below is as small as the route network.
+    w = cut_lineage(rows.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(F.count(F.lit(1)).alias("w")))
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
     edges = w.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    codes = rows.select(F.col("origin").alias("airport")).union(rows.select(F.col("dest").alias("airport"))).distinct()
+    codes = w.select(F.col("src").alias("airport")).union(w.select("dst")).distinct()
     nodes = codes.join(out.select(F.col("src").alias("airport"), F.lit(False).alias("has_out")), "airport", "left")
     nodes = nodes.select("airport", F.col("has_out").isNull().alias("dangling"))
     return edges, nodes

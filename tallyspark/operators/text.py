@@ -275,10 +275,11 @@ def heavy_pairs(lines: DataFrame, support: float = 0.00095, tracked: int = 100_0
     return heavy.select(words[0].alias("word_a"), words[1].alias("word_b"), F.col("count").alias("est_count"))
 
 
-def next_word_model(lines: DataFrame, held_out: int = 10) -> DataFrame:
+def word_followers(lines: DataFrame, held_out: int = 10) -> DataFrame:
     """The word that most often follows each word, learned and tested in one pass.
 
-    Rows whose doc_id is divisible by ``held_out`` only test the predictions.
+    Rows whose doc_id is divisible by ``held_out`` only test the predictions. Words that
+    start pairs only there have a null next_word, and none of their pairs is correct.
     """
     tested = (F.col("doc_id") % held_out == 0).cast("int").alias("tested")
     pairs = lines.select(tested, F.inline(tx.adjacent_pairs(tx.tokens("text"))))
@@ -286,16 +287,22 @@ def next_word_model(lines: DataFrame, held_out: int = 10) -> DataFrame:
     # The smallest negative count wins, then the smallest word.
     best = F.min(F.struct((-F.col("n_train")).alias("n"), F.col("word_b").alias("next"), "n_test")).alias("best")
     words = counts.groupBy(F.col("word_a").alias("word")).agg(best, F.sum("n_train").alias("n_train"), F.sum("n_test").alias("n_test"))
-    return words.where("n_train > 0").select(
-        "word", F.col("best.next").alias("next_word"), "n_train", (-F.col("best.n")).alias("n_next"), "n_test", F.col("best.n_test").alias("n_correct")
+    known = lambda value, otherwise: F.when(F.col("n_train") > 0, F.col(value)).otherwise(otherwise)
+    return words.select(
+        "word", known("best.next", None).alias("next_word"), "n_train", (-F.col("best.n")).alias("n_next"), "n_test", known("best.n_test", 0).alias("n_correct")
     )
 
 
+def next_word_model(lines: DataFrame, held_out: int = 10) -> DataFrame:
+    """``word_followers`` for the words that were seen in training."""
+    return word_followers(lines, held_out).where("n_train > 0")
+
+
 def document_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
     """The k words of each document with the highest term frequency times inverse document frequency."""
-    counts = tokenize_corpus(lines).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n_occurrences"))
-    n_docs = lines.where(F.size(tx.tokens("text")) > 0).count()
-    spread = word_document_frequency(lines).select("word", F.log(F.lit(float(n_docs)) / F.col("n_docs")).alias("rarity"))
+    counts = cut_lineage(tokenize_corpus(lines).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n_occurrences")))
+    n_docs = counts.select("doc_id").distinct().count()
+    spread = counts.groupBy("word").agg(F.log(F.lit(float(n_docs)) / F.count(F.lit(1))).alias("rarity"))
     scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n_occurrences") * F.col("rarity"), 6))
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
     ranked = scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,8 +25,6 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        # Checkpointed intermediate tables are removed once nothing refers to them.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -46,19 +46,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder in ``parent``, which is deleted when the application ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/{label}-{uuid.uuid4().hex}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return path.toString()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` and start a fresh plan from it.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, which
-    survives the loss of executors. Without one, the rows are cached; the plan
-    keeps its length, and lost blocks are computed again.
+    The rows are written once as Parquet to the session's checkpoint folder, which survives
+    the loss of executors, so later steps read only the columns and rows that they need.
+    Without such a folder, the rows are cached; the plan keeps its length, and lost
+    blocks are computed again.
     """
-    if checkpoint_dir(df.sparkSession):
-        # Cached first, so writing the checkpoint does not compute the rows a second time.
-        cached = df.persist()
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
+    folder = checkpoint_dir(df.sparkSession)
+    if folder:
+        path = f"{new_folder(df.sparkSession, folder, 'rows')}/table"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     cached = df.persist()
     cached.count()
     return cached
