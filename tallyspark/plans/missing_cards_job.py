@@ -22,8 +22,14 @@ def missing_cards_lines(cards: DataFrame) -> DataFrame:
 
 
 def quarantine_invalid_cards(cards: DataFrame, quarantine_path: str) -> None:
-    """Append card lines with an unknown suit or a rank outside 1-13, with the problem, to a quarantine table."""
-    cd.invalid_cards(cards).write.mode("append").parquet(quarantine_path)
+    """Append card lines with an unknown suit or a rank outside 1-13, with the problem, to a quarantine table.
+
+    Decks that are in the table already are left out, so a job that is run again repeats nothing.
+    """
+    invalid, spark = cd.invalid_cards(cards), cards.sparkSession
+    if path_exists(spark, quarantine_path):
+        invalid = invalid.join(spark.read.parquet(quarantine_path).select("deck_id"), "deck_id", "left_anti").select(invalid.columns)
+    invalid.write.mode("append").parquet(quarantine_path)
 
 
 def run_missing_cards_job(

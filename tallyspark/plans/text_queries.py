@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import cooccurrence as co
+from tallyspark.operators import phrases as ph
 from tallyspark.operators import text as tx
 from tallyspark.sources.tables import wiki_lines
 
@@ -217,3 +218,8 @@ def next_word_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.document_keywords(_lines(spark, tables_dir))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest word sequences that at least ten documents share."""
+    return ph.frequent_phrases(_lines(spark, tables_dir))

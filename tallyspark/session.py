@@ -55,6 +55,11 @@ def new_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path.toString()
 
 
+def job_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for a job's output in the checkpoint folder, else in the warehouse; deleted when the application ends."""
+    return new_folder(spark, checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir"), label)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` and start a fresh plan from it.
 

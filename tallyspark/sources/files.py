@@ -52,6 +52,12 @@ def completed_writes(spark: SparkSession, parent: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in files.globStatus(markers) or []]
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``."""
+    files, target = _hadoop_path(spark, pattern)
+    return [found.getPath().toString() for found in files.globStatus(target) or []]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder; for callers that wrote it themselves."""
     files, folder = _hadoop_path(spark, path)
