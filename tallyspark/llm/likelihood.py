@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.samples import sample_by_hash
 from tallyspark.llm.storage import stage
 
 WINDOW = (-2, -1, 1, 2)
 EDGE = 0  # stands before the first and after the last word
 BATCH = 4096
-CHUNK_BYTES = 2 << 20  # of text whose words are looked up together
+CHUNK_BYTES = 4 << 20  # of text whose words are looked up together
 
 
 class WordIds(dict):
@@ -144,7 +145,7 @@ def pseudo_likelihoods(
     ending. A network gives the probability of a token in its place, and counts of every
     word in all texts give the probability of the word among those of its token.
 
-    The network is first trained on at most ``warm_up`` texts. From there each task trains
+    The network is first trained on about ``warm_up`` texts. From there each task trains
     it on all texts of its partition, and the mean of all tasks' networks, weighted by
     their words, scores every text. Only that mean and the frequent words reach the
     driver; the counts stay a table and are joined by word.
@@ -167,7 +168,7 @@ def pseudo_likelihoods(
     log_shared = np.concatenate([np.zeros(own), np.log(np.maximum(shared, 1))])
 
     ids, start = WordIds(vocabulary, endings), WindowNetwork(tokens, width)
-    first = texts.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(warm_up).select("text")
+    first = sample_by_hash(texts.where("text IS NOT NULL"), ["doc_id", "text"], warm_up).select("text")
     encoded = [ids.encode(bytes(r["text"])) for r in first.toLocalIterator()]
     for _ in range(3):
         start.train(*windows(encoded))
@@ -201,16 +202,19 @@ def pseudo_likelihoods(
                 found = network.log_likelihoods(context, target) - log_shared[target]
                 total = np.concatenate([[0.0], np.cumsum(found, dtype=float)])
                 sums.append(np.diff(total[np.cumsum([0, *map(len, encoded)])]))
+            # Frequent words are alone in their tokens, so only the places of the others are needed.
             rare = np.flatnonzero(token >= own)
-            rank = np.full(len(token), len(rare), np.int32)  # frequent words share the place after the last rare one
+            rank = np.full(len(token), -1, np.int32)
             rank[rare] = np.arange(len(rare))
-            words = list(positions)
+            ranks, words = [rank[p] for p in places], list(positions)
+            ranks = [r[r >= 0] for r in ranks]
             columns = {
                 "doc_ids": pa.array([rows], pa.list_(pa.int64())),
                 "sizes": pa.array([[len(p) for p in places]], pa.list_(pa.int64())),
+                "rare": pa.array([[len(r) for r in ranks]], pa.list_(pa.int64())),
                 "sums": pa.array([np.concatenate(sums)], pa.list_(pa.float64())),
                 "words": pa.array([[words[i] for i in rare]], pa.list_(pa.binary())),
-                "places": pa.array([rank[np.concatenate(places)].tobytes()], pa.binary()),
+                "places": pa.array([np.concatenate(ranks).tobytes()], pa.binary()),
             }
             return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
@@ -230,7 +234,7 @@ def pseudo_likelihoods(
 
     def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_ids, sizes, sums, places, found in zip(*batch.columns):
+            for doc_ids, sizes, rare, sums, places, found in zip(*batch.columns):
                 places = np.frombuffer(places.as_py(), np.int32)
                 log_counts = np.zeros(places.max(initial=0) + 1)
                 if found.is_valid and len(found):
@@ -238,14 +242,13 @@ def pseudo_likelihoods(
                     log_counts = np.zeros(max(len(log_counts), at.max() + 1))
                     log_counts[at] = log_n
                 total = np.concatenate([[0.0], np.cumsum(log_counts[places])])
-                sizes = sizes.values.to_numpy()
-                sums = sums.values.to_numpy() + np.diff(total[np.concatenate([[0], np.cumsum(sizes)])])
-                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(sizes), pa.array(sums)], names=["doc_id", "n_tokens", "log_likelihood"])
+                sums = sums.values.to_numpy() + np.diff(total[np.concatenate([[0], np.cumsum(rare.values.to_numpy())])])
+                yield pa.RecordBatch.from_arrays([doc_ids.values, sizes.values, pa.array(sums)], names=["doc_id", "n_tokens", "log_likelihood"])
 
-    schema = "doc_ids array<long>, sizes array<long>, sums array<double>, words array<binary>, places binary"
+    schema = "doc_ids array<long>, sizes array<long>, rare array<long>, sums array<double>, words array<binary>, places binary"
     chunks = stage(texts.mapInArrow(score, schema).withColumn("chunk", F.monotonically_increasing_id()), "scored-texts")
     words = chunks.select("chunk", F.posexplode("words").alias("at", "word"))
     found = words.join(counts, "word").groupBy("chunk").agg(F.collect_list(F.struct("at", F.ln("n").alias("log_n"))).alias("found"))
-    joined = chunks.join(found, "chunk", "left").select("doc_ids", "sizes", "sums", "places", "found")
+    joined = chunks.join(found, "chunk", "left").select("doc_ids", "sizes", "rare", "sums", "places", "found")
     scored = joined.mapInArrow(add_counts, "doc_id long, n_tokens long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyspark.llm.samples import sample_by_hash
 from tallyspark.llm.storage import stage
 
 RESULT = "query_id long, vec_id long, score double"
@@ -126,7 +127,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``vectors`` (vec_id, embedding) where ``is_query`` holds.
 
-    The index is fitted on at most ``max_sample`` vectors, picked by a hash of vec_id:
+    The index is fitted on about ``max_sample`` vectors, picked by a hash of vec_id:
     their neighbour graph is halved ``depth`` times into balanced parts, and a small
     network learns in which parts a vector's neighbours lie. It stores every vector in
     its likeliest part and sends a query to as many parts as the sample needs for
@@ -139,7 +140,7 @@ def nearest_neighbours(
     in length from most take no part. Other columns are ignored.
     """
     good = vectors.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query"))
-    sample = good.select("embedding").orderBy(F.xxhash64("vec_id")).limit(max_sample).toPandas()["embedding"]
+    sample = sample_by_hash(good, ["vec_id", "embedding"], max_sample).select("embedding").toPandas()["embedding"]
     lengths = sample.map(len)
     dims = int(lengths.mode().iloc[0]) if len(sample) else 0
     distinct = np.unique(np.stack(sample[lengths == dims]), axis=0) if dims else np.zeros((0, 0))

@@ -50,3 +50,16 @@ def test_neighbours_equal_brute_force_on_few_vectors(spark):
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])] == want
     assert {r.query_id for r in found} == set(range(0, 150, 10))
     assert nearest_neighbours(df.limit(0), F.lit(True)).isEmpty()
+
+
+def test_neighbours_are_found_through_the_learned_parts(spark):
+    random = np.random.default_rng(6)
+    vectors = (random.standard_normal((40, 16))[random.integers(0, 40, 4000)] * 2 + random.standard_normal((4000, 16))).astype(np.float32)
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    found = nearest_neighbours(df, F.col("vec_id") % 40 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    data, right = vectors.astype(float), 0
+    for r in found:
+        distance = ((data - data[r.query_id]) ** 2).sum(1)
+        distance[r.query_id] = np.inf
+        right += len(set(r.ids) & set(np.argsort(distance)[:10].tolist()))
+    assert len(found) == 100 and right >= 950
