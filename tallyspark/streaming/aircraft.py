@@ -48,7 +48,8 @@ def late_departure_alerts(legs: DataFrame, min_delay: int = 10) -> DataFrame:
         state.update(last)
         state.setTimeoutTimestamp(int(legs["day"].iloc[0].timestamp() * 1000) + DAY_MS)
         names = [field.split()[0] for field in ALERTS.split(", ")]
-        yield pd.DataFrame(alerts, columns=names).astype({"expected_delay": "Int32", "dep_delay": "Int32"})
+        if alerts:
+            yield pd.DataFrame(alerts, columns=names).astype({"expected_delay": "Int32", "dep_delay": "Int32"})
 
     # Legs come in order, so none is older than the watermark, which stays a day behind the newest.
     keyed = read.withWatermark("day", "1 day").groupBy(*DAY)
