@@ -28,8 +28,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out passages that occur more than once, from about forty words on."""
-    return without_repeats(docs, length=200)
+    """Cut out passages that occur more than once, from about fifty words on."""
+    return without_repeats(docs, length=270)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
