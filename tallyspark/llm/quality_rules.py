@@ -71,21 +71,22 @@ def profile(text: bytes) -> tuple[list[int], np.ndarray, np.ndarray]:
 
 
 def distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row of one array to each row of the other.
+    """Jensen-Shannon distance (0 to 1) of each row of one array to each row of the other."""
+    return np.stack([row_distances(histograms, reference[None, :]) for reference in references], axis=1)
+
+
+def row_distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of each row to the row beside it, or to the only one.
 
     Rows are scaled to sum to 1; a row of zeros has distance 1 to everything.
     """
     scale = lambda x: x / np.maximum(x.sum(1, keepdims=True), 1e-300)
     p, q = scale(histograms.astype(float)), scale(references.astype(float))
-    out = np.empty((len(p), len(q)))
-    for j, reference in enumerate(q):
-        middle = (p + reference) / 2
-        with np.errstate(divide="ignore", invalid="ignore"):
-            left = np.where(p > 0, p * np.log2(p / middle), 0).sum(1)
-            right = np.where(reference > 0, reference * np.log2(reference / middle), 0).sum(1)
-        out[:, j] = np.sqrt(np.clip((left + right) / 2, 0, 1))
-    out[histograms.sum(1) == 0] = 1
-    return out
+    middle = (p + q) / 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        left = np.where(p > 0, p * np.log2(p / middle), 0).sum(1)
+        right = np.where(q > 0, q * np.log2(q / middle), 0).sum(1)
+    return np.where(histograms.sum(1) == 0, 1, np.sqrt(np.clip((left + right) / 2, 0, 1)))
 
 
 def quality_verdicts(
@@ -95,13 +96,15 @@ def quality_verdicts(
     sure_char_distance: float = 0.12,
     min_words: int = 50,
     max_languages: int = 100,
+    min_documents: int = 20,
 ) -> DataFrame:
     """Counts, distances and a verdict for each document of ``docs`` (doc_id, text, lang).
 
     A language's reference is the mean histogram, over all documents of that ``lang``
     that pass the base rules, of character classes and of common words. A document is
-    compared with the references of the ``max_languages`` most frequent languages and
-    judged by the nearest, so a missing or wrong ``lang`` doesn't matter.
+    compared with the references of the ``max_languages`` most frequent languages, so a missing or
+    wrong ``lang`` doesn't matter, and with that of its own language if ``min_documents``
+    documents have it, however rare it is. The nearest one counts.
 
     Returns per row doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, char_distance, word_distance and kept. base_failed:
@@ -128,17 +131,26 @@ def quality_verdicts(
     sizes = {"chars": len(CLASSES), "words": len(WORDS) + 1}
     share = lambda name, i: F.avg(F.col(name)[i] / F.aggregate(name, F.lit(0).cast("long"), lambda a, x: a + x))
     means = [share(name, i).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)]
-    languages = measured.where("NOT base_failed").groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *means)
+    languages = stage(measured.where("NOT base_failed").groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *means), "languages")
     rows = languages.orderBy(F.desc("n"), "lang").limit(max_languages).collect()
     references = {name: np.array([[r[f"{name}{i}"] for i in range(n)] for r in rows]) for name, n in sizes.items()}
 
+    # The references of all other languages stay a table, joined by language.
+    rare = languages.where((F.col("n") >= min_documents) & ~F.col("lang").isin([r["lang"] for r in rows if r["lang"] is not None]))
+    own = rare.select("lang", *[F.array(*[F.col(f"{name}{i}") for i in range(n)]).alias(f"own_{name}") for name, n in sizes.items()])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = {name: batch.column(name) for name in ["doc_id", *COUNTS, "base_failed"]}
             found = []
             for name in sizes if batch.num_rows else ():
                 histograms = np.array(batch.column(name).to_pylist())
-                found.append(distances(histograms, references[name]) if rows else np.ones((len(histograms), 1)))
+                near = distances(histograms, references[name]) if rows else np.ones((len(histograms), 1))
+                beside = batch.column(f"own_{name}")
+                at, to_own = np.flatnonzero(beside.is_valid()), np.ones(len(histograms))
+                if len(at):
+                    to_own[at] = row_distances(histograms[at], np.array(beside.take(pa.array(at)).to_pylist()))
+                found.append(np.column_stack([near, to_own]))
             if found:
                 nearest = np.argmin(found[0] + found[1], axis=1)[:, None]
                 for name, d in zip(sizes, found):
@@ -149,4 +161,4 @@ def quality_verdicts(
     usual_words = (F.col("word_distance") <= max_word_distance) | (F.col("char_distance") <= sure_char_distance)
     near = (F.col("char_distance") <= max_char_distance) & usual_words
     kept = ~F.col("base_failed") & ((F.col("n_words") < min_words) | near)
-    return measured.mapInArrow(compare, out).withColumn("kept", kept)
+    return measured.join(own, "lang", "left").mapInArrow(compare, out).withColumn("kept", kept)
