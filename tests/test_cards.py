@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallyspark.operators import cards as cd
+from tallyspark.plans.missing_cards_job import quarantine_invalid_cards
 
 
 def deck(spark, cards, deck_id=1):
@@ -80,3 +81,12 @@ def test_seed_adds_four_placeholders_per_deck(spark):
     df = deck(spark, [("CLUBS", 0), ("HEARTS", 3)])
     rows = sorted(map(tuple, cd.seed_suit_domain(df).collect()))
     assert rows == sorted([(1, "CLUBS", 0), (1, "HEARTS", 3)] + [(1, s, 0) for s in cd.SUITS])
+
+
+def test_a_repeated_quarantine_adds_nothing(spark, scratch_dir):
+    # Made-up decks with invalid cards.
+    rows = [("deck a", 1, "JOKER", 1), ("deck a", 2, "CLUBS", 3), ("deck b", 1, "HEARTS", 0)]
+    cards, path = spark.createDataFrame(rows, "deck_id string, line_no int, suit string, rank int"), f"{scratch_dir}/invalid"
+    for part in (cards.where("deck_id = 'deck a'"), cards, cards):
+        quarantine_invalid_cards(part, path)
+    assert sorted(r.deck_id for r in spark.read.parquet(path).collect()) == ["deck a", "deck b"]
