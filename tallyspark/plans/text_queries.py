@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import cooccurrence as co
 from tallyspark.operators import phrases as ph
+from tallyspark.operators import similar_words as sw
 from tallyspark.operators import text as tx
 from tallyspark.sources.tables import wiki_lines
 
@@ -223,3 +224,25 @@ def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The longest word sequences that at least ten documents share."""
     return ph.frequent_phrases(_lines(spark, tables_dir))
+
+
+def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which common words are used alike, judged by what follows them."""
+    return sw.similar_words(_lines(spark, tables_dir))
+
+
+SIMILAR_WORDS_SQL = f"""
+WITH c AS ({PAIR_COUNTS_SQL}),
+f AS (SELECT word_a, sum(count_ab) AS n FROM c GROUP BY word_a HAVING n * 10000 >= (SELECT sum(count_ab) FROM c)),
+g AS (SELECT word_b, sum(count_ab) AS n FROM c GROUP BY word_b),
+w AS (
+  SELECT word_a AS word, word_b AS follower, ln(count_ab * (SELECT sum(count_ab) FROM c)::DOUBLE / (f.n::DOUBLE * g.n)) AS weight
+  FROM c JOIN f USING (word_a) JOIN g USING (word_b) WHERE weight > 0),
+lengths AS (SELECT word, sqrt(sum(weight * weight)) AS length FROM w GROUP BY word),
+dots AS (SELECT a.word, b.word AS similar_word, sum(a.weight * b.weight) AS dot FROM w a JOIN w b USING (follower) WHERE a.word <> b.word GROUP BY ALL),
+alike AS (
+  SELECT d.word, similar_word, round(dot / (a.length * b.length), 6) AS similarity
+  FROM dots d JOIN lengths a ON a.word = d.word JOIN lengths b ON b.word = similar_word)
+SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY similarity DESC, similar_word) AS INTEGER) AS position, similar_word, similarity
+FROM alike WHERE similarity > 0 QUALIFY position <= 5
+"""
