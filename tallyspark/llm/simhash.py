@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -52,59 +53,84 @@ def _digest() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _segments(max_bits: int) -> list[tuple[int, int]]:
-    """The fewest cuts (low bit, width) of 64 bits such that one differs in at most one bit."""
-    n = max_bits // 2 + 1
-    bounds = [64 * i // n for i in range(n + 1)]
-    return [(a, b - a) for a, b in zip(bounds, bounds[1:])]
+def _cut(places: list[int], n: int) -> list[list[int]]:
+    """``places`` in ``n`` runs of about equal length."""
+    bounds = [len(places) * i // n for i in range(n + 1)]
+    return [places[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-def _bits(value: Column, segment: tuple[int, int]) -> Column:
-    low, width = segment
-    return F.shiftrightunsigned(value, low).bitwiseAND(F.lit((1 << width) - 1))
+def _segments(max_bits: int) -> list[list[int]]:
+    """The fewest cuts of 64 bits such that one differs in at most one bit."""
+    return _cut(list(range(64)), max_bits // 2 + 1)
 
 
-def similar_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
+def _mask(places: Iterable[int]) -> int:
+    """A signed 64-bit integer with ones in ``places``."""
+    bits = sum(1 << place for place in places)
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def variant_masks(max_bits: int, equal_blocks: int) -> list[tuple[int, int]]:
+    """The bit that each index variant leaves out, and the bits that it compares.
+
+    A variant holds one segment without one bit. The other bits are cut so that
+    at least ``equal_blocks`` of their blocks don't differ; every choice of so many is a variant of its own.
+    """
+    variants = []
+    for segment in _segments(max_bits):
+        others = _cut([place for place in range(64) if place not in segment], max_bits + equal_blocks)
+        for blocks in combinations(others, equal_blocks):
+            same = [place for block in blocks for place in block]
+            variants += [(bit, _mask({*segment, *same} - {bit})) for bit in segment]
+    return variants
+
+
+def blocks_needed(n: int, max_bits: int, candidates: int = 256) -> int:
+    """How many equal blocks an index of ``n`` fingerprints needs so that about ``candidates`` meet on a key."""
+    fewest = lambda blocks: min((mask % (1 << 64)).bit_count() for _, mask in variant_masks(max_bits, blocks))
+    return next((blocks for blocks in range(3) if n >> fewest(blocks) < candidates), 3)
+
+
+def similar_fingerprints(distinct: DataFrame, max_bits: int, equal_blocks: int = 0) -> DataFrame:
     """Pairs of different fingerprints that differ in at most ``max_bits`` bits, each pair once.
 
     Fingerprints are cut into the fewest segments of which one must differ in at
     most one bit. Every segment is indexed once for each of its bits, with that bit
     left out: two segments share such a variant exactly if they differ in that bit
     or not at all. An equality join on the variants finds the candidates. Of all
-    variants that a pair shares, only the first counts, and the whole fingerprints
-    are compared.
+    segments that a pair shares, only the first counts, and the whole fingerprints
+    are compared. Large tables need longer keys: ``equal_blocks`` adds blocks of the other
+    bits to them, in every choice that a similar pair may share, so no pair is lost.
     """
-    segments = _segments(max_bits)
-    variants = [
-        F.struct(
-            F.lit(low + bit).alias("left_out"),
-            _bits(F.col("fingerprint"), (low, width)).bitwiseAND(F.lit(~(1 << bit))).alias("rest"),
-        )
-        for low, width in segments
-        for bit in range(width)
+    masks = [
+        F.struct(F.lit(i).alias("variant"), F.lit(bit).alias("left_out"), F.lit(mask).cast("long").alias("mask"))
+        for i, (bit, mask) in enumerate(variant_masks(max_bits, equal_blocks))
     ]
-    indexed = distinct.select("fingerprint", F.inline(F.array(*variants)))
+    compared = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest")
+    indexed = distinct.select("fingerprint", F.inline(F.array(*masks))).select("fingerprint", "variant", "left_out", compared)
     left, right = indexed.alias("l"), indexed.alias("r")
     differing = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     first = F.lit(None)
-    for low, width in reversed(segments):
-        part = _bits(differing, (low, width))
-        lowest = F.lit(low) + F.bit_count(part.bitwiseAND(-part) - 1)
-        first = F.when(part == 0, low).when(F.bit_count(part) == 1, lowest).otherwise(first)
-    return left.join(
+    for segment in reversed(_segments(max_bits)):
+        part = differing.bitwiseAND(F.lit(_mask(segment)).cast("long"))
+        bit = F.when(part < 0, 63).otherwise(F.bit_count(part - 1))
+        first = F.when(part == 0, segment[0]).when(F.bit_count(part) == 1, bit).otherwise(first)
+    pairs = left.join(
         right,
-        (F.col("l.left_out") == F.col("r.left_out"))
+        (F.col("l.variant") == F.col("r.variant"))
         & (F.col("l.rest") == F.col("r.rest"))
         & (F.col("l.fingerprint") < F.col("r.fingerprint"))
         & (F.bit_count(differing) <= max_bits)
         & (F.col("l.left_out") == first),
     ).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
+    return pairs.distinct() if equal_blocks else pairs
 
 
 def _components(hashed: DataFrame, max_bits: int) -> DataFrame:
     """fingerprint, first_id (its smallest doc_id) and component of each different fingerprint."""
     distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(similar_fingerprints(distinct.select("fingerprint"), max_bits))
+    size = hashed.agg(F.approx_count_distinct("fingerprint")).first()[0]
+    groups = connected_components(similar_fingerprints(distinct.select("fingerprint"), max_bits, blocks_needed(size, max_bits)))
     linked = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
     return linked.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
 

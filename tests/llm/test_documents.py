@@ -16,7 +16,7 @@ from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.quality_classifier import quality_scores
 from tallyspark.llm.quality_rules import quality_verdicts
 from tallyspark.llm.repeats import remove_repeats, without_repeats
-from tallyspark.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from tallyspark.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, similar_fingerprints
 from tallyspark.llm.toxicity import FuzzyStems, HitCounter, drop_toxic, learn_stems, toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy long, plain int"
@@ -81,6 +81,19 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group)
 
 
+@pytest.mark.parametrize("equal_blocks", [0, 1, 2])
+def test_longer_keys_lose_no_similar_fingerprints(spark, equal_blocks):
+    rng = random.Random(8)
+    marks = {0, 1 << 63, (1 << 64) - 1}
+    for _ in range(60):
+        mark = rng.getrandbits(64)
+        marks |= {mark} | {mark ^ sum(1 << b for b in rng.sample(range(64), n)) for n in (1, 2, 3, 4, 4, 5)}
+    signed = sorted(m - (1 << 64) if m >> 63 else m for m in marks)
+    want = [(a, b) for i, a in enumerate(signed) for b in signed[i + 1 :] if ((a ^ b) % (1 << 64)).bit_count() <= 4]
+    found = similar_fingerprints(spark.createDataFrame([(m,) for m in signed], "fingerprint long"), 4, equal_blocks)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 def test_packed_ids_are_the_tokenizers(docs, texts):
     from tokenizers import Tokenizer
 
