@@ -17,6 +17,9 @@ RECORD_SCHEMA = (
 ID_PREFIX = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CRLF = "\r\n"
+# Payloads of fewer bytes than the first number share a file with as many others as the second says,
+# so that no archive holds more than 256 MB, unless a single page does.
+RECORDS_BY_SIZE = ((1 << 16, 4000), (1 << 22, 64), (1 << 31, 1))
 
 
 def repeated_payloads(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
@@ -30,7 +33,7 @@ def repeated_payloads(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     return originals.where("n > 1 AND holder IS NOT NULL").drop("n")
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, records_per_file: int = 4000) -> None:
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, records_by_size: tuple = RECORDS_BY_SIZE) -> None:
     """Write one WARC/1.1 record for each page of ``pages`` (page_id, url, html) into new gzip files in ``path``.
 
     The payload is the html in UTF-8, empty if null. A repeated payload is written once,
@@ -38,7 +41,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, records_p
     page_id and the payload of its holder are stored as they are, and so are payloads
     that only pages without an id have; such pages get a random record id. Files are written by
     Spark's text writer, whose line separator is the end of a record, so a failed task
-    leaves no half archive. Other columns are ignored.
+    leaves no half archive. Long pages go to archives with fewer records. Other columns are ignored.
     """
     shown = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7F]", "").alias("url"), "html")
     payload = F.coalesce(F.col("html"), F.lit(""))
@@ -66,8 +69,13 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000, records_p
         http,
         F.when(again, "").otherwise(payload),
     )
-    archives = resolved.select(record.alias("value")).write.option("maxRecordsPerFile", records_per_file)
-    archives.text(path, compression="gzip", lineSep=CRLF * 2)
+    smallest = 0
+    for size, records in records_by_size:
+        # Both sides of the join are cut to these sizes, so each page is dealt and written once.
+        some = resolved.where((F.col("size") >= smallest) & (F.col("size") < size)).select(record.alias("value"))
+        writer = some.write.mode("append" if smallest else "error").option("maxRecordsPerFile", records)
+        writer.text(path, compression="gzip", lineSep=CRLF * 2)
+        smallest = size
 
 
 def parse_records(archive: bytes) -> Iterator[tuple]:

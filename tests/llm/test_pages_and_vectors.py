@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyspark.llm.neighbours import nearest_neighbours
-from tallyspark.llm.warc import read_archives, write_archives
+from tallyspark.llm.warc import parse_records, read_archives, write_archives
 
 
 def test_archives_store_a_payload_once(spark, scratch_dir):
@@ -16,8 +16,10 @@ def test_archives_store_a_payload_once(spark, scratch_dir):
     long, tricky = "é" * 600, "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     rows = [(1, "http://a/ b\r\n", long), (2, None, long), (3, "http://c", tricky), (4, "http://d", None), (5, "u", "short"), (6, "u", "short")]
     path = os.path.join(scratch_dir, "warc")
-    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, records_per_file=2)
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, records_by_size=((1000, 2), (1 << 31, 1)))
     found = {r.page_id: r for r in read_archives(spark, path).collect()}
+    largest = max(sum(1 for _ in parse_records(open(os.path.join(path, f), "rb").read())) for f in os.listdir(path) if f.endswith(".gz"))
+    assert largest <= 2
     assert len(found) == 6 and found[1].url == "http://a/b"
     assert (found[1].record_type, found[1].refers_to, found[1].payload, found[1].payload_bytes) == ("revisit", 2, None, 1200)
     assert found[1].payload_digest == found[2].payload_digest
