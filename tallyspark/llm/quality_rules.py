@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.llm.storage import stage
 
-# The most frequent function words of four languages.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "was", "with", "be", "by", "on", "are"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no"],
-}
-WORDS = sorted({w.encode() for words in COMMON_WORDS.values() for w in words})
+PER_LANGUAGE = 16  # common words of each language
+LONGEST = 32  # bytes of a common word
 CLASSES = ["continuation", "lower", "upper", "digit", "space", "mark", "symbol", "letter beyond ASCII"]
 SENTENCE_MARKS = b".,;:!?'\"-()"
 SYMBOLS = b"#*$%&|<>"
@@ -51,8 +46,39 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def profile(text: bytes) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """The counts named in COUNTS, the characters by class and the common words with all others last."""
+def plain_words(text: bytes) -> list[bytes]:
+    """Words with A to Z in lower case and without sentence marks."""
+    return text.lower().translate(MARKS_TO_BLANKS).split()
+
+
+def common_words(texts: DataFrame) -> DataFrame:
+    """The words that most documents of each language hold: lang, documents (with the first of them) and words.
+
+    ``texts`` has lang and text (binary). All documents count, each word once for each. There are
+    PER_LANGUAGE words, with empty ones at the end where a language has fewer; ties go by the word. Words
+    beyond LONGEST bytes are none of them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            holders = defaultdict(Counter)
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                holders[lang].update(set(plain_words(text.as_py() or b"")))
+            rows = [(lang, word, n) for lang, words in holders.items() for word, n in words.items() if len(word) <= LONGEST]
+            columns = zip(*rows) if rows else ((), (), ())
+            kinds = (pa.string(), pa.binary(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["lang", "word", "n"])
+
+    counts = texts.select("lang", "text").mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    ranked = counts.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PER_LANGUAGE)
+    words = ranked.groupBy("lang").agg(F.max("n").alias("documents"), F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+    padding = F.array_repeat(F.lit(b""), PER_LANGUAGE - F.size("words"))
+    return words.select("lang", "documents", F.concat("words", padding).alias("words"))
+
+
+def profile(text: bytes) -> tuple[list[int], np.ndarray, Counter]:
+    """The counts named in COUNTS, the characters by class and how often each plain word occurs."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     joined = b"".join(words)
@@ -65,14 +91,7 @@ def profile(text: bytes) -> tuple[list[int], np.ndarray, np.ndarray]:
     ]
     chars = np.bincount(np.frombuffer(text.translate(CLASS_TABLE), np.uint8), minlength=len(CLASSES))
     chars[0] = 0
-    plain = Counter(text.lower().translate(MARKS_TO_BLANKS).split())
-    common = [plain[w] for w in WORDS]
-    return counts, chars, np.array([*common, plain.total() - sum(common)])
-
-
-def distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row of one array to each row of the other."""
-    return np.stack([row_distances(histograms, reference[None, :]) for reference in references], axis=1)
+    return counts, chars, Counter(plain_words(text))
 
 
 def row_distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
@@ -100,11 +119,12 @@ def quality_verdicts(
 ) -> DataFrame:
     """Counts, distances and a verdict for each document of ``docs`` (doc_id, text, lang).
 
-    A language's reference is the mean histogram, over all documents of that ``lang``
-    that pass the base rules, of character classes and of common words. A document is
-    compared with the references of the ``max_languages`` most frequent languages, so a missing or
-    wrong ``lang`` doesn't matter, and with that of its own language if ``min_documents``
-    documents have it, however rare it is. The nearest one counts.
+    A language's common words are those that most documents of that ``lang`` hold. Its
+    reference is the mean histogram, over all of its documents that pass the base rules,
+    of character classes and of these words beside all others. A document is compared with the
+    references of the ``max_languages`` most frequent languages, so a missing or wrong ``lang``
+    doesn't matter, and with that of its own language if ``min_documents`` documents have it,
+    however rare it is. The nearest one counts. Documents without a ``lang`` are one more language.
 
     Returns per row doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, char_distance, word_distance and kept. base_failed:
@@ -114,51 +134,60 @@ def quality_verdicts(
     count against a text whose characters are within ``sure_char_distance``. A null text has no words.
     Other columns are ignored.
     """
-    schema = "doc_id long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + "chars array<long>, words array<long>"
+    texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.col("text").cast("binary").alias("text"))
+    common = stage(common_words(texts), "common-words")
+    frequent = {r["lang"]: [bytes(w) for w in r["words"]] for r in common.orderBy(F.desc("documents"), "lang").limit(max_languages).collect()}
+    vocabulary = sorted({word for words in frequent.values() for word in words})
+    lists = ["chars", "own", "others"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [profile(text.as_py() or b"") for text in batch.column(2)]
-            counts = [pa.array([f[0][i] for f in found], pa.int64()) for i in range(len(COUNTS))]
-            lists = [pa.array([f[i].tolist() for f in found], pa.list_(pa.int64())) for i in (1, 2)]
-            names = ["doc_id", "lang", *COUNTS, "chars", "words"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *counts, *lists], names=names)
-
-    texts = docs.select("doc_id", "lang", F.col("text").cast("binary"))
+            counts, histograms = [], []
+            for text, words in zip(batch.column("text"), batch.column("words").to_pylist()):
+                found, chars, plain = profile(text.as_py() or b"")
+                own = [plain[w] for w in words or [b""] * PER_LANGUAGE]
+                counts.append(found)
+                histograms.append((chars.tolist(), [*own, plain.total() - sum(own)], [*(plain[w] for w in vocabulary), plain.total()]))
+            columns = [pa.array([c[i] for c in counts], pa.int64()) for i in range(len(COUNTS))]
+            columns += [pa.array([h[i] for h in histograms], pa.list_(pa.int64())) for i in range(len(lists))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *columns], names=["doc_id", "lang", *COUNTS, *lists])
+
+    schema = "doc_id long, lang string, " + "".join(f"{c} long, " for c in COUNTS) + ", ".join(f"{c} array<long>" for c in lists)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = stage(texts.mapInArrow(measure, schema), "profiles").withColumn("base_failed", failed)
+    worded = texts.join(common.select("lang", "words"), "lang", "left")
+    measured = stage(worded.mapInArrow(measure, schema), "profiles").withColumn("base_failed", failed)
 
-    sizes = {"chars": len(CLASSES), "words": len(WORDS) + 1}
     share = lambda name, i: F.avg(F.col(name)[i] / F.aggregate(name, F.lit(0).cast("long"), lambda a, x: a + x))
-    means = [share(name, i).alias(f"{name}{i}") for name, n in sizes.items() for i in range(n)]
+    means = [F.array(*[share(name, i) for i in range(n)]).alias(f"{name}_mean") for name, n in (("chars", len(CLASSES)), ("own", PER_LANGUAGE + 1))]
     languages = stage(measured.where("NOT base_failed").groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *means), "languages")
-    rows = languages.orderBy(F.desc("n"), "lang").limit(max_languages).collect()
-    references = {name: np.array([[r[f"{name}{i}"] for i in range(n)] for r in rows]) for name, n in sizes.items()}
-
-    # The references of all other languages stay a table, joined by language.
-    rare = languages.where((F.col("n") >= min_documents) & ~F.col("lang").isin([r["lang"] for r in rows if r["lang"] is not None]))
-    own = rare.select("lang", *[F.array(*[F.col(f"{name}{i}") for i in range(n)]).alias(f"own_{name}") for name, n in sizes.items()])
+    references = [
+        (np.array([r["chars_mean"]]), np.array([r["own_mean"]]), [vocabulary.index(w) for w in frequent[r["lang"]]])
+        for r in languages.where(F.col("lang").isin(list(frequent))).collect()
+    ]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            chars, own, others = (np.array(batch.column(name).to_pylist()) for name in lists)
+            # Distances of characters and of words, by reference; the first is the own language's.
+            found = np.ones((2, len(references) + 1, len(chars)))
+            at = np.flatnonzero(batch.column("chars_mean").is_valid())
+            if len(at):
+                for i, (histograms, name) in enumerate(((chars, "chars_mean"), (own, "own_mean"))):
+                    found[i, 0, at] = row_distances(histograms[at], np.array(batch.column(name).take(pa.array(at)).to_pylist()))
+            for i, (char_mean, word_mean, places) in enumerate(references, 1):
+                words = others[:, places]
+                found[0, i] = row_distances(chars, char_mean)
+                found[1, i] = row_distances(np.column_stack([words, others[:, -1] - words.sum(1)]), word_mean)
+            nearest = found[:, found.sum(0).argmin(0), np.arange(len(chars))]
             columns = {name: batch.column(name) for name in ["doc_id", *COUNTS, "base_failed"]}
-            found = []
-            for name in sizes if batch.num_rows else ():
-                histograms = np.array(batch.column(name).to_pylist())
-                near = distances(histograms, references[name]) if rows else np.ones((len(histograms), 1))
-                beside = batch.column(f"own_{name}")
-                at, to_own = np.flatnonzero(beside.is_valid()), np.ones(len(histograms))
-                if len(at):
-                    to_own[at] = row_distances(histograms[at], np.array(beside.take(pa.array(at)).to_pylist()))
-                found.append(np.column_stack([near, to_own]))
-            if found:
-                nearest = np.argmin(found[0] + found[1], axis=1)[:, None]
-                for name, d in zip(sizes, found):
-                    columns[name] = pa.array(np.take_along_axis(d, nearest, 1)[:, 0])
-                yield pa.RecordBatch.from_arrays(list(columns.values()), names=[*list(columns)[:-2], "char_distance", "word_distance"])
+            columns |= {"char_distance": pa.array(nearest[0]), "word_distance": pa.array(nearest[1])}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     out = "doc_id long, " + "".join(f"{c} long, " for c in COUNTS) + "base_failed boolean, char_distance double, word_distance double"
     usual_words = (F.col("word_distance") <= max_word_distance) | (F.col("char_distance") <= sure_char_distance)
     near = (F.col("char_distance") <= max_char_distance) & usual_words
     kept = ~F.col("base_failed") & ((F.col("n_words") < min_words) | near)
-    return measured.join(own, "lang", "left").mapInArrow(compare, out).withColumn("kept", kept)
+    own_reference = languages.where(F.col("n") >= min_documents).select("lang", "chars_mean", "own_mean")
+    return measured.join(own_reference, "lang", "left").mapInArrow(compare, out).withColumn("kept", kept)
