@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.samples import sample_by_hash
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """text and label (0 or 1) of at most ``max_rows`` labelled documents, picked by a hash of doc_id.
+    """text and label (0 or 1) of about ``max_rows`` labelled documents, picked by a hash of doc_id.
 
-    Only the picked ids, whose number is bounded, are broadcast to the documents.
+    All are taken if there are fewer. Only the picked ids, at most twice ``max_rows``, are broadcast to the documents.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-    picked = known.select("doc_id", F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    picked = sample_by_hash(known, ["doc_id"], max_rows)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id").select("text", "label")

@@ -86,7 +86,7 @@ def fit_rules(
 def quality_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 20_000) -> DataFrame:
     """Probability that each document of ``docs`` (doc_id, text) is of good quality.
 
-    ``labels`` (doc_id, quality 0 or 1) marks documents to learn from; at most
+    ``labels`` (doc_id, quality 0 or 1) marks documents to learn from; about
     ``max_sample`` of them are used. Small trees over text statistics propose
     conjunctive rules, a lasso logistic regression weighs them, and the rules that
     keep a weight become one column expression for all documents. Returns doc_id and

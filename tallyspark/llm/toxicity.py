@@ -207,7 +207,7 @@ def fit_weights(hits: np.ndarray, labels: np.ndarray, steps: int = 25) -> tuple[
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 30_000) -> DataFrame:
     """Probability that each document of ``docs`` (doc_id, text) is toxic.
 
-    ``labels`` (doc_id, toxic 0 or 1) marks documents to learn from; at most
+    ``labels`` (doc_id, toxic 0 or 1) marks documents to learn from; about
     ``max_sample`` of them are used. They give the stems of abusive words, beside a
     short fixed list, and the weights of plain, misspelled, quoted, addressed and recurring hits.
     Returns the columns of ``docs`` but text, the hits of each kind and score per row. A
