@@ -73,6 +73,9 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     or not at all. An equality join on the variants finds the candidates. Of all
     variants that a pair shares, only the first counts, and the whole fingerprints
     are compared.
+
+    The join sorts and merges: Spark estimates the indexed side by the much smaller
+    table before it and would otherwise gather all variants on the driver.
     """
     segments = _segments(max_bits)
     variants = [
@@ -84,7 +87,7 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
         for bit in range(width)
     ]
     indexed = distinct.select("fingerprint", F.inline(F.array(*variants)))
-    left, right = indexed.alias("l"), indexed.alias("r")
+    left, right = indexed.alias("l"), indexed.hint("merge").alias("r")
     differing = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     first = F.lit(None)
     for low, width in reversed(segments):

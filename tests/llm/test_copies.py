@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tallyspark.llm.simhash import drop_near_duplicates
+from pyspark.sql import functions as F
+
+from tallyspark.llm.simhash import drop_near_duplicates, similar_fingerprints
 
 
 def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
@@ -11,3 +13,9 @@ def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == [
         ("a b c d e f", 1), ("g h i j k l", None), ("m n o p q r", 5), ("s t u v w x", 6), ("y z 1 2 3 4", 6)
     ]
+
+
+def test_candidates_are_not_gathered_on_the_driver(spark):
+    # The 64 variants of each fingerprint are many times the size that Spark estimates for them.
+    pairs = similar_fingerprints(spark.range(1000).select((F.col("id") * 1_000_003).alias("fingerprint")), 4)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
