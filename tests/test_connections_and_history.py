@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.change_points import best_runs, on_time_change_points
 from tallyspark.operators.communities import route_communities
+from tallyspark.operators.connections import missed_connections
 from tallyspark.operators.fleet import FleetSummaries
 from tallyspark.operators.itineraries import earliest_arrivals
 from tallyspark.operators.phrases import frequent_phrases
 from tallyspark.plans.history import FlightLineHistory
 from tallyspark.plans.next_word import predict_next_words, train_next_word_model
-from tallyspark.streaming.aircraft import late_departure_alerts
+from tallyspark.streaming.aircraft import GROUPS, late_departure_alerts
 from tallyspark.streaming.flights import read_landing_records, run_append_to_table
 
 LEG = (
@@ -135,3 +136,17 @@ def test_alerts_reach_over_batches_and_restarts(spark, scratch_dir):
             stream = read_landing_records(spark, f"{landing}/*", flown.schema)
             run_append_to_table(late_departure_alerts(stream), os.path.join(scratch_dir, "checkpoint"), result)
     assert sorted(map(tuple, spark.read.parquet(result).collect())) == [(1, 3, "B", 30, None), (7, 8, "B", 31, 7)]
+
+
+def test_alerts_keep_one_state_for_many_aircraft(spark, scratch_dir):
+    flown, checkpoint = legs(spark, [(1, f"N{i}", "A", "B", 800, 900, 0, 0) for i in range(400)]), os.path.join(scratch_dir, "checkpoint")
+    flown.coalesce(1).write.parquet(f"{scratch_dir}/landing/part-0")
+    stream = read_landing_records(spark, f"{scratch_dir}/landing/*", flown.schema)
+    run_append_to_table(late_departure_alerts(stream), checkpoint, os.path.join(scratch_dir, "alerts"))
+    assert 0 < spark.read.format("statestore").load(checkpoint).count() <= GROUPS
+
+
+def test_connections_shuffle_legs_before_they_are_entered_in_spans(spark):
+    plan = missed_connections(legs(spark, [(1, "N1", "A", "B", 800, 900, 0, 0)]))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange" in line]
+    assert dealt and not any("same_tail" in line for line in dealt)
