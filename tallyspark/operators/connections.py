@@ -12,6 +12,8 @@ from tallyspark.operators.aircraft import known_aircraft
 SHORTEST, LONGEST = 30, 120
 # Spans of 1, 2, 4, ... 64 minutes; some of them fill any range of up to 127 minutes exactly.
 LEVELS = range(7)
+# Legs that one task takes, each of which stands in dozens of spans.
+LEGS_PER_TASK = 50_000
 
 
 def _minute(time: str) -> Column:
@@ -48,7 +50,8 @@ def missed_connections(legs: DataFrame) -> DataFrame:
     that make up its range. In a span, legs are summed up by actual minute, so a running sum
     gives the arrivals that were too late. Changes back to the first airport or to the same aircraft
     are counted likewise among legs that share these, and taken off. Work thus grows with
-    the number of legs, however many meet at a hub.
+    the number of legs, however many meet at a hub. Legs are dealt out by airport and day before
+    they are entered in spans, so only they are shuffled.
     """
     date = ["year", "month", "day_of_month"]
     legs = legs.where(known_aircraft()).dropna(subset=[*date, "origin", "dest"])
@@ -70,7 +73,8 @@ def missed_connections(legs: DataFrame) -> DataFrame:
             (1, nothing, nothing), (-1, F.col("other"), nothing), (-1, nothing, F.col("tail_num")), (1, F.col("other"), F.col("tail_num")),
         )
     ]
-    ends = arrivals.unionByName(departures).select("*", F.inline(F.array(*shared))).select("*", F.inline("spans"))
+    dealt = arrivals.unionByName(departures).repartition(legs.count() // LEGS_PER_TASK + 1, "airport", *date)
+    ends = dealt.select("*", F.inline(F.array(*shared))).select("*", F.inline("spans"))
     span = ["airport", *date, "sign", "same_other", "same_tail", "level", "span"]
     summed = ends.groupBy(*span, "actual").agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
     everyone = Window.partitionBy(*span)
