@@ -39,11 +39,16 @@ class PairCounts:
         self._written: set[str] = set()
 
     def add(self, stream: DataFrame) -> None:
-        """Drain the stream, saving the pair counts of each batch."""
+        """Drain the stream, saving the pair counts of each batch.
+
+        A batch's lines are dealt to all task slots first, since a batch of few files would be
+        read and counted by as few tasks.
+        """
+        slots = self.spark.sparkContext.defaultParallelism
 
         def write(batch: DataFrame, batch_id: int) -> None:
             folder = os.path.join(self.root, "partials", f"batch={batch_id}")
-            tx.pair_counts(batch).write.mode("overwrite").parquet(folder)
+            tx.pair_counts(batch.repartition(slots)).write.mode("overwrite").parquet(folder)
             self._written.add(folder)
 
         writer = (
@@ -51,7 +56,8 @@ class PairCounts:
             .foreachBatch(write)
             .trigger(availableNow=True)
         )
-        start_stream(writer, self.spark).awaitTermination()
+        # Batches hold no state, so they take as many partitions as other jobs of the session.
+        start_stream(writer, self.spark, int(self.spark.conf.get("spark.sql.shuffle.partitions"))).awaitTermination()
 
     def current(self) -> DataFrame:
         """Totals over every batch saved so far: (word_a, word_b, count_ab)."""

@@ -55,6 +55,16 @@ def test_pair_counts_stream_equals_batch(spark, scratch_dir):
     assert got == sorted(map(tuple, tx.pair_counts(df).collect()))
 
 
+def test_a_batch_of_one_file_is_counted_by_all_task_slots(spark, scratch_dir, monkeypatch):
+    df = spark.createDataFrame([(i, "aa bb") for i in range(50)], "doc_id bigint, text string")
+    df.coalesce(1).write.parquet(os.path.join(scratch_dir, "landing", "a"))
+    tasks, count = [], tx.pair_counts
+    monkeypatch.setattr(tx, "pair_counts", lambda batch: tasks.append(batch.rdd.getNumPartitions()) or count(batch))
+    counts = sw.PairCounts(spark, os.path.join(scratch_dir, "job"))
+    counts.add(sw.read_corpus_stream(spark, os.path.join(scratch_dir, "landing", "*"), df.schema))
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_compaction_between_batches_neither_loses_nor_repeats_counts(spark, scratch_dir):
     df = spark.createDataFrame([(1, "aa bb aa"), (2, "aa bb"), (3, None), (4, "bb aa bb")], "doc_id bigint, text string")
     landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "job")
