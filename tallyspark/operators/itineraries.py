@@ -2,17 +2,20 @@
 
 The search goes by number of legs. Each round extends only the arrivals that the round
 before improved: whoever reaches an airport no earlier with more legs gains nothing by
-it. So all days and origins advance together, in joins on day and airport, and the
-number of rounds is the largest useful number of legs.
+it. No itinerary leaves its day, so the legs are dealt out by day once and every day is
+searched where its legs are; arrivals on the way are neither shuffled nor written.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyspark.session import cut_lineage
+# Arrivals compared at once: origins times legs of a day.
+CELLS = 4_000_000
 
 
 def useful_legs(legs: DataFrame) -> DataFrame:
@@ -24,34 +27,51 @@ def useful_legs(legs: DataFrame) -> DataFrame:
     day = (F.col("year") * 10_000 + F.col("month") * 100 + F.col("day_of_month")).alias("day")
     flown = legs.where((F.col("crs_arr_time") > F.col("crs_dep_time")) & (F.col("origin") != F.col("dest")))
     flown = flown.select(day, "origin", "dest", F.col("crs_dep_time").alias("departs"), F.col("crs_arr_time").alias("arrives"))
+    # All steps that follow, and the search itself, keep the rows of a day together.
+    flown = flown.repartition("day")
     first = flown.groupBy("day", "origin", "dest", "departs").agg(F.min("arrives").alias("arrives"))
     later = Window.partitionBy("day", "origin", "dest").orderBy(F.desc("departs")).rowsBetween(Window.unboundedPreceding, -1)
     return first.withColumn("beaten", F.min("arrives").over(later) <= F.col("arrives")).where("beaten IS NULL OR NOT beaten").drop("beaten")
 
 
+def arrivals_of_day(legs: pa.Table) -> pa.Table:
+    """origin, dest, n_legs and arr_time of one day's legs, for every number of legs that beats all smaller ones.
+
+    A round lets a block of origins take every leg that leaves after the arrivals improved by
+    the round before. Blocks bound the memory, however many legs and airports a day has.
+    """
+    airports = pa.chunked_array([*legs["origin"].chunks, *legs["dest"].chunks]).combine_chunks().dictionary_encode()
+    origin, dest = airports.indices.to_numpy().reshape(2, -1)
+    by_dest = np.argsort(dest, kind="stable")
+    via, departs, lands = origin[by_dest], legs["departs"].to_numpy()[by_dest], legs["arrives"].to_numpy()[by_dest]
+    reached, starts = np.unique(dest[by_dest], return_index=True)
+    first, never = np.iinfo(np.int32).min, np.iinfo(np.int32).max
+    starters, n_airports = np.unique(origin), len(airports.dictionary)
+    at_once = max(1, CELLS // max(len(via), n_airports))
+    found = []
+    for block in (starters[i : i + at_once] for i in range(0, len(starters), at_once)):
+        best = np.full((len(block), n_airports), never, np.int32)
+        best[np.arange(len(block)), block] = first
+        improved, n_legs = best, 0
+        while (improved != never).any():
+            n_legs += 1
+            arrivals = np.minimum.reduceat(np.where(improved[:, via] <= departs, lands, never), starts, axis=1)
+            row, column = np.nonzero(arrivals < best[:, reached])
+            improved = np.full_like(best, never)
+            improved[row, reached[column]] = arrivals[row, column]
+            best = np.minimum(best, improved)
+            found.append((block[row], reached[column], np.full(len(row), n_legs, np.int32), arrivals[row, column]))
+    origins, dests, n_legs, arrives = (np.concatenate(part) for part in zip(*found))
+    names = airports.dictionary
+    columns = [pa.repeat(legs["day"][0], len(origins)), names.take(pa.array(origins)), names.take(pa.array(dests)), pa.array(n_legs), pa.array(arrives)]
+    return pa.table(columns, names=["day", "origin", "dest", "n_legs", "arr_time"])
+
+
 def earliest_arrivals(legs: DataFrame) -> DataFrame:
     """For each day, origin and destination the earliest arrival for every number of legs that beats all smaller ones."""
-    legs = cut_lineage(useful_legs(legs))
-    route, n_legs = ["day", "origin", "dest"], 1
-    frontier = cut_lineage(legs.groupBy(*route).agg(F.min("arrives").alias("arrives")))
-    best, rounds = frontier, [frontier.withColumn("n_legs", F.lit(1))]
-    onward = legs.select("day", F.col("origin").alias("via"), F.col("dest").alias("next"), "departs", F.col("arrives").alias("lands"))
-    while not frontier.isEmpty():
-        n_legs += 1
-        reached = frontier.select("day", "origin", F.col("dest").alias("via"), "arrives").join(onward, ["day", "via"])
-        reached = reached.where((F.col("departs") >= F.col("arrives")) & (F.col("next") != F.col("origin")))
-        found = reached.groupBy("day", "origin", F.col("next").alias("dest")).agg(F.min("lands").alias("lands"))
-        earlier = found.join(best, route, "left").where(F.col("arrives").isNull() | (F.col("lands") < F.col("arrives")))
-        frontier = cut_lineage(earlier.select(*route, F.col("lands").alias("arrives")))
-        rounds.append(frontier.withColumn("n_legs", F.lit(n_legs)))
-        best = best.unionByName(frontier).groupBy(*route).agg(F.min("arrives").alias("arrives"))
-        if n_legs % 4 == 0:
-            best = cut_lineage(best)  # keeps the plan short on days with very long itineraries
-    found = rounds[0]
-    for more in rounds[1:]:
-        found = found.unionByName(more)
+    found = useful_legs(legs).groupBy("day").applyInArrow(arrivals_of_day, "day int, origin string, dest string, n_legs int, arr_time int")
     day = F.col("day")
     return found.select(
         F.floor(day / 10_000).cast("int").alias("year"), F.floor(day / 100 % 100).cast("int").alias("month"), (day % 100).cast("int").alias("day_of_month"),
-        "origin", "dest", "n_legs", F.col("arrives").alias("arr_time"),
+        "origin", "dest", "n_legs", "arr_time",
     )

@@ -44,6 +44,12 @@ def test_more_legs_count_only_if_they_arrive_earlier(spark):
     }
 
 
+def test_arrivals_on_the_way_are_not_shuffled(spark):
+    found = earliest_arrivals(legs(spark, [(1, "N1", "A", "B", 800, 900, 0, 0), (1, "N1", "B", "C", 900, 1200, 0, 0)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(day") == plan.count("Exchange") == 1
+
+
 def test_phrases_equal_a_plain_count(spark):
     # Made-up documents over few words, so that long sequences repeat.
     pick = random.Random(3)
