@@ -62,6 +62,8 @@ class PairCounts:
     def current(self) -> DataFrame:
         """Totals over every batch saved so far: (word_a, word_b, count_ab)."""
         totals, batches = self._saved()
+        if totals and not batches:
+            return self.spark.read.parquet(*totals)  # holds each pair once
         return self._sum([*totals, *batches.values()])
 
     def compact(self) -> None:

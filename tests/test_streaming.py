@@ -98,6 +98,16 @@ def test_compaction_between_batches_neither_loses_nor_repeats_counts(spark, scra
     assert totals(later) == totals(counts) == sorted(map(tuple, tx.pair_counts(df).collect()))
 
 
+def test_compacted_totals_are_not_summed_again(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "aa bb aa")], "doc_id bigint, text string")
+    df.write.parquet(os.path.join(scratch_dir, "landing", "a"))
+    counts = sw.PairCounts(spark, os.path.join(scratch_dir, "job"))
+    counts.add(sw.read_corpus_stream(spark, os.path.join(scratch_dir, "landing", "*"), df.schema))
+    counts.compact()
+    assert "Exchange" not in counts.current()._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.current().collect())) == [("aa", "bb", 1), ("bb", "aa", 1)]
+
+
 def test_daily_windows_close_and_drop_late_lines(spark, scratch_dir):
     def landed(rows, days_after):
         for r, lag in zip(rows, days_after):
