@@ -71,7 +71,8 @@ def labelled_flights(records: DataFrame) -> DataFrame:
     for name, expr in _key_exprs().items():
         rows = rows.withColumn(f"k_{name}", expr)
     fold = F.pmod(F.xxhash64(*DELIVERY), F.lit(FOLDS))
-    return rows.withColumn("fold", fold)
+    # The other fields of a line would be kept and shuffled with every row.
+    return rows.select(*DELIVERY, "year_i", "distance_i", "label", *(f"k_{name}" for name in KEY_NAMES), fold.alias("fold"))
 
 
 def _logit(p: F.Column) -> F.Column:
@@ -148,7 +149,10 @@ def _fit_schedule(train: DataFrame) -> OnTimeModel:
     """Regression on all schedule features; a flight's own label never enters its features."""
     rows = _encode(train, _key_rates(train, KEY_NAMES, PRIOR_FLIGHTS, by_fold=True), KEY_NAMES)
     features = [*(f"e_{name}" for name in KEY_NAMES), "distance_log"]
-    return OnTimeModel(_key_rates(train, KEY_NAMES, PRIOR_FLIGHTS), _regression(features, REG_PARAM).fit(rows))
+    rows = rows.select("label", *features).persist()  # read by each stage of the regression, joined once
+    regression = _regression(features, REG_PARAM).fit(rows)
+    rows.unpersist()
+    return OnTimeModel(_key_rates(train, KEY_NAMES, PRIOR_FLIGHTS), regression)
 
 
 def _fit_carrier(train: DataFrame) -> OnTimeModel:
@@ -170,8 +174,10 @@ def _regression(features: list[str], penalty: float) -> Pipeline:
 
 
 def _auc(df: DataFrame, score: str) -> float:
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", metricName="areaUnderROC", numBins=0)
-    return float(ev.evaluate(df))
+    """Area under the ROC curve; rows of equal score and label are counted first and sorted as one."""
+    counts = df.groupBy(score, "label").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", weightCol="n", metricName="areaUnderROC", numBins=0)
+    return float(ev.evaluate(counts))
 
 
 def _with_carrier_rate(train: DataFrame, rows: DataFrame) -> DataFrame:

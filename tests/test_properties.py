@@ -129,3 +129,11 @@ def test_classifier_is_at_least_as_good_as_the_carrier_rate(recs):
     r = on_time_classifier(recs).first()
     assert r.n_train > 0 and r.n_test > 0
     assert r.auc >= r.baseline_auc
+
+
+def test_classifier_keeps_only_the_fields_that_it_uses(recs):
+    from tallyspark.plans.classifier import labelled_flights
+
+    kept = labelled_flights(recs).columns
+    assert {"label", "fold", "year_i", "distance_i", "k_route"} <= set(kept)
+    assert not {"tail_num", "dep_time", "cancelled", "late_aircraft_delay"} & set(kept)
