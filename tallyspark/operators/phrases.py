@@ -2,7 +2,8 @@
 
 A sequence can only be frequent if it is without its first and without its last word. So each
 round joins the frequent sequences of one length where they overlap in a document, and
-counts the longer ones. It ends with the longest sequence that is frequent.
+counts the longer ones. It ends with the longest sequence that is frequent. Places hold the
+number of a sequence instead of its words, so they stay small however long it is.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyspark.functions import text as tx
-from tallyspark.session import cut_lineage
+from tallyspark.session import cut_lineage, job_folder
 
 
-def _frequent(places: DataFrame, min_docs: int) -> DataFrame:
-    """The phrases of ``places`` (doc, pos, phrase) that stand in at least ``min_docs`` documents: phrase, n_docs."""
-    counts = places.select("doc", "phrase").distinct().groupBy("phrase").agg(F.count(F.lit(1)).alias("n_docs"))
-    return cut_lineage(counts.where(F.col("n_docs") >= min_docs))
+def _numbered(phrases: DataFrame) -> DataFrame:
+    """Store the phrases with an ``id`` each, which stays the same whenever they are read."""
+    path = f"{job_folder(phrases.sparkSession, 'phrases')}/table"
+    phrases.withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
+    return phrases.sparkSession.read.parquet(path)
 
 
 def frequent_phrases(lines: DataFrame, min_docs: int = 10) -> DataFrame:
@@ -33,17 +35,20 @@ def frequent_phrases(lines: DataFrame, min_docs: int = 10) -> DataFrame:
     places = texts.select("doc", F.posexplode(pairs).alias("pos", "phrase"))
     # Pairs are first counted within each document, where most of their repeats are.
     counts = texts.select(F.explode(F.array_distinct(pairs)).alias("phrase")).groupBy("phrase").agg(F.count(F.lit(1)).alias("n_docs"))
-    frequent, n_words, longest = cut_lineage(counts.where(F.col("n_docs") >= min_docs)), 2, []
+    frequent, n_words, longest = _numbered(counts.where(F.col("n_docs") >= min_docs)), 2, []
+    places = places.join(frequent.select("phrase", "id"), "phrase").select("doc", "pos", "id")
     following = Window.partitionBy("doc").orderBy("pos")
     while not frequent.isEmpty():
-        places = cut_lineage(places.join(frequent.select("phrase"), "phrase", "left_semi"))
-        after = places.withColumns({"next_pos": F.lead("pos").over(following), "next": F.lead("phrase").over(following)})
-        joined = F.concat(F.col("phrase"), F.lit(" "), F.substring_index("next", " ", -1))
-        places = after.where(F.col("next_pos") == F.col("pos") + 1).select("doc", "pos", joined.alias("phrase"))
-        longer = _frequent(places, min_docs)
-        ends = (F.substring_index("phrase", " ", n_words), F.substring_index("phrase", " ", -n_words))
-        parts = longer.select(F.explode(F.array(*ends)).alias("phrase"))
-        longest.append(frequent.join(parts, "phrase", "left_anti").select("phrase", F.lit(n_words).alias("n_words"), "n_docs"))
+        after = cut_lineage(places).withColumns({"next_pos": F.lead("pos").over(following), "last": F.lead("id").over(following)})
+        places = after.where(F.col("next_pos") == F.col("pos") + 1).select("doc", "pos", F.col("id").alias("first"), "last")
+        counts = places.select("doc", "first", "last").distinct().groupBy("first", "last").agg(F.count(F.lit(1)).alias("n_docs"))
+        start, end = (frequent.select(F.col("id").alias(part), F.col("phrase").alias(f"{part}_words")) for part in ("first", "last"))
+        longer = counts.where(F.col("n_docs") >= min_docs).join(start, "first").join(end, "last")
+        joined = F.concat("first_words", F.lit(" "), F.substring_index("last_words", " ", -1))
+        longer = _numbered(longer.select("first", "last", joined.alias("phrase"), "n_docs"))
+        parts = longer.select(F.explode(F.array("first", "last")).alias("id"))
+        longest.append(frequent.join(parts, "id", "left_anti").select("phrase", F.lit(n_words).alias("n_words"), "n_docs"))
+        places = places.join(longer.select("first", "last", "id"), ["first", "last"]).select("doc", "pos", "id")
         frequent, n_words = longer, n_words + 1
     found = longest[0] if longest else frequent.select("phrase", F.lit(n_words).alias("n_words"), "n_docs")
     for more in longest[1:]:

@@ -68,6 +68,14 @@ def test_phrases_equal_a_plain_count(spark):
     assert {tuple(r) for r in frequent_phrases(df, 6).collect()} == want and max(n for _, n, _ in want) == 6
 
 
+def test_places_of_phrases_hold_numbers_instead_of_words(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("tallyspark.operators.phrases.cut_lineage", lambda places: stored.append(places.columns) or places)
+    df = spark.createDataFrame([(1, "aa bb cc"), (2, "aa bb cc dd")], "doc_id long, text string")
+    assert [tuple(r) for r in frequent_phrases(df, 2).collect()] == [("aa bb cc", 3, 2)]
+    assert stored and all(columns == ["doc", "pos", "id"] for columns in stored)
+
+
 def test_communities_follow_the_flights(spark):
     groups = ["ABCD", "EFGH", "IJK"]
     routes = [(a, b, 9) for g in groups for a, b in itertools.combinations(g, 2)] + [("A", "E", 2), ("H", "I", 2), ("K", "D", 1), ("A", "A", 50)]
