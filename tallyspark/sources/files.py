@@ -26,6 +26,10 @@ FLIGHT_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in FL
 
 CARD_SCHEMA = T.StructType([T.StructField("suit", T.StringType(), True), T.StructField("rank", T.IntegerType(), True)])
 
+# Card files up to this size are read whole.
+WHOLE_FILE_BYTES = 1 << 20
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when Spark can list the path (a file or a folder)."""
@@ -104,17 +108,22 @@ def read_flight_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def read_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read ``SUIT<TAB>rank`` lines; a rank that is not an integer fails the read.
 
-    Each file is one deck: ``deck_id`` is the file's path.
+    Each file is one deck: ``deck_id`` is the file's path. Decks are mostly tiny, and opening a
+    file line by line takes far longer than reading it, so small files are read whole and
+    their lines parsed afterwards. Large and compressed files are read line by line.
     """
-    df = (
-        spark.read.schema(CARD_SCHEMA)
-        .option("header", "false")
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("mode", "FAILFAST")
-        .csv(_as_list(paths))
-    )
-    return df.withColumn("deck_id", F.col("_metadata.file_path"))
+    options = {"header": "false", "sep": "\t", "quote": "", "mode": "FAILFAST"}
+    small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
+    files = spark.read.format("binaryFile").load(_as_list(paths))
+    # A byte order mark and blank lines are no cards.
+    text = F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")
+    lines = files.where(small).select(F.col("_metadata.file_path").alias("deck_id"), F.explode(F.split(text, "\r\n|\r|\n")).alias("line"))
+    card = F.from_csv("line", "suit string, rank int", options)
+    cards = lines.where(F.trim("line") != "").select(card.alias("card"), "deck_id").select("card.suit", "card.rank", "deck_id")
+    if files.where(~small).select("path").isEmpty():
+        return cards
+    by_line = spark.read.schema(CARD_SCHEMA).options(**options).csv(_as_list(paths)).where(~small)
+    return cards.unionByName(by_line.select("suit", "rank", F.col("_metadata.file_path").alias("deck_id")))
 
 
 def write_kv(df: DataFrame, path: str, mode: str = "errorifexists", order_by: str | None = "line_no") -> None:

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+import pathlib
+
+from pyspark.sql import functions as F
+
 from tallyspark.operators import cards as cd
 from tallyspark.plans.missing_cards_job import quarantine_invalid_cards
+from tallyspark.sources.files import read_card_files
 
 
 def deck(spark, cards, deck_id=1):
@@ -90,3 +96,22 @@ def test_a_repeated_quarantine_adds_nothing(spark, scratch_dir):
     for part in (cards.where("deck_id = 'deck a'"), cards, cards):
         quarantine_invalid_cards(part, path)
     assert sorted(r.deck_id for r in spark.read.parquet(path).collect()) == ["deck a", "deck b"]
+
+
+def test_small_decks_are_read_whole_and_others_by_line(spark, scratch_dir):
+    folder = pathlib.Path(scratch_dir) / "decks"
+    folder.mkdir()
+    # Made-up decks: one with a byte order mark, a blank line and mixed line ends, one empty, one compressed, one large.
+    (folder / "a.tsv").write_bytes(b"\xef\xbb\xbfCLUBS\t1\r\n\r\nHEARTS\t2\rSPADES\t3\n")
+    (folder / "empty.tsv").write_bytes(b"")
+    assert "FileScan csv" not in read_card_files(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    (folder / "b.tsv.gz").write_bytes(gzip.compress(b"CLUBS\t4\n"))
+    (folder / "large.tsv").write_bytes(b"DIAMONDS\t13\n" * 100_000)
+    counts = read_card_files(spark, str(folder)).groupBy(F.element_at(F.split("deck_id", "/"), -1), "suit", "rank").count().collect()
+    assert sorted(map(tuple, counts)) == [
+        ("a.tsv", "CLUBS", 1, 1),
+        ("a.tsv", "HEARTS", 2, 1),
+        ("a.tsv", "SPADES", 3, 1),
+        ("b.tsv.gz", "CLUBS", 4, 1),
+        ("large.tsv", "DIAMONDS", 13, 100_000),
+    ]
