@@ -120,12 +120,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     Texts of equal fingerprint meet as one row before any comparison, so thousands of
     copies cost no more than one. A null or blank text has the fingerprint zero and is
     linked like any other. Repeated rows stay; other columns are ignored.
+
+    The last join sorts and merges: rows of copies take so few bytes in their files that Spark,
+    which goes by the files' size, would gather millions of them on the driver.
     """
     hashed = stage(fingerprints(docs, shingle_words), "fingerprints")
     lowest = _components(hashed, max_bits)
     ids = lowest.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lowest.join(ids, "component").select("fingerprint", "component_id")
-    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return hashed.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
